@@ -39,20 +39,38 @@ def block_length(spans: Sequence[float]) -> int:
     return max(8, max(math.ceil(math.log(_NEGLIGIBLE) / math.log(decay(s))) for s in spans))
 
 
+def _compatible_groups(specs):
+    """Split specs into groups that can share one block length without overflow."""
+    groups: list[list] = []
+    for spec in sorted(specs, key=lambda x: -x[1]):
+        for g in groups:
+            e = block_length([s for _, s, _ in g] + [spec[1]])
+            if all(decay(s) ** -(e - 1) <= 1e250 for s in [x[1] for x in g] + [spec[1]]):
+                g.append(spec)
+                break
+        else:
+            groups.append([spec])
+    return groups
+
+
 def with_adjusted_ewms(df: DataFrame, specs: Sequence[tuple[str, float, str]],
                        partition_cols: Sequence[str], order_col: str) -> DataFrame:
     """Add one adjusted exponential mean column per ``(value_col, span, out_col)``.
 
     Means are taken per ``partition_cols`` group in ``order_col`` order, counting
-    rows (not time), from each group's first row.
+    rows (not time), from each group's first row. Spans whose decays differ too
+    much to share a block length are computed in separate block layouts.
     """
-    spans = [s for _, s, _ in specs]
-    e = block_length(spans)
-    for s in spans:
-        if decay(s) ** -(e - 1) > 1e250:
-            raise ValueError(f"span {s} cannot share a block length of {e} rows")
+    out = df
+    for i, group in enumerate(_compatible_groups(specs)):
+        out = _with_ewm_group(out, group, partition_cols, order_col, f"__ewm{i}")
+    return out
+
+
+def _with_ewm_group(df: DataFrame, specs, partition_cols, order_col: str, tag: str) -> DataFrame:
+    e = block_length([s for _, s, _ in specs])
     parts = list(partition_cols)
-    t, k, o = "__ewm_t", "__ewm_k", "__ewm_o"
+    t, k, o = f"{tag}_t", f"{tag}_k", f"{tag}_o"
     ordered = Window.partitionBy(*parts).orderBy(order_col)
     out = (df.withColumn(t, F.row_number().over(ordered) - 1)
              .withColumn(k, F.floor(F.col(t) / e))
@@ -63,7 +81,7 @@ def with_adjusted_ewms(df: DataFrame, specs: Sequence[tuple[str, float, str]],
     temps = [t, k, o]
     for value_col, span, out_col in specs:
         b = decay(span)
-        a_col, c_col = f"__ewm_a_{out_col}", f"__ewm_c_{out_col}"
+        a_col, c_col = f"{tag}_a_{out_col}", f"{tag}_c_{out_col}"
         x = F.col(value_col).cast("double")
         out = out.withColumn(a_col, F.sum(x * F.pow(F.lit(1.0 / b), F.col(o))).over(in_block))
         out = out.withColumn(c_col, F.sum(x * F.pow(F.lit(b), F.lit(e - 1) - F.col(o))).over(prev_block))

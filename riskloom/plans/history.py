@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from riskloom.operators.history import HISTORY_COLS, upsert_history
@@ -31,12 +30,14 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge ``batch`` into the store, rewriting only the days it touches."""
-    batch = batch.select(*HISTORY_COLS)
-    days = [r[0] for r in batch.select("as_of_date").distinct().collect()]
-    if not days:
+    batch = batch.select(*HISTORY_COLS).persist()
+    if batch.isEmpty():
+        batch.unpersist()
         return
+    days = batch.select("as_of_date").distinct()
     try:
-        existing = read_store(spark, store).filter(F.col("as_of_date").isin(days))
+        # a semi-join on the partition column: dynamic partition pruning reads only those days
+        existing = read_store(spark, store).join(days, on="as_of_date", how="left_semi")
     except AnalysisException:
         existing = batch.limit(0)
     merged = upsert_history(existing, batch)
@@ -45,3 +46,4 @@ def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     (spark.read.parquet(staging).select(*HISTORY_COLS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(store))
     remove_own(spark, staging)
+    batch.unpersist()
