@@ -121,7 +121,7 @@ def ensemble_nodes(spark: SparkSession, model_location: str) -> pd.DataFrame:
         F.col("nodeData.rawCount").alias("rawCount"), F.col("nodeData.leftChild").alias("leftChild"),
         F.col("nodeData.rightChild").alias("rightChild"),
         F.col("nodeData.split.featureIndex").alias("featureIndex"),
-        F.coalesce(F.col("nodeData.split.leftCategoriesOrThreshold")[0], F.lit(0.0)).alias("threshold")
+        F.coalesce(F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0), F.lit(0.0)).alias("threshold")
     ).toPandas()
 
 

@@ -82,7 +82,7 @@ def _sized(df: DataFrame, rows: int) -> DataFrame:
 
 
 def fit_concurrently(jobs: list[tuple[DataFrame, int, dict[int, float]]], params: BoostingParams,
-                     max_workers: int = 9) -> list[GBTClassificationModel]:
+                     max_workers: int = 18) -> list[GBTClassificationModel]:
     """Fit one binary ensemble per (data, class, weights) job, several at a time."""
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         futures = [pool.submit(_fit_one, d, c, w, params) for d, c, w in jobs]

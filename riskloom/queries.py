@@ -293,13 +293,17 @@ def merge_features_query(spark, d):
 # ------------------------------------------------------------------ model
 
 
+# Bumped whenever the stored model's meaning changes, so an old store is not reused.
+MODEL_FORMAT = 1
+
+
 def _model_store(spark, d, names=MODEL_FEATURES):
-    return stable_location(spark, "risk-model", f"{d}|{','.join(names)}")
+    return stable_location(spark, "risk-model", f"{MODEL_FORMAT}|{d}|{','.join(names)}")
 
 
-def _trained(spark, d):
+def _trained(spark, d, with_folds=False):
     training = _training(spark, d).persist()
-    return training, stored_training(spark, training, _model_store(spark, d))
+    return training, stored_training(spark, training, _model_store(spark, d), with_folds=with_folds)
 
 
 def train_risk_model_query(spark, d):
@@ -309,7 +313,7 @@ def train_risk_model_query(spark, d):
 
 
 def out_of_fold_predictions_query(spark, d):
-    training, result = _trained(spark, d)
+    training, result = _trained(spark, d, with_folds=True)
     return out_of_fold_predictions(training, result)
 
 

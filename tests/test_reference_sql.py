@@ -11,8 +11,7 @@ from riskloom.testing import compare_frames, duckdb_rows
 
 
 def _query(name):
-    return getattr(q, name, None) if callable(getattr(q, name, None)) and not name.startswith("_") \
-        else getattr(q, f"{name}_query")
+    return getattr(q, f"{name}_query", None) or getattr(q, name)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
