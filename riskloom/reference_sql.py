@@ -32,7 +32,9 @@ dated AS (
                  THEN TRY_CAST(substr(trade_date, 1, 10) AS DATE) END AS date
   FROM bars_raw),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at DESC, batch_id DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at DESC, batch_id DESC,
+    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+    volume DESC NULLS LAST) AS rn
   FROM dated WHERE date IS NOT NULL),
 typed AS (
   SELECT symbol, date, {_num('open')} AS open, {_num('high')} AS high, {_num('low')} AS low,

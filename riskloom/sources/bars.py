@@ -43,7 +43,9 @@ def scan_bars(raw: DataFrame) -> DataFrame:
 
     The winner per key is the largest (landed_at, batch_id); the text cells ride
     along in the same struct, so exact copies collapse and the choice is
-    deterministic. This is a plain grouped ``max``: partial aggregation on the
+    deterministic: between differing rows that tie on (landed_at, batch_id)
+    the larger text values win, column by column, so a NULL cell never beats
+    a delivered one. This is a plain grouped ``max``: partial aggregation on the
     map side folds the many re-deliveries of a hot symbol before the shuffle,
     which is keyed by (symbol, date) so a hot symbol spreads over its days.
     Values are typed after the winner is picked; nothing is filled.
