@@ -18,14 +18,28 @@ HEADLINE_COLS = ("response_id", "position", "query_id", "sector_tag", "requested
 FETCH_ORDER = ("requested_at", "response_id", "position")
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id (identical copies collapse)."""
-    slim = responses.select(
+def slim_responses(responses: DataFrame) -> DataFrame:
+    """Responses with only the article fields used, as parallel arrays.
+
+    Plain nested field access (``articles.title`` ...) is what Parquet nested
+    column pruning understands, so descriptions and contents are never read.
+    """
+    return responses.select(
         "response_id", "query_id", "query_text", "requested_at", "status", "code", "message",
-        F.transform("articles", lambda a: F.struct(
-            a["title"].alias("title"), a["publishedAt"].alias("publishedAt"),
-            a["source"]["name"].alias("source"))).alias("articles"))
-    return slim.dropDuplicates(["response_id"])
+        F.col("articles.title").alias("titles"), F.col("articles.publishedAt").alias("published"),
+        F.col("articles.source.name").alias("sources"))
+
+
+def zipped_articles(df: DataFrame) -> F.Column:
+    """The slim arrays as one array of (title, publishedAt, source) structs."""
+    return F.arrays_zip(F.col("titles").alias("title"), F.col("published").alias("publishedAt"),
+                        F.col("sources").alias("source"))
+
+
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """One row per response_id (identical copies collapse), articles slimmed."""
+    slim = slim_responses(responses).dropDuplicates(["response_id"])
+    return slim.withColumn("articles", zipped_articles(slim)).drop("titles", "published", "sources")
 
 
 def _articles(responses: DataFrame) -> DataFrame:

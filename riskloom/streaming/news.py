@@ -31,14 +31,14 @@ from pyspark.sql.utils import AnalysisException
 
 from riskloom.functions.parsing import date_prefix, is_blank, utc_date
 from riskloom.operators.sentiment import score_headlines
-from riskloom.sources.news import HEADLINE_COLS
+from riskloom.sources.news import HEADLINE_COLS, slim_responses, zipped_articles
 
 LATE_DAYS = 7
 
 
 def distinct_stream(responses: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """Responses with re-delivered copies removed (state bounded by the watermark)."""
-    return (responses.withWatermark("requested_at", watermark)
+    """Slim responses with re-delivered copies removed (state bounded by the watermark)."""
+    return (slim_responses(responses).withWatermark("requested_at", watermark)
             .dropDuplicates(["response_id", "requested_at"]))
 
 
@@ -46,11 +46,11 @@ def articles_of(responses: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """One row per article of an ok response with its status: kept, undated or late."""
     ok = responses.filter(F.col("status") == "ok")
     ex = ok.select("response_id", "query_id", F.col("query_text").alias("sector_tag"), "requested_at",
-                   F.posexplode("articles").alias("pos", "a"))
+                   F.posexplode(zipped_articles(ok)).alias("pos", "a"))
     rows = ex.select(
         "response_id", (F.col("pos") + 1).cast("int").alias("position"), "query_id", "sector_tag",
         "requested_at", date_prefix(F.col("a.publishedAt")).alias("date"),
-        F.col("a.title").alias("headline"), F.col("a.source.name").alias("source"))
+        F.col("a.title").alias("headline"), F.col("a.source").alias("source"))
     late = F.datediff(utc_date("requested_at"), F.col("date")) > late_days
     return rows.withColumn("reason", F.when(F.col("date").isNull(), F.lit("no valid publishedAt date"))
                            .when(late, F.lit("late")))
