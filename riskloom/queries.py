@@ -62,7 +62,7 @@ def _labels(spark, d):
     return risk_labels(_features(spark, d))
 
 
-def _training(spark, d):
+def training_rows(spark, d):
     return training_set(_features(spark, d))
 
 
@@ -246,7 +246,7 @@ def risk_labels_query(spark, d):
 def build_training_set(spark, d):
     """The modelling table, written to a table and read back."""
     loc = new_location(spark, "training")
-    _training(spark, d).write.mode("overwrite").parquet(loc)
+    training_rows(spark, d).write.mode("overwrite").parquet(loc)
     return spark.read.parquet(loc)
 
 
@@ -272,17 +272,17 @@ def sector_risk_breadth(spark, d):
 
 
 def walk_forward_folds_query(spark, d):
-    return walk_forward_folds(_training(spark, d).select("date"))
+    return walk_forward_folds(training_rows(spark, d).select("date"))
 
 
 def class_weights_query(spark, d):
-    t = _training(spark, d)
+    t = training_rows(spark, d)
     return class_weights(t, walk_forward_folds(t.select("date")))
 
 
 def scale_features_query(spark, d):
     """Pooled z-scores fitted on all rows."""
-    return scale_features(_training(spark, d))
+    return scale_features(training_rows(spark, d))
 
 
 def merge_features_query(spark, d):
@@ -297,13 +297,13 @@ def merge_features_query(spark, d):
 MODEL_FORMAT = 1
 
 
-def _model_store(spark, d, names=MODEL_FEATURES):
+def model_store_location(spark, d, names=MODEL_FEATURES):
     return stable_location(spark, "risk-model", f"{MODEL_FORMAT}|{d}|{','.join(names)}")
 
 
 def _trained(spark, d, with_folds=False):
-    training = _training(spark, d).persist()
-    return training, stored_training(spark, training, _model_store(spark, d), with_folds=with_folds)
+    training = training_rows(spark, d).persist()
+    return training, stored_training(spark, training, model_store_location(spark, d), with_folds=with_folds)
 
 
 def train_risk_model_query(spark, d):
@@ -332,8 +332,8 @@ def evaluate_risk_model(spark, d):
 
 
 def load_or_train_model(spark, d):
-    training = _training(spark, d)
-    out = load_or_train(spark, training, _model_store(spark, d))
+    training = training_rows(spark, d)
+    out = load_or_train(spark, training, model_store_location(spark, d))
     m = out.model
     return spark.createDataFrame([(out.action, list(m.feature_names), m.trained_rows, m.train_end)],
                                  "action string, feature_names array<string>, trained_rows bigint, train_end date")
@@ -341,7 +341,7 @@ def load_or_train_model(spark, d):
 
 def feature_attributions(spark, d):
     training, result = _trained(spark, d)
-    leaves = high_leaves(spark, _model_store(spark, d), result.model)
+    leaves = high_leaves(spark, model_store_location(spark, d), result.model)
     return explain_ops.feature_attributions(training, leaves, result.model.feature_names)
 
 
@@ -353,12 +353,12 @@ def daily_risk_run_query(spark, d):
     """The daily run for the latest trading day, with news signals and a back-test."""
     features = _features(spark, d)
     signals = _signals(spark, d)
-    as_of = _training(spark, d).agg(F.max("date")).first()[0]
+    as_of = training_rows(spark, d).agg(F.max("date")).first()[0]
     store = new_location(spark, "risk-history")
     seed_store(read_table(spark, d, "risk_history"), store)
     out = new_location(spark, "daily-run")
     names = [*MODEL_FEATURES, *sentiment.SIGNALS]
-    run = daily_risk_run(spark, features, signals, as_of, _model_store(spark, d, names), store, out,
+    run = daily_risk_run(spark, features, signals, as_of, model_store_location(spark, d, names), store, out,
                          use_sentiment=True, backtest=True,
                          crisis_windows=read_table(spark, d, "crisis_windows"))
     return run.records
