@@ -26,6 +26,18 @@ def require_columns(df: DataFrame, cols: Sequence[str], what: str = "input") ->
         raise ValueError(f"{what} is missing columns: {missing}")
 
 
+def select_features(df: DataFrame, cols: Sequence[str] = MODEL_FEATURES,
+                    label: str = "risk_label") -> DataFrame:
+    """Keys, the feature columns in order and the label; fails naming missing ones."""
+    require_columns(df, ["symbol", "date", *cols, label], "feature table")
+    return df.select("symbol", "date", *cols, label)
+
+
+def neutral_sentiment(df: DataFrame, col: str = "sentiment_neg_prob") -> DataFrame:
+    """A constant 0.0 sentiment column, for market rows when no news is used."""
+    return df.withColumn(col, F.lit(0.0))
+
+
 def lag_features(df: DataFrame, cols: Sequence[str] = MODEL_FEATURES, key: str = "symbol",
                  order: str = "date") -> DataFrame:
     """``cols`` take the preceding row's values within a key; nothing else moves."""

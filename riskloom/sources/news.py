@@ -74,3 +74,12 @@ def failed_calls(responses: DataFrame) -> DataFrame:
     """Search calls whose status is not 'ok', with their query, code and message."""
     return (distinct_responses(responses).filter(~F.coalesce(F.col("status") == "ok", F.lit(False)))
             .select("response_id", "query_id", "query_text", "requested_at", "status", "code", "message"))
+
+
+def union_feeds(*feeds: DataFrame) -> DataFrame:
+    """Concatenate headline tables of several searches, keeping duplicates
+    (deduplication is a separate, explicit step)."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f)
+    return out
