@@ -131,6 +131,9 @@ def feature_attributions(rows: DataFrame, leaves: LeafTable, feature_names: Sequ
 
     Columns: symbol, date, class, feature, feature_value, attribution, base_value.
     """
+    from riskloom.session import ship_package
+
+    ship_package(rows.sparkSession)
     names = list(feature_names)
     base = leaves.base_value
 

@@ -153,6 +153,9 @@ def score_with_model(headlines: DataFrame, make_predict: Callable[[], Callable[[
 
     from riskloom.operators.news import filter_blank_headlines
 
+    from riskloom.session import ship_package
+
+    ship_package(headlines.sparkSession)
     pos, neg = label_indices(id2label)
     udf = predict_batch_udf(make_predict, return_type=T.ArrayType(T.DoubleType()),
                             batch_size=batch_size, input_tensor_shapes=None)

@@ -155,6 +155,9 @@ def extend_symbol(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 def feature_stream(stream: DataFrame) -> DataFrame:
     """Feature rows (plus the previous row's model features) of a stream of landed bars."""
+    from riskloom.session import ship_package
+
+    ship_package(stream.sparkSession)
     typed = landed_rows(stream).filter(F.col("date").isNotNull())
     return typed.groupBy("symbol").applyInPandasWithState(
         extend_symbol, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

@@ -110,6 +110,9 @@ def first_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def new_headlines(responses: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Headlines counted for the first time, from a stream of responses."""
+    from riskloom.session import ship_package
+
+    ship_package(responses.sparkSession)
     arts = articles_of(distinct_stream(responses), late_days)
     kept = arts.filter(F.col("reason").isNull() & ~is_blank("headline"))
     return kept.select("headline", "date", "requested_at", "response_id", "position", "query_id").groupBy(
