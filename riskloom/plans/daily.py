@@ -69,4 +69,5 @@ def daily_risk_run(spark: SparkSession, features: DataFrame, signals: DataFrame
         crisis_backtest(aligned, crisis_windows).write.mode("overwrite").parquet(bt_loc)
     out = records.select("symbol", "as_of_date", "predicted_class", "risk_name", "p_low", "p_medium", "p_high",
                          "model_version", "run_ts")
+    training.unpersist()
     return DailyRun(out, attr_loc, bt_loc, fitted.action)
