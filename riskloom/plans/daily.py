@@ -35,8 +35,8 @@ def daily_risk_run(spark: SparkSession, features: DataFrame, signals: DataFrame
     With ``use_sentiment`` the five news signals are merged into the market
     rows and, like the market features, lagged one row. The model comes from
     the store (trained only when forced or when its feature list differs).
-    The day's records are upserted into the history store; a rerun of the same
-    day replaces them.
+    The day's records replace that day in the history store, so afterwards the
+    current history of the day is exactly this run's rows; a rerun replaces them.
     """
     names = list(MODEL_FEATURES)
     base = features
@@ -60,7 +60,7 @@ def daily_risk_run(spark: SparkSession, features: DataFrame, signals: DataFrame
     records = records.persist()
     attr_loc = f"{output_location}/attributions/as_of={as_of}"
     explain(spark, model_location, model, day).write.mode("overwrite").parquet(attr_loc)
-    upsert_store(spark, history_store, records.drop("risk_name"))
+    upsert_store(spark, history_store, records.drop("risk_name"), replace_days=True)
     bt_loc = None
     if backtest and crisis_windows is not None:
         current = current_records(read_store(spark, history_store))

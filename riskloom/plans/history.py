@@ -28,8 +28,13 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store).select(*HISTORY_COLS)
 
 
-def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
-    """Merge ``batch`` into the store, rewriting only the days it touches."""
+def upsert_store(spark: SparkSession, store: str, batch: DataFrame, replace_days: bool = False) -> None:
+    """Merge ``batch`` into the store, rewriting only the days it touches.
+
+    By default the merge is per (symbol, day): the batch's record replaces that
+    key and other records of the day stay. With ``replace_days`` the batch owns
+    its days: their previous records are dropped, as when a daily run is rerun.
+    """
     batch = batch.select(*HISTORY_COLS).persist()
     if batch.isEmpty():
         batch.unpersist()
@@ -40,7 +45,7 @@ def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
         existing = read_store(spark, store).join(days, on="as_of_date", how="left_semi")
     except AnalysisException:
         existing = batch.limit(0)
-    merged = upsert_history(existing, batch)
+    merged = batch if replace_days else upsert_history(existing, batch)
     staging = f"{store.rstrip('/')}__staging_{uuid.uuid4().hex[:10]}"
     merged.write.mode("overwrite").partitionBy("as_of_date").parquet(staging)
     (spark.read.parquet(staging).select(*HISTORY_COLS).write.mode("overwrite")

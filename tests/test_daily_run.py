@@ -50,4 +50,6 @@ def test_daily_run_records_the_day_once(spark, data_dir, scratch):
     others_before = current_records(read_table(spark, d, "risk_history")).filter(
         F.col("as_of_date") != F.lit(as_of)).count()
     assert after.filter(F.col("as_of_date") != F.lit(as_of)).count() == others_before
-    assert read_store(spark, store).count() >= before
+    untouched_rows = read_table(spark, d, "risk_history").filter(F.col("as_of_date") != F.lit(as_of)).count()
+    assert read_store(spark, store).count() == untouched_rows + len(rows)
+    assert before >= untouched_rows
