@@ -2,7 +2,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.operators.news import dedup_headlines, filter_blank_headlines, tag_by_query
 from riskloom.operators.sentiment import daily_sentiment, score_headlines, sentiment_signals
