@@ -72,21 +72,20 @@ def _with_ewm_group(df: DataFrame, specs, partition_cols, order_col: str, tag: s
     parts = list(partition_cols)
     t, k, o = f"{tag}_t", f"{tag}_k", f"{tag}_o"
     ordered = Window.partitionBy(*parts).orderBy(order_col)
-    out = (df.withColumn(t, F.row_number().over(ordered) - 1)
-             .withColumn(k, F.floor(F.col(t) / e))
-             .withColumn(o, F.col(t) - F.col(k) * e))
+    out = df.withColumn(t, F.row_number().over(ordered) - 1)
+    out = out.withColumns({k: F.floor(F.col(t) / e), o: F.col(t) - F.floor(F.col(t) / e) * e})
     in_block = Window.partitionBy(*parts, k).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     prev_block = Window.partitionBy(*parts).orderBy(k).rangeBetween(-1, -1)
-    temps = [t, k, o]
+    sums, results, temps = {}, {}, [t, k, o]
     for value_col, span, out_col in specs:
         b = decay(span)
         a_col, c_col = f"{tag}_a_{out_col}", f"{tag}_c_{out_col}"
         x = F.col(value_col).cast("double")
-        out = out.withColumn(a_col, F.sum(x * F.pow(F.lit(1.0 / b), F.col(o))).over(in_block))
-        out = out.withColumn(c_col, F.sum(x * F.pow(F.lit(b), F.lit(e - 1) - F.col(o))).over(prev_block))
+        sums[a_col] = F.sum(x * F.pow(F.lit(1.0 / b), F.col(o))).over(in_block)
+        sums[c_col] = F.sum(x * F.pow(F.lit(b), F.lit(e - 1) - F.col(o))).over(prev_block)
         s_t = (F.pow(F.lit(b), F.col(o)) * F.col(a_col)
                + F.pow(F.lit(b), F.col(o) + 1) * F.coalesce(F.col(c_col), F.lit(0.0)))
-        out = out.withColumn(out_col, s_t * (1.0 - b) / (1.0 - F.pow(F.lit(b), F.col(t) + 1)))
+        results[out_col] = s_t * (1.0 - b) / (1.0 - F.pow(F.lit(b), F.col(t) + 1))
         temps += [a_col, c_col]
-    return out.drop(*temps)
+    return out.withColumns(sums).withColumns(results).drop(*temps)

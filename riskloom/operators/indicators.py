@@ -61,19 +61,30 @@ def with_true_range_atr(df: DataFrame, n: int = 14) -> DataFrame:
     """tr, its simple n-row mean atr, and atr / close."""
     pc = F.lag("close").over(_w())
     tr = F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - pc), F.abs(F.col("low") - pc))
-    return (df.withColumn("tr", tr)
-              .withColumn("atr", full_window(n, F.col("tr"), F.avg))
-              .withColumn("atr_norm", F.try_divide(F.col("atr"), F.col("close"))))
+    atr = full_window(n, F.col("tr"), F.avg)
+    return df.withColumn("tr", tr).withColumns({"atr": atr, "atr_norm": F.try_divide(atr, F.col("close"))})
 
 
 def market_indicators(bars: DataFrame) -> DataFrame:
-    """All daily indicators of complete bars, before any fill or warm-up drop."""
-    out = with_returns(bars)
-    out = with_realized_vol(out)
-    out = with_emas(out)
-    out = with_volume_z(out)
-    out = with_true_range_atr(out)
-    return out
+    """All daily indicators of complete bars, before any fill or warm-up drop.
+
+    Columns that do not depend on each other are added in one step, which
+    keeps the plan shallow; Spark still groups the windows by specification.
+    """
+    v = F.col("volume")
+    pc = F.lag("close").over(_w())
+    tr = F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - pc), F.abs(F.col("low") - pc))
+    out = bars.withColumns({
+        "returns": F.try_divide(F.col("close"), pc) - 1.0,
+        "volume_z": F.try_divide(v - full_window(20, v, F.avg), full_window(20, v, F.stddev_samp)),
+        "tr": tr,
+    })
+    r = F.col("returns")
+    atr = full_window(14, F.col("tr"), F.avg)
+    out = out.withColumns({"rv_21": F.sqrt(full_window(21, r * r, F.sum)), "atr": atr,
+                           "atr_norm": F.try_divide(atr, F.col("close"))})
+    out = with_adjusted_ewms(out, [("close", 12, "ema12"), ("close", 26, "ema26")], [KEY], ORDER)
+    return out.withColumn("ema_signal", F.col("ema12") - F.col("ema26"))
 
 
 def fill_and_trim(df: DataFrame, cols=MARKET_FEATURES) -> DataFrame:
@@ -98,11 +109,10 @@ def extended_indicators(bars: DataFrame) -> DataFrame:
     out = with_returns(bars)
     out = with_adjusted_ewms(out, [("close", 50, "ema_50")], [KEY], ORDER)
     r, v, c = F.col("returns"), F.col("volume"), F.col("close")
-    out = (out
-           .withColumn("volatility_20d", full_window(20, r, F.stddev_samp))
-           .withColumn("momentum_10d", F.try_divide(c, F.lag("close", 10).over(_w())) - 1.0)
-           .withColumn("volume_anomaly", F.try_divide(v, full_window(20, v, F.avg)))
-           .withColumn("bb_width", F.try_divide(4.0 * full_window(20, c, F.stddev_samp),
-                                                full_window(20, c, F.avg)))
-           .withColumn("trend_ema_50", F.try_divide(c, F.col("ema_50")) - 1.0))
-    return out
+    return out.withColumns({
+        "volatility_20d": full_window(20, r, F.stddev_samp),
+        "momentum_10d": F.try_divide(c, F.lag("close", 10).over(_w())) - 1.0,
+        "volume_anomaly": F.try_divide(v, full_window(20, v, F.avg)),
+        "bb_width": F.try_divide(4.0 * full_window(20, c, F.stddev_samp), full_window(20, c, F.avg)),
+        "trend_ema_50": F.try_divide(c, F.col("ema_50")) - 1.0,
+    })

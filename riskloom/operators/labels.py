@@ -29,8 +29,7 @@ def with_thresholds(features: DataFrame, value: str = "rv_21", key: str = "symbo
     whole = Window.partitionBy(key)
     qs = F.percentile(F.col(value), F.array(F.lit(low_q), F.lit(high_q))).over(whole)
     return (features.withColumn("__q", qs)
-            .withColumn("q33", F.col("__q")[0]).withColumn("q66", F.col("__q")[1])
-            .drop("__q"))
+            .withColumns({"q33": F.col("__q")[0], "q66": F.col("__q")[1]}).drop("__q"))
 
 
 def risk_thresholds(features: DataFrame, value: str = "rv_21", key: str = "symbol") -> DataFrame:

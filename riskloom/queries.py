@@ -529,6 +529,11 @@ def crisis_lead_summary(spark, d):
     return metrics.crisis_lead_summary(crisis_backtest_report(spark, d))
 
 
+def model_drift_by_month(spark, d):
+    """Monthly accuracy and log loss of the recorded predictions per model version."""
+    return metrics.monthly_drift(_aligned(spark, d))
+
+
 def latest_verdict(spark, d):
     return hist.latest_verdict(_current(spark, d))
 

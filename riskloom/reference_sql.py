@@ -498,6 +498,13 @@ SELECT as_of_date, count(*) AS symbols, count(*) FILTER (WHERE predicted_class =
        count(*) FILTER (WHERE predicted_class = 2) / count(*) AS high_share, avg(p_high) AS mean_p_high
 FROM cur GROUP BY as_of_date""")
 
+MODEL_DRIFT_BY_MONTH_SQL = _with(ALIGNED_CTE, """
+SELECT model_version, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS rows,
+       avg(CASE WHEN predicted_class = risk_label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(-ln(greatest(CASE risk_label WHEN 0 THEN p_low WHEN 1 THEN p_medium ELSE p_high END, 1e-15)))
+         FILTER (WHERE p_low IS NOT NULL AND p_medium IS NOT NULL AND p_high IS NOT NULL) AS log_loss
+FROM aligned GROUP BY model_version, date_trunc('month', date)""")
+
 REFERENCE_SQL: dict[str, str] = {
     "scan_bars": SCAN_BARS_SQL,
     "coerce_bar_values": COERCE_BAR_VALUES_SQL,
@@ -563,4 +570,5 @@ REFERENCE_SQL: dict[str, str] = {
     "latest_verdict": LATEST_VERDICT_SQL,
     "risk_regime_series": RISK_REGIME_SERIES_SQL,
     "daily_prediction_mix": DAILY_PREDICTION_MIX_SQL,
+    "model_drift_by_month": MODEL_DRIFT_BY_MONTH_SQL,
 }
