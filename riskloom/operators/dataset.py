@@ -90,13 +90,6 @@ def walk_forward_folds(dates: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
             .select(F.col("fold").cast("int").alias("fold"), "date", "role"))
 
 
-def fit_rows(training: DataFrame, folds: DataFrame) -> DataFrame:
-    """Training rows per fit: fold 0 is every row; folds 1..n their train dates."""
-    train_dates = folds.filter(F.col("role") == "train").select("fold", "date")
-    per_fold = training.join(train_dates, on="date", how="inner")
-    return per_fold.unionByName(training.withColumn("fold", F.lit(0)))
-
-
 def class_weights(training: DataFrame, folds: DataFrame) -> DataFrame:
     """Balanced weights n / (classes present x class count) for every fit.
 

@@ -210,6 +210,10 @@ def save_model(model: RiskModel, location: str, fold_models: dict | None = None,
     meta = {"feature_names": model.feature_names, "trained_rows": model.trained_rows,
             "train_end": str(model.train_end) if model.train_end is not None else None,
             "version": model.version, "folds": sorted((fold_models or {}).keys())}
+    if fold_metrics is not None:
+        accs = [r.accuracy for r in fold_metrics.select("accuracy").collect()]
+        meta["fold_accuracy"] = accs
+        meta["mean_fold_accuracy"] = sum(accs) / len(accs) if accs else None
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
         "overwrite").text(f"{location}/meta")
 

@@ -47,8 +47,8 @@ def upsert_store(spark: SparkSession, store: str, batch: DataFrame, replace_days
         existing = batch.limit(0)
     merged = batch if replace_days else upsert_history(existing, batch)
     staging = f"{store.rstrip('/')}__staging_{uuid.uuid4().hex[:10]}"
-    merged.write.mode("overwrite").partitionBy("as_of_date").parquet(staging)
-    (spark.read.parquet(staging).select(*HISTORY_COLS).write.mode("overwrite")
+    merged.repartition("as_of_date").write.mode("overwrite").partitionBy("as_of_date").parquet(staging)
+    (spark.read.parquet(staging).select(*HISTORY_COLS).repartition("as_of_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(store))
     remove_own(spark, staging)
     batch.unpersist()

@@ -44,7 +44,8 @@ def news_to_daily_sentiment(spark: SparkSession, base_dir: str, location: str) -
     daily.write.mode("overwrite").parquet(location)
     failures = failed_calls(responses).groupBy("query_id", "query_text", "code", "message").agg(
         F.count(F.lit(1)).alias("calls"))
-    return NewsJobOutput(spark.read.parquet(location), location, failures)
+    failures.write.mode("overwrite").parquet(f"{location}_failed_calls")
+    return NewsJobOutput(spark.read.parquet(location), location, spark.read.parquet(f"{location}_failed_calls"))
 
 
 def daily_signals(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:

@@ -491,14 +491,20 @@ def risk_history_current(spark, d):
 
 
 def upsert_risk_history(spark, d):
-    """Merge a rerun of the latest recorded day (classes shifted, a day later) into the history."""
+    """Merge a rerun of the latest recorded day (classes shifted, a day later) into
+    a file-backed copy of the history, then read its current records."""
+    from riskloom.plans.history import read_store, upsert_store
+
     history = read_table(spark, d, "risk_history")
-    cur = hist.current_records(history)
+    store = new_location(spark, "risk-history")
+    seed_store(history, store)
+    cur = hist.current_records(read_store(spark, store))
     last = cur.agg(F.max("as_of_date")).first()[0]
     batch = cur.filter(F.col("as_of_date") == F.lit(last)).select(
         "symbol", "as_of_date", "run_id", ((F.col("predicted_class") + 1) % 3).cast("int").alias("predicted_class"),
         "p_low", "p_medium", "p_high", "model_version", (F.col("run_ts") + F.expr("INTERVAL 1 DAY")).alias("run_ts"))
-    return hist.upsert_history(history, batch)
+    upsert_store(spark, store, batch)
+    return hist.current_records(read_store(spark, store), with_count=False)
 
 
 def align_predictions(spark, d):
