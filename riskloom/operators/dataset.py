@@ -131,3 +131,26 @@ def scale_features(training: DataFrame, cols: Sequence[str] = MODEL_FEATURES, fi
     return training.select(*[
         F.try_divide(F.col(c) - stats[c][0], stats[c][1]).alias(c) if c in cols else F.col(c)
         for c in training.columns])
+
+
+def monthly_feature_drift(training: DataFrame, cols: Sequence[str] = MODEL_FEATURES,
+                          key: str = "symbol") -> DataFrame:
+    """Per symbol and calendar month: rows, each feature's mean, and its shift
+    from the symbol's whole-history mean in units of the symbol's population
+    deviation (NULL when that deviation is 0).
+
+    Whole-history statistics are window aggregates over the symbol partition,
+    so the monthly group-by reuses that partitioning and nothing is joined.
+    """
+    whole = Window.partitionBy(key)
+    stats = training.select(key, F.trunc("date", "month").alias("month"), *cols,
+                            *[F.avg(c).over(whole).alias(f"__m_{c}") for c in cols],
+                            *[F.stddev_pop(c).over(whole).alias(f"__s_{c}") for c in cols])
+    g = stats.groupBy(key, "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.avg(c).alias(f"{c}_mean") for c in cols],
+        *[F.first(f"__m_{c}").alias(f"__m_{c}") for c in cols],
+        *[F.first(f"__s_{c}").alias(f"__s_{c}") for c in cols])
+    return g.select(key, "month", "rows", *[F.col(f"{c}_mean") for c in cols],
+                    *[F.try_divide(F.col(f"{c}_mean") - F.col(f"__m_{c}"), F.col(f"__s_{c}")).alias(f"{c}_shift")
+                      for c in cols])

@@ -285,6 +285,13 @@ def scale_features_query(spark, d):
     return scale_features(training_rows(spark, d))
 
 
+def symbol_feature_drift(spark, d):
+    """Monthly feature means per symbol and their shift from the symbol's history."""
+    from riskloom.operators.dataset import monthly_feature_drift
+
+    return monthly_feature_drift(training_rows(spark, d))
+
+
 def merge_features_query(spark, d):
     f = _features(spark, d).select("symbol", "date", "rv_21", *MODEL_FEATURES)
     return merge_signals(f, _signals(spark, d))

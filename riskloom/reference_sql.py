@@ -505,6 +505,19 @@ SELECT model_version, CAST(date_trunc('month', date) AS DATE) AS month, count(*)
          FILTER (WHERE p_low IS NOT NULL AND p_medium IS NOT NULL AND p_high IS NOT NULL) AS log_loss
 FROM aligned GROUP BY model_version, date_trunc('month', date)""")
 
+SYMBOL_FEATURE_DRIFT_SQL = _with(TRAINING_CTE, """,
+whole AS (SELECT symbol, avg(ema_signal) AS m1, stddev_pop(ema_signal) AS s1, avg(volume_z) AS m2,
+                 stddev_pop(volume_z) AS s2, avg(atr_norm) AS m3, stddev_pop(atr_norm) AS s3
+          FROM training GROUP BY symbol),
+monthly AS (SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS rows,
+                   avg(ema_signal) AS ema_signal_mean, avg(volume_z) AS volume_z_mean, avg(atr_norm) AS atr_norm_mean
+            FROM training GROUP BY symbol, date_trunc('month', date))
+SELECT m.symbol, m.month, m.rows, m.ema_signal_mean, m.volume_z_mean, m.atr_norm_mean,
+       (m.ema_signal_mean - w.m1) / NULLIF(w.s1, 0) AS ema_signal_shift,
+       (m.volume_z_mean - w.m2) / NULLIF(w.s2, 0) AS volume_z_shift,
+       (m.atr_norm_mean - w.m3) / NULLIF(w.s3, 0) AS atr_norm_shift
+FROM monthly m JOIN whole w USING (symbol)""").replace("\n,\nwhole AS", ",\nwhole AS")
+
 REFERENCE_SQL: dict[str, str] = {
     "scan_bars": SCAN_BARS_SQL,
     "coerce_bar_values": COERCE_BAR_VALUES_SQL,
@@ -571,4 +584,5 @@ REFERENCE_SQL: dict[str, str] = {
     "risk_regime_series": RISK_REGIME_SERIES_SQL,
     "daily_prediction_mix": DAILY_PREDICTION_MIX_SQL,
     "model_drift_by_month": MODEL_DRIFT_BY_MONTH_SQL,
+    "symbol_feature_drift": SYMBOL_FEATURE_DRIFT_SQL,
 }
