@@ -42,7 +42,7 @@ class BoostingParams:
     min_rows_per_leaf: int = 20
     max_bins: int = 32
     seed: int = 42
-    checkpoint_interval: int = 50
+    checkpoint_interval: int = 10
 
 
 @dataclass

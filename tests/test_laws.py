@@ -89,3 +89,24 @@ def test_accumulate_matches_sequential_runs(spark, data_dir, scratch):
     assert len(again) == len(got)
     pd.testing.assert_frame_equal(got.sort_values("date").reset_index(drop=True),
                                   again.sort_values("date").reset_index(drop=True))
+
+
+def test_sentiment_return_lead_lag_matches_brute_force(spark, data_dir):
+    d = f"{data_dir}/sf0.01"
+    got = q.sentiment_return_lead_lag(spark, d).toPandas().set_index("lag")
+    daily = q.daily_sentiment(spark, d).toPandas().set_index("date")["sent_mean"]
+    rets = q.daily_returns(spark, d).filter(F.col("symbol") == "^ZXC50").toPandas()
+    rets = rets[rets["returns"].notna()].sort_values("date").reset_index(drop=True)
+    assert sorted(got.index) == list(range(-5, 6))
+    for k in range(-5, 6):
+        xs, ys = [], []
+        for i, day in enumerate(rets["date"]):
+            j = i + k
+            if day in daily.index and 0 <= j < len(rets):
+                xs.append(daily[day])
+                ys.append(rets["returns"][j])
+        assert got.loc[k, "n_pairs"] == len(xs)
+        if len(xs) >= 3 and np.std(xs) > 0 and np.std(ys) > 0:
+            assert math.isclose(got.loc[k, "correlation"], np.corrcoef(xs, ys)[0, 1], rel_tol=1e-9, abs_tol=1e-12)
+        else:
+            assert got.loc[k, "correlation"] is None or math.isnan(got.loc[k, "correlation"])
