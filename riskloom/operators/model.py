@@ -230,7 +230,7 @@ def load_model(spark: SparkSession, location: str) -> RiskModel:
     meta = read_meta(spark, location)
     if meta is None:
         raise FileNotFoundError(f"no risk model stored at {location}")
-    models = [GBTClassificationModel.load(f"{location}/class_{c}") for c in CLASSES]
+    models = _load_all([f"{location}/class_{c}" for c in CLASSES])
     import datetime as _dt
 
     end = _dt.date.fromisoformat(meta["train_end"]) if meta.get("train_end") else None
@@ -238,7 +238,14 @@ def load_model(spark: SparkSession, location: str) -> RiskModel:
                      meta.get("version", "gbt-ovr"), {"folds": meta.get("folds", [])})
 
 
+def _load_all(paths: list[str]) -> list[GBTClassificationModel]:
+    """Load stored ensembles concurrently (each load is a few small Spark reads)."""
+    with ThreadPoolExecutor(max_workers=min(16, max(1, len(paths)))) as pool:
+        return list(pool.map(GBTClassificationModel.load, paths))
+
+
 def load_fold_models(spark: SparkSession, location: str) -> dict[int, list[GBTClassificationModel]]:
     meta = read_meta(spark, location) or {}
-    return {f: [GBTClassificationModel.load(f"{location}/fold_{f}/class_{c}") for c in CLASSES]
-            for f in meta.get("folds", [])}
+    folds = list(meta.get("folds", []))
+    loaded = _load_all([f"{location}/fold_{f}/class_{c}" for f in folds for c in CLASSES])
+    return {f: loaded[i * len(CLASSES):(i + 1) * len(CLASSES)] for i, f in enumerate(folds)}
