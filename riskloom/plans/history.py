@@ -19,9 +19,15 @@ from riskloom.operators.history import HISTORY_COLS, upsert_history
 from riskloom.session import remove_own
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """Cluster rows by day across all cores, so a partitioned write makes one
+    file per day instead of one per task and day."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "as_of_date")
+
+
 def seed_store(history: DataFrame, store: str) -> None:
     """Copy a history table into a new store (partitioned by day)."""
-    history.select(*HISTORY_COLS).write.mode("overwrite").partitionBy("as_of_date").parquet(store)
+    _by_day(history.select(*HISTORY_COLS)).write.mode("overwrite").partitionBy("as_of_date").parquet(store)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -47,8 +53,8 @@ def upsert_store(spark: SparkSession, store: str, batch: DataFrame, replace_days
         existing = batch.limit(0)
     merged = batch if replace_days else upsert_history(existing, batch)
     staging = f"{store.rstrip('/')}__staging_{uuid.uuid4().hex[:10]}"
-    merged.repartition("as_of_date").write.mode("overwrite").partitionBy("as_of_date").parquet(staging)
-    (spark.read.parquet(staging).select(*HISTORY_COLS).repartition("as_of_date").write.mode("overwrite")
+    _by_day(merged).write.mode("overwrite").partitionBy("as_of_date").parquet(staging)
+    (_by_day(spark.read.parquet(staging).select(*HISTORY_COLS)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(store))
     remove_own(spark, staging)
     batch.unpersist()
