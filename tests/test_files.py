@@ -1,4 +1,7 @@
-"""CSV and JSON landed files reach the same typed tables as Parquet."""
+"""CSV and JSON landed files reach the same typed tables as Parquet.
+
+The files written here are made up for the tests, with junk cells and a malformed line on purpose.
+"""
 import datetime as dt
 import json
 

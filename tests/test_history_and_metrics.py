@@ -1,4 +1,7 @@
-"""Risk history, evaluation metrics, folds and back-test rules on small inputs."""
+"""Risk history, evaluation metrics, folds and back-test rules on small inputs.
+
+Prediction records below are made up for the tests.
+"""
 import datetime as dt
 
 import pytest

@@ -80,6 +80,7 @@ def test_coerce_and_forward_fill(spark):
 
 
 def test_decimal_rule(spark):
+    # cells made up for the test, junk text included on purpose
     cells = ["1.234500e+03", "-2", "+3.5", ".5", "1,0", "#VALUE!", "-", "null", "n/a", "", None, "0"]
     raw = spark.createDataFrame([("S", "2020-01-01", c, c, c, c, c, 1, dt.datetime(2020, 1, 2)) for c in cells],
                                 "symbol string, trade_date string, open string, high string, low string, "
@@ -93,6 +94,7 @@ def test_decimal_rule(spark):
 def test_scan_bars_latest_delivery_and_quarantine(spark):
     from riskloom.sources.bars import rejected_bars
 
+    # deliveries made up for the test: a restatement, an exact copy and unparseable dates
     rows = [
         ("S", "2020-01-02", "1", "1", "1", "1", "1", 1, dt.datetime(2020, 1, 3)),
         ("S", "2020-01-02 00:00:00", "2", "2", "2", "2", "2", 2, dt.datetime(2020, 1, 4)),

@@ -1,4 +1,7 @@
-"""Headline flattening, deduplication, scoring and daily signals on small inputs."""
+"""Headline flattening, deduplication, scoring and daily signals on small inputs.
+
+The search responses, titles and sources below are made up for the tests.
+"""
 import datetime as dt
 
 import pytest
