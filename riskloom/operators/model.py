@@ -120,6 +120,19 @@ class TrainingResult:
     folds: DataFrame
 
 
+def training_fingerprint(training: DataFrame, feature_names: Sequence[str]) -> dict:
+    """Rows, last date and an order-independent hash of the training rows.
+
+    ``bit_xor`` of a 64-bit row hash is one partial-aggregated pass and cannot
+    overflow; it changes when any row is added, removed or altered.
+    """
+    names = list(feature_names)
+    r = training.agg(F.count(F.lit(1)).alias("n"), F.max("date").alias("end"),
+                     F.bit_xor(F.xxhash64("symbol", "date", *names, "risk_label")).alias("h")).first()
+    return {"trained_rows": int(r.n), "train_end": str(r.end) if r.end is not None else None,
+            "fingerprint": str(r.h)}
+
+
 def fold_bounds(folds: DataFrame) -> dict[int, dict]:
     """Per fold: last training date and validation date range (five small rows)."""
     rows = folds.groupBy("fold").agg(
@@ -157,8 +170,9 @@ def train_risk_model(training: DataFrame, feature_names: Sequence[str] = MODEL_F
     by_fold: dict[int, list] = {}
     for (fold, c), m in zip(keys, fitted):
         by_fold.setdefault(fold, [None, None, None])[c] = m
+    fp = training_fingerprint(base, names)
     train_end = base.agg(F.max("date")).first()[0]
-    final = RiskModel(by_fold[0], names, rows, train_end)
+    final = RiskModel(by_fold[0], names, rows, train_end, extra={"fingerprint": fp["fingerprint"]})
     metrics = []
     for fold in sorted(bounds):
         b = bounds[fold]
@@ -209,7 +223,8 @@ def save_model(model: RiskModel, location: str, fold_models: dict | None = None,
         fold_metrics.write.mode("overwrite").parquet(f"{location}/fold_metrics")
     meta = {"feature_names": model.feature_names, "trained_rows": model.trained_rows,
             "train_end": str(model.train_end) if model.train_end is not None else None,
-            "version": model.version, "folds": sorted((fold_models or {}).keys())}
+            "version": model.version, "folds": sorted((fold_models or {}).keys()),
+            "fingerprint": model.extra.get("fingerprint")}
     if fold_metrics is not None:
         accs = [r.accuracy for r in fold_metrics.select("accuracy").collect()]
         meta["fold_accuracy"] = accs

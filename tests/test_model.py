@@ -121,3 +121,15 @@ def test_unused_feature_gets_zero(spark):
     phi = shapley_values(np.array([[0.1, 5.0, -3.0], [0.9, 1.0, 2.0]]), leaves)
     assert np.allclose(phi[:, 1:], 0.0)
     assert np.allclose(leaves.base_value + phi.sum(axis=1), [-1.0, 1.0])
+
+
+def test_stored_training_is_not_reused_for_other_rows(spark, planted, scratch):
+    from riskloom.plans.model import stored_training
+
+    loc = f"{scratch}/store"
+    first = stored_training(spark, planted, loc, FEATURES, FAST)
+    again = stored_training(spark, planted, loc, FEATURES, FAST)
+    assert first.fold_metrics.orderBy("fold").collect() == again.fold_metrics.orderBy("fold").collect()
+    fewer = planted.filter(planted["symbol"] == "A")
+    other = stored_training(spark, fewer, loc, FEATURES, FAST)
+    assert other.model.trained_rows == fewer.count() != first.model.trained_rows
