@@ -118,6 +118,7 @@ class TrainingResult:
     fold_models: dict[int, list[GBTClassificationModel]]
     fold_metrics: DataFrame
     folds: DataFrame
+    out_of_fold: DataFrame | None = None
 
 
 def training_fingerprint(training: DataFrame, feature_names: Sequence[str]) -> dict:
@@ -173,11 +174,14 @@ def train_risk_model(training: DataFrame, feature_names: Sequence[str] = MODEL_F
     fp = training_fingerprint(base, names)
     train_end = base.agg(F.max("date")).first()[0]
     final = RiskModel(by_fold[0], names, rows, train_end, extra={"fingerprint": fp["fingerprint"]})
-    metrics = []
+    metrics, oof_parts = [], []
     for fold in sorted(bounds):
         b = bounds[fold]
         val = data.filter(F.col("date").between(F.lit(b["validation_start"]), F.lit(b["validation_end"])))
         scored = probabilities(by_fold[fold], val)
+        oof_parts.append(scored.select("symbol", "date", F.lit(fold).cast("int").alias("fold"),
+                                       F.col("risk_label").cast("int").alias("risk_label"), "prediction",
+                                       "p_low", "p_medium", "p_high"))
         train_rows = data.filter(F.col("date") <= F.lit(b["train_end"])).count()
         m = scored.agg(F.count(F.lit(1)).alias("n"),
                        F.avg((F.col("prediction") == F.col("risk_label")).cast("double")).alias("acc"),
@@ -188,8 +192,15 @@ def train_risk_model(training: DataFrame, feature_names: Sequence[str] = MODEL_F
               "validation_end date, accuracy double, log_loss double")
     fold_metrics = spark.createDataFrame(metrics, schema)
     folds_models = {k: v for k, v in by_fold.items() if k != 0}
+    oof = None
+    for part in oof_parts:
+        oof = part if oof is None else oof.unionByName(part)
+    if oof is not None:
+        # cached while the training data is still cached; recomputed from lineage if evicted
+        oof = oof.persist()
+        oof.count()
     data.unpersist()
-    return TrainingResult(final, folds_models, fold_metrics, folds)
+    return TrainingResult(final, folds_models, fold_metrics, folds, oof)
 
 
 def out_of_fold_predictions(training: DataFrame, result: TrainingResult) -> DataFrame:
@@ -211,7 +222,7 @@ def out_of_fold_predictions(training: DataFrame, result: TrainingResult) -> Data
 
 
 def save_model(model: RiskModel, location: str, fold_models: dict | None = None,
-               fold_metrics: DataFrame | None = None) -> None:
+               fold_metrics: DataFrame | None = None, out_of_fold: DataFrame | None = None) -> None:
     """Store the three ensembles, their feature names and training facts under ``location``."""
     spark = SparkSession.getActiveSession()
     for c, m in zip(CLASSES, model.models):
@@ -221,6 +232,8 @@ def save_model(model: RiskModel, location: str, fold_models: dict | None = None,
             m.write().overwrite().save(f"{location}/fold_{fold}/class_{c}")
     if fold_metrics is not None:
         fold_metrics.write.mode("overwrite").parquet(f"{location}/fold_metrics")
+    if out_of_fold is not None:
+        out_of_fold.write.mode("overwrite").parquet(f"{location}/out_of_fold")
     meta = {"feature_names": model.feature_names, "trained_rows": model.trained_rows,
             "train_end": str(model.train_end) if model.train_end is not None else None,
             "version": model.version, "folds": sorted((fold_models or {}).keys()),

@@ -320,7 +320,10 @@ def train_risk_model_query(spark, d):
 
 
 def out_of_fold_predictions_query(spark, d):
+    """Validation rows scored by their fold's model: stored at training time, else rescored."""
     training, result = _trained(spark, d, with_folds=True)
+    if result.out_of_fold is not None:
+        return result.out_of_fold
     return out_of_fold_predictions(training, result)
 
 

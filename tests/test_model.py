@@ -133,3 +133,19 @@ def test_stored_training_is_not_reused_for_other_rows(spark, planted, scratch):
     fewer = planted.filter(planted["symbol"] == "A")
     other = stored_training(spark, fewer, loc, FEATURES, FAST)
     assert other.model.trained_rows == fewer.count() != first.model.trained_rows
+
+
+def test_stored_out_of_fold_rows_equal_rescoring(spark, planted, scratch):
+    from riskloom.operators.model import out_of_fold_predictions
+    from riskloom.plans.model import stored_training
+
+    loc = f"{scratch}/oof_store"
+    trained = stored_training(spark, planted, loc, FEATURES, FAST)
+    stored = stored_training(spark, planted, loc, FEATURES, FAST, with_folds=True)
+    assert stored.out_of_fold is not None
+    cols = ["symbol", "date", "fold", "risk_label", "prediction", "p_low", "p_medium", "p_high"]
+    a = stored.out_of_fold.select(*cols).orderBy("symbol", "date").toPandas()
+    b = out_of_fold_predictions(planted, trained).select(*cols).orderBy("symbol", "date").toPandas()
+    pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-12)
+    validation_dates = trained.folds.filter("role = 'validation'").select("date").distinct().count()
+    assert a["date"].nunique() == validation_dates
