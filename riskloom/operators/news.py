@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.parsing import instant_utc, is_blank
+from riskloom.functions.parsing import date_prefix, instant_utc, is_blank
 from riskloom.session import work_dir
 from riskloom.functions.text import word_tokens
 from riskloom.sources.news import FETCH_ORDER, HEADLINE_COLS, _articles, distinct_responses
@@ -109,42 +109,50 @@ def latest_per_query(responses: DataFrame, k: int = 50) -> DataFrame:
 def ingest_counts(responses: DataFrame) -> DataFrame:
     """Per query and overall: calls, failed calls, kept and rejected articles, distinct headlines.
 
-    Distinct headlines are counted by first reducing to one row per
-    (query, headline) (a partially aggregated group-by), so the per-query and
-    total counts never hold a hot query's headlines in one task.
+    Responses are deduplicated once; each response is then reduced to its
+    counts and its set of kept headline texts with array functions, so the
+    call and article figures come from one pass. Distinct headlines are
+    counted after reducing to one row per (query, headline), a partially
+    aggregated group-by, so a hot query never holds its headlines in one task.
     """
     resp = distinct_responses(responses)
-    calls = resp.groupBy("query_id").agg(
-        F.first("query_text").alias("query_text"),
-        F.count(F.lit(1)).alias("responses"),
-        F.sum((~F.coalesce(F.col("status") == "ok", F.lit(False))).cast("long")).alias("failed_responses"))
-    arts = _articles(responses)
-    art_counts = arts.groupBy("query_id").agg(
-        F.sum(F.col("date").isNotNull().cast("long")).alias("articles"),
-        F.sum(F.col("date").isNull().cast("long")).alias("rejected_articles"))
-    kept = arts.filter(F.col("date").isNotNull() & F.col("headline").isNotNull())
-    per_q_head = kept.select("query_id", "headline").distinct()
+    ok = F.coalesce(F.col("status") == "ok", F.lit(False))
+
+    def dated(a):
+        return date_prefix(a["publishedAt"]).isNotNull()
+
+    arts = F.coalesce(F.col("articles"), F.array().cast(resp.schema["articles"].dataType.simpleString()))
+    per_resp = resp.select(
+        "query_id", "query_text", ok.alias("__ok"),
+        F.when(ok, F.size(F.filter(arts, dated))).otherwise(F.lit(0)).alias("__kept"),
+        F.when(ok, F.size(F.filter(arts, lambda a: ~dated(a)))).otherwise(F.lit(0)).alias("__rej"),
+        F.when(ok, F.array_distinct(F.transform(
+            F.filter(arts, lambda a: dated(a) & a["title"].isNotNull()), lambda a: a["title"])))
+        .alias("__heads"))
+    counts = per_resp.groupBy("query_id").agg(
+        F.first("query_text").alias("query_text"), F.count(F.lit(1)).alias("responses"),
+        F.sum((~F.col("__ok")).cast("long")).alias("failed_responses"),
+        F.sum(F.col("__kept").cast("long")).alias("articles"),
+        F.sum(F.col("__rej").cast("long")).alias("rejected_articles"))
+    per_q_head = per_resp.select("query_id", F.explode("__heads").alias("headline")).distinct()
     dq = per_q_head.groupBy("query_id").agg(F.count(F.lit(1)).alias("distinct_headlines"))
-    per_query = (calls.join(art_counts, on="query_id", how="left").join(dq, on="query_id", how="left")
-                 .select("query_id", "query_text", "responses", "failed_responses",
-                         F.coalesce("articles", F.lit(0)).alias("articles"),
-                         F.coalesce("rejected_articles", F.lit(0)).alias("rejected_articles"),
-                         F.coalesce("distinct_headlines", F.lit(0)).alias("distinct_headlines")))
+    per_query = counts.join(dq, on="query_id", how="left").select(
+        "query_id", "query_text", "responses", "failed_responses", "articles", "rejected_articles",
+        F.coalesce("distinct_headlines", F.lit(0)).cast("long").alias("distinct_headlines"))
     # The total row is one global aggregate over per-query counts plus one
     # marker row per distinct headline, so it needs no join.
-    counts = ["responses", "failed_responses", "articles", "rejected_articles"]
-    tagged = per_query.select(*[F.col(c).cast("long").alias(c) for c in counts],
+    names = ["responses", "failed_responses", "articles", "rejected_articles"]
+    tagged = per_query.select(*[F.col(c).cast("long").alias(c) for c in names],
                               F.lit(0).cast("long").alias("distinct_headlines")).unionByName(
         per_q_head.select("headline").distinct().select(
-            *[F.lit(0).cast("long").alias(c) for c in counts], F.lit(1).cast("long").alias("distinct_headlines")))
+            *[F.lit(0).cast("long").alias(c) for c in names], F.lit(1).cast("long").alias("distinct_headlines")))
     total = tagged.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-                         for c in (*counts, "distinct_headlines")]).select(
+                         for c in (*names, "distinct_headlines")]).select(
         F.lit(None).cast("bigint").alias("query_id"), F.lit(None).cast("string").alias("query_text"),
-        *counts, "distinct_headlines")
+        *names, "distinct_headlines")
     return per_query.select(
-        "query_id", "query_text", F.col("responses").cast("long"), F.col("failed_responses").cast("long"),
-        F.col("articles").cast("long"), F.col("rejected_articles").cast("long"),
-        F.col("distinct_headlines").cast("long")).unionByName(total)
+        "query_id", "query_text", *[F.col(c).cast("long") for c in names],
+        "distinct_headlines").unionByName(total)
 
 
 def source_activity(headlines: DataFrame) -> DataFrame:
