@@ -20,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.known_pieces import KnownPieces, Runs, bounds_of
+from riskloom.llm.known_pieces import KnownPieces, Runs
 from riskloom.llm.shared import read_table
-from riskloom.llm.words import take_runs
+from riskloom.llm.words import bounds_of, take_runs
 from riskloom.session import ship_package
 
 #: The split pattern that belongs to the rank files.

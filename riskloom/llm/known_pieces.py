@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.words import Words, take_runs, text_buffers, text_pieces
+from riskloom.llm.words import Words, bounds_of, take_runs, text_buffers, text_pieces
 
 #: Token ids in order, and the n + 1 bounds between those of n texts.
 Runs = tuple[np.ndarray, np.ndarray]
@@ -17,12 +17,6 @@ LONGEST = 128
 REMEMBERED = 3_000_000
 
 
-def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
-    out = np.zeros(len(sizes) + 1, dtype=np.int64)
-    np.cumsum(sizes, out=out[1:])
-    return out
-
-
 _LETTER, _MARK, _VISIBLE, _BLANK = np.zeros((4, 256), dtype=bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _VISIBLE[0x21:0x7F] = True

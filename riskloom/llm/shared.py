@@ -19,7 +19,7 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write a step's rows to the shared work folder and read them back, so that
     later steps and repeated tasks start from the files."""
     path = new_location(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -69,9 +69,9 @@ def linked_groups(links: DataFrame, kind: str = "links") -> DataFrame:
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.inline(F.array(F.struct("u", "m"), F.struct("v", "m")))).toDF("a", "b")
+        small = large.join(least, "u").select(F.inline(F.array(F.struct(F.col("u").alias("a"), "m"), F.struct(F.col("v").alias("a"), "m")))).toDF("a", "b")
         now = stored(small.where("a <> b").distinct(), kind)
         state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1000003)).first()
         if state == before:
-            return now.select(F.col("a").alias("id"), F.col("b").alias("group"))
+            return now.union(now.select("b", "b").distinct()).toDF("id", "group")
         before = state

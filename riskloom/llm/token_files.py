@@ -21,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.known_pieces import KnownPieces, Runs, bounds_of
+from riskloom.llm.known_pieces import KnownPieces, Runs
 from riskloom.llm.shared import read_table
+from riskloom.llm.words import bounds_of
 from riskloom.session import new_location, ship_package
 
 TOKENIZER_FILE = "byte_bpe_50k.json"

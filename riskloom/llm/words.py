@@ -167,11 +167,49 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
+def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
+    """The n + 1 bounds between n runs of the given sizes."""
+    out = np.zeros(len(sizes) + 1, dtype=np.int64)
+    np.cumsum(sizes, out=out[1:])
+    return out
+
+
+def ranges(low: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that start at ``low``, one range after the other."""
+    index = np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+    index += np.arange(len(index))
+    return index
+
+
 def take_runs(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the runs ``values[bounds[i]:bounds[i + 1]]`` for each i of ``which``; also
     returns the length of each."""
     sizes = bounds[which + 1] - bounds[which]
-    ends = np.cumsum(sizes)
-    index = np.repeat(bounds[which] - ends + sizes, sizes)
-    index += np.arange(len(index))
-    return values[index], sizes
+    return values[ranges(bounds[which], sizes)], sizes
+
+
+def _cut(texts: pa.Array, spans: pa.Array, inside: np.ndarray, lower: bool) -> pa.Array:
+    words = find_words(texts, inside, lower)
+    raw, offsets = text_buffers(texts)
+    marks = np.zeros(len(words.starts) + 1, dtype=np.int64)
+    base = np.repeat(words.first[:-1], spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    pairs = spans.flatten()
+    np.add.at(marks, base + pairs.field(0).to_numpy(zero_copy_only=False), 1)
+    np.add.at(marks, base + pairs.field(1).to_numpy(zero_copy_only=False), -1)
+    gone = np.cumsum(marks[:-1]) > 0
+    after = np.minimum(np.append(words.starts[1:], len(raw)), np.repeat(offsets[1:], words.counts)) if len(gone) else words.ends
+    kept = np.ones(len(raw), dtype=bool)
+    kept[ranges(words.starts[gone], (after - words.starts)[gone])] = False
+    ends = bounds_of(kept)[offsets]
+    text = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(raw[kept])])
+    removed = np.diff(bounds_of(gone)[words.first])
+    return pa.StructArray.from_arrays([text, pa.array(words.counts, pa.int64()), pa.array(removed)], ["text", "n_words", "n_removed"])
+
+
+def cut_words(texts: pa.Array, spans: pa.Array, inside: np.ndarray, lower: bool = False) -> pa.Array:
+    """Texts without the words that their ``spans`` (lists of first word and end) cover,
+    as structs (text, n_words, n_removed). A word goes together with what separates it
+    from the next one; null texts count as empty."""
+    parts = [_cut(texts[part], spans[part], inside, lower) for part in text_pieces(texts)]
+    kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)

@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from riskloom.llm.contamination import contamination_report, covered_words, find_contamination
+from riskloom.llm.contamination import contamination_report, covered_words, find_contamination, remove_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -69,3 +69,10 @@ def test_report_digests_sorted_item_ids(spark, corpus, scratch):
     expected = {d: (n, h, len(i), hashlib.sha256(",".join(i).encode()).hexdigest(), h > 0) for d, (n, h, i) in brute_force(texts, items).items()}
     got = {r[0]: tuple(r)[1:] for r in contamination_report(spark, scratch).collect()}
     assert got == expected
+
+
+def test_cuts_only_shared_words(spark, corpus):
+    item = "One two, three four five six seven eight nine ten eleven"
+    texts = {1: f"Before. {item}; after it", 2: "Clean  text\nstays.", 3: None, 4: item.upper()}
+    rows = remove_contamination(corpus(texts), corpus({1: item}, "item_id")).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: "Before. after it", 2: "Clean  text\nstays.", 3: "", 4: ""}
