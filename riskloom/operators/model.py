@@ -1,55 +1,43 @@
 """Next-day risk classifier: weighted boosted trees, walk-forward validation,
 storage with the ordered feature names.
 
-MLlib's GBTClassifier is binary, so the three-class model is three
-one-versus-rest boosted ensembles fitted with the fit's balanced class weights
-(``weightCol``); their positive-class probabilities are normalised to sum to
-one. Every fit is a distributed MLlib job; the fits of the walk-forward folds
-and classes are independent and are submitted concurrently from a thread pool,
-so small fits do not leave the cluster idle. Only fold bounds and class
-weights (a few numbers) come to the driver.
+The three-class model is three one-versus-rest ensembles fitted with the fit's
+balanced class weights; their probabilities are normalised to sum to one. All
+fits, one for each fold and class, run side by side in one Spark job, each in a
+task of its own with a bounded number of rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import time
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from riskloom.operators.dataset import MODEL_FEATURES, class_weights, walk_forward_folds
 from riskloom.operators.labels import CLASSES, risk_name
 from riskloom.operators.metrics import log_loss
+from riskloom.operators.trees import BoostingParams, Ensemble, fit_trees
+from riskloom.session import ship_package
 
-ROWS_PER_PARTITION = 250_000
-
-
-@dataclass(frozen=True)
-class BoostingParams:
-    """Boosted-tree settings: 500 rounds, rate 0.05, depth 5, 20 rows per leaf, seed 42."""
-
-    rounds: int = 500
-    learning_rate: float = 0.05
-    max_depth: int = 5
-    min_rows_per_leaf: int = 20
-    max_bins: int = 32
-    seed: int = 42
-    checkpoint_interval: int = 10
+#: The fold number of the fit on all rows.
+FINAL = 0
+_NODES = ("fold int, class int, treeID int, id int, prediction double, rawCount bigint, leftChild int, "
+          "rightChild int, featureIndex int, threshold double")
+_SCORES = ("p_low", "p_medium", "p_high")
 
 
 @dataclass
 class RiskModel:
     """Three one-versus-rest boosted ensembles and what they were trained on."""
 
-    models: list[GBTClassificationModel]
+    models: list[Ensemble]
     feature_names: list[str]
     trained_rows: int
     train_end: object = None
@@ -57,67 +45,71 @@ class RiskModel:
     extra: dict = field(default_factory=dict)
 
 
-def assemble(df: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(feature_names), outputCol="__features",
-                           handleInvalid="keep").transform(df)
-
-
-def _fit_one(data: DataFrame, label_class: int, weights: dict[int, float],
-             params: BoostingParams) -> GBTClassificationModel:
-    w = F.lit(0.0)
-    for c, v in weights.items():
-        w = F.when(F.col("risk_label") == c, F.lit(float(v))).otherwise(w)
-    prepared = data.withColumn("__y", (F.col("risk_label") == label_class).cast("double")).withColumn("__w", w)
-    gbt = GBTClassifier(featuresCol="__features", labelCol="__y", weightCol="__w",
-                        maxIter=params.rounds, stepSize=params.learning_rate, maxDepth=params.max_depth,
-                        minInstancesPerNode=params.min_rows_per_leaf, maxBins=params.max_bins,
-                        seed=params.seed, checkpointInterval=params.checkpoint_interval,
-                        cacheNodeIds=False)
-    return gbt.fit(prepared)
-
-
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    return df.repartition(parts) if parts > df.rdd.getNumPartitions() else df.coalesce(parts)
-
-
-def fit_concurrently(jobs: list[tuple[DataFrame, int, dict[int, float]]], params: BoostingParams,
-                     max_workers: int = 18) -> list[GBTClassificationModel]:
-    """Fit one binary ensemble per (data, class, weights) job, several at a time."""
-    with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        futures = [pool.submit(_fit_one, d, c, w, params) for d, c, w in jobs]
-        return [f.result() for f in futures]
-
-
-def probabilities(models: Sequence[GBTClassificationModel], assembled: DataFrame) -> DataFrame:
-    """Add p_low, p_medium, p_high (normalised one-vs-rest probabilities) and prediction."""
-    out = assembled
-    for c, m in zip(CLASSES, models):
-        m = m.copy()
-        m.setFeaturesCol("__features").setProbabilityCol(f"__prob{c}").setRawPredictionCol(
-            f"__raw{c}").setPredictionCol(f"__pred{c}")
-        out = m.transform(out).withColumn(f"__p{c}", vector_to_array(f"__prob{c}")[1]).drop(
-            f"__prob{c}", f"__raw{c}", f"__pred{c}")
-    total = F.col("__p0") + F.col("__p1") + F.col("__p2")
-    out = out.withColumns({"p_low": F.col("__p0") / total, "p_medium": F.col("__p1") / total,
-                           "p_high": F.col("__p2") / total})
+def fit_all(training: DataFrame, folds: DataFrame, feature_names: Sequence[str],
+            params: BoostingParams) -> DataFrame:
+    """The tree nodes of every fit: the final one, and one for each fold in ``folds``."""
+    names = list(feature_names)
+    weights = class_weights(training, folds)
+    train = folds.filter(F.col("role") == "train").select("fold", "date")
+    rows = training.select("symbol", "date", *names, "risk_label")
+    every = rows.join(train, "date").unionByName(rows.withColumn("fold", F.lit(FINAL)))
+    every = every.join(weights.select("fold", "risk_label", "weight"), ["fold", "risk_label"])
+    sizes = weights.groupBy("fold").agg(F.sum("rows").alias("fold_rows"))
+    # Beyond max_rows, an even share of the rows, the same in every run.
+    draw = F.pmod(F.xxhash64(F.lit(params.seed), "symbol", "date"), F.lit(1_000_000)) / 1_000_000
+    every = every.join(sizes, "fold").filter(draw * F.col("fold_rows") < params.max_rows)
+    every = every.select("*", F.explode(F.array(*map(F.lit, CLASSES))).alias("class"))
+    every = every.withColumn("fit", F.col("fold") * len(CLASSES) + F.col("class"))
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["symbol", "date"])
+        is_class = (pdf["risk_label"] == pdf["class"].iloc[0]).to_numpy(dtype=float)
+        nodes = fit_trees(pdf[names].to_numpy(dtype=float), is_class, pdf["weight"].to_numpy(), params).nodes()
+        nodes.insert(0, "class", pdf["class"].iloc[0])
+        nodes.insert(0, "fold", pdf["fold"].iloc[0])
+        return nodes
+
+    fits = len(CLASSES) * (1 + folds.agg(F.countDistinct("fold")).first()[0])
+    return every.repartitionByRange(fits, "fit").groupBy("fit").applyInPandas(fit, _NODES)
+
+
+def ensembles(nodes: pd.DataFrame) -> dict[int, list[Ensemble]]:
+    """The ensembles of each fold, in class order."""
+    return {int(fold): [Ensemble.from_nodes(own[own["class"] == c]) for c in CLASSES]
+            for fold, own in nodes.groupby("fold")}
+
+
+def _score(rows: DataFrame, models: dict[int, list[Ensemble]], names: list[str], fold) -> DataFrame:
+    """Add the three probabilities by the model of each row's ``fold``, and the class."""
+    ship_package(rows.sparkSession)
+    sent = rows.sparkSession.sparkContext.broadcast(models)
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in _SCORES))
+    def scores(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for folds, *columns in batches:
+            x, out = np.column_stack([c.to_numpy(dtype=float) for c in columns]), np.zeros((len(folds), len(CLASSES)))
+            for one in folds.unique():
+                own = (folds == one).to_numpy()
+                out[own] = np.column_stack([1 / (1 + np.exp(-m.margins(x[own]))) for m in sent.value[one]])
+            yield pd.DataFrame(out / out.sum(axis=1, keepdims=True), columns=list(_SCORES))
+
+    scored = rows.withColumn("__p", scores(fold, *[F.col(n).cast("double") for n in names]))
+    scored = scored.select(*rows.columns, *[F.col(f"__p.{name}") for name in _SCORES])
     pred = (F.when((F.col("p_low") >= F.col("p_medium")) & (F.col("p_low") >= F.col("p_high")), F.lit(0))
              .when(F.col("p_medium") >= F.col("p_high"), F.lit(1)).otherwise(F.lit(2)))
-    return out.withColumn("prediction", pred.cast("int")).drop("__p0", "__p1", "__p2")
+    return scored.withColumn("prediction", pred.cast("int"))
 
 
 def predict(model: RiskModel, rows: DataFrame) -> DataFrame:
     """Predicted class, its name and the three class probabilities for every row."""
-    scored = probabilities(model.models, assemble(rows, model.feature_names))
-    return scored.withColumn("risk_name", risk_name("prediction")).drop("__features")
+    scored = _score(rows, {FINAL: model.models}, model.feature_names, F.lit(FINAL))
+    return scored.withColumn("risk_name", risk_name("prediction"))
 
 
 @dataclass
 class TrainingResult:
     model: RiskModel
-    fold_models: dict[int, list[GBTClassificationModel]]
-    fold_metrics: DataFrame
-    folds: DataFrame
+    fold_metrics: DataFrame | None = None
     out_of_fold: DataFrame | None = None
 
 
@@ -134,146 +126,85 @@ def training_fingerprint(training: DataFrame, feature_names: Sequence[str]) -> d
             "fingerprint": str(r.h)}
 
 
-def fold_bounds(folds: DataFrame) -> dict[int, dict]:
-    """Per fold: last training date and validation date range (five small rows)."""
-    rows = folds.groupBy("fold").agg(
-        F.max(F.when(F.col("role") == "train", F.col("date"))).alias("train_end"),
-        F.min(F.when(F.col("role") == "validation", F.col("date"))).alias("validation_start"),
-        F.max(F.when(F.col("role") == "validation", F.col("date"))).alias("validation_end")).collect()
-    return {r.fold: r.asDict() for r in rows}
-
-
 def train_risk_model(training: DataFrame, feature_names: Sequence[str] = MODEL_FEATURES,
                      params: BoostingParams = BoostingParams(), validate: bool = True) -> TrainingResult:
-    """Walk-forward validate, then fit on all rows.
+    """Fit on all rows and, with ``validate``, on the training dates of each fold.
 
-    Returns the final model, the fold models and one metrics row per fold
-    (row counts, date bounds, accuracy, log loss).
+    Validation rows are then scored by their fold's model, which saw only earlier
+    dates (``out_of_fold``); ``fold_metrics`` has row counts, date bounds, accuracy
+    and log loss of each fold.
     """
-    spark = training.sparkSession
     names = list(feature_names)
-    base = training.select("symbol", "date", *names, "risk_label")
-    rows = base.count()
-    data = _sized(assemble(base, names), rows).persist()
-    folds = walk_forward_folds(base.select("date")).persist()
-    weights_rows = class_weights(base, folds).collect()
-    weights: dict[int, dict[int, float]] = {}
-    for r in weights_rows:
-        weights.setdefault(r.fold, {})[r.risk_label] = r.weight
-    bounds = fold_bounds(folds) if validate else {}
-    jobs, keys = [], []
-    for fold in ([0] + sorted(bounds)):
-        subset = data if fold == 0 else data.filter(F.col("date") <= F.lit(bounds[fold]["train_end"]))
-        for c in CLASSES:
-            jobs.append((subset, c, weights.get(fold, {})))
-            keys.append((fold, c))
-    fitted = fit_concurrently(jobs, params)
-    by_fold: dict[int, list] = {}
-    for (fold, c), m in zip(keys, fitted):
-        by_fold.setdefault(fold, [None, None, None])[c] = m
-    fp = training_fingerprint(base, names)
-    train_end = base.agg(F.max("date")).first()[0]
-    final = RiskModel(by_fold[0], names, rows, train_end, extra={"fingerprint": fp["fingerprint"]})
-    metrics, oof_parts = [], []
-    for fold in sorted(bounds):
-        b = bounds[fold]
-        val = data.filter(F.col("date").between(F.lit(b["validation_start"]), F.lit(b["validation_end"])))
-        scored = probabilities(by_fold[fold], val)
-        oof_parts.append(scored.select("symbol", "date", F.lit(fold).cast("int").alias("fold"),
-                                       F.col("risk_label").cast("int").alias("risk_label"), "prediction",
-                                       "p_low", "p_medium", "p_high"))
-        train_rows = data.filter(F.col("date") <= F.lit(b["train_end"])).count()
-        m = scored.agg(F.count(F.lit(1)).alias("n"),
-                       F.avg((F.col("prediction") == F.col("risk_label")).cast("double")).alias("acc"),
-                       log_loss(scored).alias("ll")).first()
-        metrics.append((fold, train_rows, m.n, b["train_end"], b["validation_start"], b["validation_end"],
-                        m.acc, m.ll))
-    schema = ("fold int, train_rows bigint, validation_rows bigint, train_end date, validation_start date, "
-              "validation_end date, accuracy double, log_loss double")
-    fold_metrics = spark.createDataFrame(metrics, schema)
-    folds_models = {k: v for k, v in by_fold.items() if k != 0}
-    oof = None
-    for part in oof_parts:
-        oof = part if oof is None else oof.unionByName(part)
-    if oof is not None:
-        # cached while the training data is still cached; recomputed from lineage if evicted
-        oof = oof.persist()
-        oof.count()
-    data.unpersist()
-    return TrainingResult(final, folds_models, fold_metrics, folds, oof)
-
-
-def out_of_fold_predictions(training: DataFrame, result: TrainingResult) -> DataFrame:
-    """Each validation row scored by the model of its fold (trained only on earlier dates)."""
-    names = result.model.feature_names
-    val = result.folds.filter(F.col("role") == "validation").select("date", "fold")
-    parts = []
-    for fold, models in sorted(result.fold_models.items()):
-        rows = training.join(val.filter(F.col("fold") == fold), on="date", how="inner")
-        parts.append(probabilities(models, assemble(rows, names)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("symbol", "date", F.col("fold").cast("int"), F.col("risk_label").cast("int"),
-                      "prediction", "p_low", "p_medium", "p_high")
+    base = training.select("symbol", "date", *names, "risk_label").persist()
+    ship_package(base.sparkSession)
+    folds = walk_forward_folds(base.select("date"))
+    # Tree tables are bounded by the settings, not by the data.
+    fitted = ensembles(fit_all(base, folds if validate else folds.limit(0), names, params).toPandas())
+    facts = training_fingerprint(base, names)
+    end = dt.date.fromisoformat(facts["train_end"]) if facts["train_end"] else None
+    model = RiskModel(fitted.pop(FINAL), names, facts["trained_rows"], end,
+                      extra={"fingerprint": facts["fingerprint"]})
+    if not validate:
+        return TrainingResult(model)
+    held_out = base.join(folds.filter(F.col("role") == "validation").select("date", "fold"), "date")
+    scored = _score(held_out, fitted, names, F.col("fold")).persist()
+    quality = scored.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("validation_rows"), F.min("date").alias("validation_start"),
+        F.max("date").alias("validation_end"),
+        F.avg((F.col("prediction") == F.col("risk_label")).cast("double")).alias("accuracy"),
+        log_loss(scored).alias("log_loss"))
+    before = base.join(folds.filter(F.col("role") == "train").select("date", "fold"), "date").groupBy("fold").agg(
+        F.count(F.lit(1)).alias("train_rows"), F.max("date").alias("train_end"))
+    metrics = before.join(quality, "fold").select(
+        F.col("fold").cast("int").alias("fold"), "train_rows", "validation_rows", "train_end", "validation_start",
+        "validation_end", "accuracy", "log_loss")
+    out = scored.select("symbol", "date", F.col("fold").cast("int").alias("fold"),
+                        F.col("risk_label").cast("int").alias("risk_label"), "prediction", *_SCORES)
+    return TrainingResult(model, metrics, out)
 
 
 # ---------------------------------------------------------------- storage
 
 
-def save_model(model: RiskModel, location: str, fold_models: dict | None = None,
-               fold_metrics: DataFrame | None = None, out_of_fold: DataFrame | None = None) -> None:
-    """Store the three ensembles, their feature names and training facts under ``location``."""
-    spark = SparkSession.getActiveSession()
-    for c, m in zip(CLASSES, model.models):
-        m.write().overwrite().save(f"{location}/class_{c}")
-    for fold, models in (fold_models or {}).items():
-        for c, m in zip(CLASSES, models):
-            m.write().overwrite().save(f"{location}/fold_{fold}/class_{c}")
-    if fold_metrics is not None:
-        fold_metrics.write.mode("overwrite").parquet(f"{location}/fold_metrics")
-    if out_of_fold is not None:
-        out_of_fold.write.mode("overwrite").parquet(f"{location}/out_of_fold")
+def save_model(spark: SparkSession, result: TrainingResult, location: str) -> None:
+    """Store a model as a new version below ``location``.
+
+    The description is written last, and readers take the newest version that has
+    one, so a stopped run leaves the previous model in place.
+    """
+    model, version = result.model, f"{location}/v{time.time_ns():020d}"
+    nodes = pd.concat([m.nodes().assign(**{"fold": FINAL, "class": c}) for c, m in zip(CLASSES, model.models)])
+    order = [column.split()[0] for column in _NODES.split(", ")]
+    spark.createDataFrame(nodes[order], _NODES).coalesce(1).write.parquet(f"{version}/trees")
     meta = {"feature_names": model.feature_names, "trained_rows": model.trained_rows,
             "train_end": str(model.train_end) if model.train_end is not None else None,
-            "version": model.version, "folds": sorted((fold_models or {}).keys()),
+            "version": model.version, "validated": result.fold_metrics is not None,
             "fingerprint": model.extra.get("fingerprint")}
-    if fold_metrics is not None:
-        accs = [r.accuracy for r in fold_metrics.select("accuracy").collect()]
-        meta["fold_accuracy"] = accs
-        meta["mean_fold_accuracy"] = sum(accs) / len(accs) if accs else None
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-        "overwrite").text(f"{location}/meta")
+    if result.fold_metrics is not None:
+        result.out_of_fold.write.parquet(f"{version}/out_of_fold")
+        result.fold_metrics.write.parquet(f"{version}/fold_metrics")
+        found = spark.read.parquet(f"{version}/fold_metrics").select("fold", "accuracy").collect()
+        meta["fold_accuracy"] = [r.accuracy for r in sorted(found)]
+        meta["mean_fold_accuracy"] = sum(meta["fold_accuracy"]) / len(found) if found else None
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{version}/meta")
 
 
 def read_meta(spark: SparkSession, location: str) -> dict | None:
-    try:
-        rows = spark.read.text(f"{location}/meta").collect()
-    except AnalysisException:
+    """The description of the newest complete version, with its folder as ``path``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}/v*/meta/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    versions = sorted(str(f.getPath().getParent().getParent()) for f in found or [])
+    if not versions:
         return None
-    return json.loads(rows[0][0]) if rows else None
+    return json.loads(spark.read.text(f"{versions[-1]}/meta").first()[0]) | {"path": versions[-1]}
 
 
 def load_model(spark: SparkSession, location: str) -> RiskModel:
+    """The newest model stored below ``location``."""
     meta = read_meta(spark, location)
     if meta is None:
         raise FileNotFoundError(f"no risk model stored at {location}")
-    models = _load_all([f"{location}/class_{c}" for c in CLASSES])
-    import datetime as _dt
-
-    end = _dt.date.fromisoformat(meta["train_end"]) if meta.get("train_end") else None
-    return RiskModel(models, list(meta["feature_names"]), int(meta["trained_rows"]), end,
-                     meta.get("version", "gbt-ovr"), {"folds": meta.get("folds", [])})
-
-
-def _load_all(paths: list[str]) -> list[GBTClassificationModel]:
-    """Load stored ensembles concurrently (each load is a few small Spark reads)."""
-    with ThreadPoolExecutor(max_workers=min(16, max(1, len(paths)))) as pool:
-        return list(pool.map(GBTClassificationModel.load, paths))
-
-
-def load_fold_models(spark: SparkSession, location: str) -> dict[int, list[GBTClassificationModel]]:
-    meta = read_meta(spark, location) or {}
-    folds = list(meta.get("folds", []))
-    loaded = _load_all([f"{location}/fold_{f}/class_{c}" for f in folds for c in CLASSES])
-    return {f: loaded[i * len(CLASSES):(i + 1) * len(CLASSES)] for i, f in enumerate(folds)}
+    models = ensembles(spark.read.schema(_NODES).parquet(f"{meta['path']}/trees").toPandas())[FINAL]
+    end = dt.date.fromisoformat(meta["train_end"]) if meta["train_end"] else None
+    return RiskModel(models, list(meta["feature_names"]), int(meta["trained_rows"]), end, meta["version"],
+                     {"fingerprint": meta["fingerprint"]})

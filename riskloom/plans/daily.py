@@ -49,7 +49,7 @@ def daily_risk_run(spark: SparkSession, features: DataFrame, signals: DataFrame
     fitted = load_or_train(spark, training, model_location, names, retrain=retrain)
     model = fitted.model
     day = training.filter(F.col("date") == F.lit(as_of).cast("date"))
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     run_id_row = read_store(spark, history_store).agg(F.max("run_id")).first()
     run_id = (run_id_row[0] or 0) + 1
     scored = predict(model, day)
@@ -59,7 +59,7 @@ def daily_risk_run(spark: SparkSession, features: DataFrame, signals: DataFrame
         F.lit(run_ts).cast("timestamp").alias("run_ts"), F.lit(run_id).cast("long").alias("run_id"))
     records = records.persist()
     attr_loc = f"{output_location}/attributions/as_of={as_of}"
-    explain(spark, model_location, model, day).write.mode("overwrite").parquet(attr_loc)
+    explain(model, day).write.mode("overwrite").parquet(attr_loc)
     upsert_store(spark, history_store, records.drop("risk_name"), replace_days=True)
     bt_loc = None
     if backtest and crisis_windows is not None:

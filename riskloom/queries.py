@@ -28,12 +28,12 @@ from riskloom.operators.indicators import (EXTENDED_FEATURES, extended_indicator
                                            with_realized_vol, with_returns, with_true_range_atr, with_volume_z)
 from riskloom.operators.labels import (approx_thresholds, label_distribution, regime_spells, regime_transitions,
                                        risk_labels, risk_thresholds)
-from riskloom.operators.model import out_of_fold_predictions, predict
+from riskloom.operators.model import predict
 from riskloom.plans import market as market_job
 from riskloom.plans import news as news_job
 from riskloom.plans.daily import daily_risk_run
 from riskloom.plans.history import seed_store
-from riskloom.plans.model import evaluate, high_leaves, load_or_train, stored_training
+from riskloom.plans.model import explain, load_or_train, stored_training
 from riskloom.session import new_location, stable_location
 from riskloom.sources.bars import coerce_bar_values, scan_bars, select_bars, snapshot_once
 from riskloom.sources.news import scan_news
@@ -301,58 +301,67 @@ def merge_features_query(spark, d):
 
 
 # Bumped whenever the stored model's meaning changes, so an old store is not reused.
-MODEL_FORMAT = 1
+MODEL_FORMAT = 2
 
 
 def model_store_location(spark, d, names=MODEL_FEATURES):
     return stable_location(spark, "risk-model", f"{MODEL_FORMAT}|{d}|{','.join(names)}")
 
 
-def _trained(spark, d, with_folds=False):
+def _validated(spark, d):
+    return stored_training(spark, training_rows(spark, d).persist(), model_store_location(spark, d))
+
+
+def _final_model(spark, d):
+    """The training rows and the stored final model, trained only if there is none."""
     training = training_rows(spark, d).persist()
-    return training, stored_training(spark, training, model_store_location(spark, d), with_folds=with_folds)
+    return training, load_or_train(spark, training, model_store_location(spark, d))
 
 
 def train_risk_model_query(spark, d):
-    """Walk-forward metrics per fold; the final model and fold models are stored."""
-    _, result = _trained(spark, d)
-    return result.fold_metrics
+    """Walk-forward metrics per fold; the final model is stored with them."""
+    return _validated(spark, d).fold_metrics
 
 
 def out_of_fold_predictions_query(spark, d):
-    """Validation rows scored by their fold's model: stored at training time, else rescored."""
-    training, result = _trained(spark, d, with_folds=True)
-    if result.out_of_fold is not None:
-        return result.out_of_fold
-    return out_of_fold_predictions(training, result)
+    """Validation rows as scored by their fold's model when it was trained."""
+    return _validated(spark, d).out_of_fold
+
+
+def _report(spark, scored):
+    """The classification report; the confusion matrix is written beside it."""
+    scored = scored.select("risk_label", F.col("prediction").alias("predicted_class")).persist()
+    metrics.confusion_matrix(scored).write.mode("overwrite").parquet(new_location(spark, "confusion"))
+    return metrics.classification_report(scored)
+
+
+def out_of_fold_report(spark, d):
+    """How well the model does on days that it had not seen."""
+    return _report(spark, out_of_fold_predictions_query(spark, d))
 
 
 def predict_risk(spark, d):
-    training, result = _trained(spark, d)
-    return predict(result.model, training).select("symbol", "date", "prediction", "risk_name", "p_low",
+    training, fitted = _final_model(spark, d)
+    return predict(fitted.model, training).select("symbol", "date", "prediction", "risk_name", "p_low",
                                                   "p_medium", "p_high")
 
 
 def evaluate_risk_model(spark, d):
-    """In-sample report of the final model; the confusion matrix is written beside it."""
-    training, result = _trained(spark, d)
-    report, confusion = evaluate(result.model, training)
-    confusion.write.mode("overwrite").parquet(new_location(spark, "confusion"))
-    return report
+    """In-sample report of the final model."""
+    training, fitted = _final_model(spark, d)
+    return _report(spark, predict(fitted.model, training))
 
 
 def load_or_train_model(spark, d):
-    training = training_rows(spark, d)
-    out = load_or_train(spark, training, model_store_location(spark, d))
+    _, out = _final_model(spark, d)
     m = out.model
     return spark.createDataFrame([(out.action, list(m.feature_names), m.trained_rows, m.train_end)],
                                  "action string, feature_names array<string>, trained_rows bigint, train_end date")
 
 
 def feature_attributions(spark, d):
-    training, result = _trained(spark, d)
-    leaves = high_leaves(spark, model_store_location(spark, d), result.model)
-    return explain_ops.feature_attributions(training, leaves, result.model.feature_names)
+    training, fitted = _final_model(spark, d)
+    return explain(fitted.model, training)
 
 
 def attribution_importance(spark, d):
@@ -394,10 +403,10 @@ def filter_blank_headlines(spark, d):
 
 
 def filter_recent_news(spark, d):
-    """Headlines of the seven days up to the newest headline date."""
+    """Headlines of the last days up to the newest headline date."""
     h = _headlines(spark, d)
     as_of = h.agg(F.max("date")).first()[0]
-    return news.filter_recent_news(h, _queries(spark, d), as_of, days_back=7)
+    return news.filter_recent_news(h, _queries(spark, d), as_of)
 
 
 def dedup_headlines(spark, d):

@@ -6,15 +6,16 @@ through three regimes, so yesterday's normalised range predicts today's class.
 import datetime as dt
 import itertools
 import math
+import os
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.explain import ensemble_nodes, leaf_table, shapley_values
-from riskloom.operators.model import (BoostingParams, assemble, load_model, predict, save_model,
-                                      train_risk_model)
+from riskloom.operators.explain import leaf_table, shapley_values
+from riskloom.operators.model import BoostingParams, load_model, predict, save_model, train_risk_model
+from riskloom.plans.model import high_leaves, load_or_train, stored_training
 
 FEATURES = ("ema_signal", "volume_z", "atr_norm")
 FAST = BoostingParams(rounds=15, max_depth=3, min_rows_per_leaf=5)
@@ -59,7 +60,7 @@ def test_probabilities_sum_to_one_and_argmax(trained, planted):
 
 def test_save_and_load_give_identical_rows(spark, trained, planted, scratch):
     loc = f"{scratch}/model"
-    save_model(trained.model, loc)
+    save_model(spark, trained, loc)
     again = load_model(spark, loc)
     assert again.feature_names == list(FEATURES)
     a = predict(trained.model, planted).orderBy("symbol", "date").select("p_low", "p_medium", "p_high").collect()
@@ -93,23 +94,16 @@ def _brute_force(nodes, weights, x, m):
     return phi, v(set())
 
 
-def test_attributions_match_brute_force_and_add_up(spark, trained, planted, scratch):
-    loc = f"{scratch}/model2"
-    save_model(trained.model, loc)
-    nodes = ensemble_nodes(spark, f"{loc}/class_2")
-    weights = trained.model.models[2].treeWeights
-    leaves = leaf_table(nodes, weights, 3)
-    sample = planted.limit(25).toPandas()
-    x = sample[list(FEATURES)].to_numpy()
+def test_attributions_match_brute_force_and_add_up(trained, planted):
+    high = trained.model.models[2]
+    nodes, leaves = high.nodes(), high_leaves(trained.model)
+    x = planted.limit(25).toPandas()[list(FEATURES)].to_numpy()
     phi = shapley_values(x, leaves)
     for r in range(5):
-        ref, base = _brute_force(nodes, weights, x[r], 3)
+        ref, base = _brute_force(nodes, np.ones(len(high.value)), x[r], 3)
         assert np.allclose(phi[r], ref, atol=1e-9)
         assert leaves.base_value == pytest.approx(base, abs=1e-9)
-    # base value plus attributions equals the model's raw margin
-    scored = trained.model.models[2].transform(assemble(spark.createDataFrame(sample), FEATURES))
-    margins = scored.select("rawPrediction").toPandas()["rawPrediction"].map(lambda v: v[1]).to_numpy()
-    assert np.allclose(leaves.base_value + phi.sum(axis=1), margins, atol=1e-6)
+    assert np.allclose(leaves.base_value + phi.sum(axis=1), high.margins(x), atol=1e-6)
 
 
 def test_unused_feature_gets_zero(spark):
@@ -123,29 +117,35 @@ def test_unused_feature_gets_zero(spark):
     assert np.allclose(leaves.base_value + phi.sum(axis=1), [-1.0, 1.0])
 
 
-def test_stored_training_is_not_reused_for_other_rows(spark, planted, scratch):
-    from riskloom.plans.model import stored_training
+def test_trees_respect_their_limits(trained):
+    for ensemble in trained.model.models:
+        nodes = ensemble.nodes()
+        assert nodes["treeID"].nunique() == FAST.rounds + 1
+        assert nodes["rawCount"].min() >= FAST.min_rows_per_leaf and nodes["id"].max() < 2 ** (FAST.max_depth + 1) - 1
+
 
+def test_stored_training_is_not_reused_for_other_rows(spark, planted, scratch):
     loc = f"{scratch}/store"
     first = stored_training(spark, planted, loc, FEATURES, FAST)
     again = stored_training(spark, planted, loc, FEATURES, FAST)
     assert first.fold_metrics.orderBy("fold").collect() == again.fold_metrics.orderBy("fold").collect()
+    assert len(os.listdir(loc)) == 1
     fewer = planted.filter(planted["symbol"] == "A")
     other = stored_training(spark, fewer, loc, FEATURES, FAST)
     assert other.model.trained_rows == fewer.count() != first.model.trained_rows
 
 
-def test_stored_out_of_fold_rows_equal_rescoring(spark, planted, scratch):
-    from riskloom.operators.model import out_of_fold_predictions
-    from riskloom.plans.model import stored_training
-
-    loc = f"{scratch}/oof_store"
-    trained = stored_training(spark, planted, loc, FEATURES, FAST)
-    stored = stored_training(spark, planted, loc, FEATURES, FAST, with_folds=True)
-    assert stored.out_of_fold is not None
-    cols = ["symbol", "date", "fold", "risk_label", "prediction", "p_low", "p_medium", "p_high"]
-    a = stored.out_of_fold.select(*cols).orderBy("symbol", "date").toPandas()
-    b = out_of_fold_predictions(planted, trained).select(*cols).orderBy("symbol", "date").toPandas()
-    pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-12)
-    validation_dates = trained.folds.filter("role = 'validation'").select("date").distinct().count()
-    assert a["date"].nunique() == validation_dates
+def test_stopped_save_leaves_the_old_model(spark, planted, trained, scratch):
+    loc = f"{scratch}/stopped"
+    assert load_or_train(spark, planted, loc, FEATURES, params=FAST).action == "trained"
+    os.makedirs(f"{loc}/v99999999999999999999/trees")  # a later version without a description
+    assert load_or_train(spark, planted, loc, FEATURES, params=FAST).action == "loaded"
+
+
+def test_out_of_fold_rows_cover_validation_dates_once(trained, planted):
+    rows = trained.out_of_fold.toPandas()
+    assert not rows.duplicated(["symbol", "date"]).any()
+    m = trained.fold_metrics.toPandas().set_index("fold")
+    for fold, own in rows.groupby("fold"):
+        assert len(own) == m.validation_rows[fold] and own["date"].min() > m.train_end[fold]
+        assert (own.prediction == own.risk_label).mean() == pytest.approx(m.accuracy[fold])
