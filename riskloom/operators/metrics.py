@@ -102,52 +102,33 @@ def classification_report(aligned: DataFrame, actual: str = "risk_label",
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-MAX_INLINE_WINDOWS = 10000
 WINDOW_TYPE = "array<struct<window_id:bigint,name:string,start_date:date,end_date:date>>"
 
 
 def crisis_backtest(aligned: DataFrame, windows: DataFrame) -> DataFrame:
     """Per crisis window and symbol: first predicted High, first actual High, lead.
 
-    Crisis windows are a short curated list. When it is within
-    ``MAX_INLINE_WINDOWS`` rows it is inlined into the plan as a literal array,
-    and one pass over the aligned rows tags each with the windows holding its
-    date (``explode_outer`` keeps rows outside every window, so each symbol is
-    seen). A single aggregate per (symbol, window) follows; the symbol list and
-    the statistics both come from that aggregate, so the aligned rows are
-    computed once and no join touches them. A longer list is joined instead.
+    Crisis windows are a short curated list, and the report has a row for each of
+    them and every symbol. The list goes into the plan as a literal array, so one
+    pass over the aligned rows tags each with the windows holding its date
+    (``explode_outer`` keeps rows outside every window, so each symbol is seen).
     Symbols with aligned rows but none inside a window get status 'no_data'.
     """
-    win = windows.select("window_id", "name", "start_date", "end_date")
-    n_windows = win.limit(MAX_INLINE_WINDOWS + 1).count()
-    if n_windows <= MAX_INLINE_WINDOWS:
-        listed = win.collect()
-        arr = F.array(*[F.struct(F.lit(r.window_id).cast("long").alias("window_id"),
-                                 F.lit(r.name).cast("string").alias("name"),
-                                 F.lit(r.start_date).cast("date").alias("start_date"),
-                                 F.lit(r.end_date).cast("date").alias("end_date")) for r in listed]) \
-            if listed else F.array().cast(WINDOW_TYPE)
-        d = F.col("date")
-        marked = aligned.select("symbol", "date", "predicted_class", "risk_label", F.explode_outer(
-            F.filter(arr, lambda w: (d >= w["start_date"]) & (d <= w["end_date"]))).alias("__w"))
-        per = marked.groupBy("symbol", F.col("__w.window_id").alias("window_id")).agg(
-            F.count("__w").alias("rows"),
-            F.min(F.when(F.col("predicted_class") == 2, F.col("date"))).alias("first_signal_date"),
-            F.min(F.when(F.col("risk_label") == 2, F.col("date"))).alias("__first_high"))
-        grid = per.select("symbol").distinct().select("symbol", F.explode(arr).alias("__w")).select(
-            "symbol", "__w.window_id", "__w.name")
-        per = per.filter(F.col("window_id").isNotNull())
-    else:
-        symbols = aligned.select("symbol").distinct()
-        inside = aligned.join(win.select("window_id", "start_date", "end_date"),
-                              (aligned["date"] >= win["start_date"]) & (aligned["date"] <= win["end_date"]),
-                              "inner")
-        per = inside.groupBy("window_id", "symbol").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min(F.when(F.col("predicted_class") == 2, F.col("date"))).alias("first_signal_date"),
-            F.min(F.when(F.col("risk_label") == 2, F.col("date"))).alias("__first_high"))
-        grid = (symbols.withColumn("__k", F.lit(1))
-                .join(win.select("window_id", "name").withColumn("__k", F.lit(1)), on="__k").drop("__k"))
+    listed = windows.select("window_id", "name", "start_date", "end_date").collect()
+    arr = F.array(*[F.struct(F.lit(r.window_id).cast("long").alias("window_id"),
+                             F.lit(r.name).cast("string").alias("name"),
+                             F.lit(r.start_date).cast("date").alias("start_date"),
+                             F.lit(r.end_date).cast("date").alias("end_date")) for r in listed]).cast(WINDOW_TYPE)
+    d = F.col("date")
+    marked = aligned.select("symbol", "date", "predicted_class", "risk_label", F.explode_outer(
+        F.filter(arr, lambda w: (d >= w["start_date"]) & (d <= w["end_date"]))).alias("__w"))
+    per = marked.groupBy("symbol", F.col("__w.window_id").alias("window_id")).agg(
+        F.count("__w").alias("rows"),
+        F.min(F.when(F.col("predicted_class") == 2, F.col("date"))).alias("first_signal_date"),
+        F.min(F.when(F.col("risk_label") == 2, F.col("date"))).alias("__first_high"))
+    grid = per.select("symbol").distinct().select("symbol", F.explode(arr).alias("__w")).select(
+        "symbol", "__w.window_id", "__w.name")
+    per = per.filter(F.col("window_id").isNotNull())
     out = grid.join(per, on=["window_id", "symbol"], how="left")
     status = (F.when(F.coalesce(F.col("rows"), F.lit(0)) == 0, F.lit("no_data"))
                .when(F.col("first_signal_date").isNull(), F.lit("no_signal"))

@@ -24,7 +24,7 @@ from riskloom.operators.dataset import MODEL_FEATURES, class_weights, walk_forwa
 from riskloom.operators.labels import CLASSES, risk_name
 from riskloom.operators.metrics import log_loss
 from riskloom.operators.trees import BoostingParams, Ensemble, fit_trees
-from riskloom.session import ship_package
+from riskloom.session import newest_version, ship_package
 
 #: The fold number of the fit on all rows.
 FINAL = 0
@@ -191,12 +191,10 @@ def save_model(spark: SparkSession, result: TrainingResult, location: str) -> No
 
 def read_meta(spark: SparkSession, location: str) -> dict | None:
     """The description of the newest complete version, with its folder as ``path``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}/v*/meta/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    versions = sorted(str(f.getPath().getParent().getParent()) for f in found or [])
-    if not versions:
+    found = newest_version(spark, f"{location}/v*/meta")
+    if found is None:
         return None
-    return json.loads(spark.read.text(f"{versions[-1]}/meta").first()[0]) | {"path": versions[-1]}
+    return json.loads(spark.read.text(found).first()[0]) | {"path": found.removesuffix("/meta")}
 
 
 def load_model(spark: SparkSession, location: str) -> RiskModel:

@@ -11,7 +11,6 @@ from riskloom.session import work_dir
 from riskloom.functions.text import word_tokens
 from riskloom.sources.news import FETCH_ORDER, HEADLINE_COLS, _articles, distinct_responses
 
-MAX_INLINE_QUERIES = 10000
 
 
 def filter_blank_headlines(headlines: DataFrame) -> DataFrame:

@@ -2,10 +2,7 @@
 
 The built-in scorer counts polarity terms among a headline's letter tokens
 and turns the logits (negatives, 0.5, positives) into P(positive) -
-P(negative) with a softmax. The term list is a small dictionary table; when
-it is within a checked size it is inlined into the expression, so scoring is
-a projection in generated code with no shuffle. A caller-supplied text model
-runs through :func:`score_with_model` instead.
+P(negative) with a softmax. A caller-supplied text model runs through :func:`score_with_model` instead.
 
 Daily tables have one row per calendar day with news; the signals that look
 across days (momentum, intensity) are windows over that calendar-sized table.
@@ -13,7 +10,7 @@ across days (momentum, intensity) are windows over that calendar-sized table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -25,52 +22,24 @@ from riskloom.functions.text import letter_tokens, polarity_from_logits
 
 NEUTRAL_LOGIT = 0.5
 GEO_WEIGHT = 1.5
-MAX_INLINE_TERMS = 100000
 SIGNALS = ("news_impact", "news_uncertainty", "negative_shock", "sent_momentum", "headline_intensity")
 
 
-def _term_lists(terms: DataFrame) -> tuple[list[str], list[str]] | None:
-    n = terms.limit(MAX_INLINE_TERMS + 1).count()
-    if n > MAX_INLINE_TERMS:
-        return None
-    rows = terms.select("term", "polarity").collect()
-    pos = sorted({r.term for r in rows if r.polarity == "positive"})
-    neg = sorted({r.term for r in rows if r.polarity == "negative"})
-    return pos, neg
-
-
 def score_headlines(headlines: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add n_positive, n_negative and sentiment_score to every headline row."""
-    lists = _term_lists(terms)
-    if lists is not None:
-        pos, neg = lists
-        toks = letter_tokens("headline")
-        pos_arr = F.array(*[F.lit(t) for t in pos]) if pos else F.array().cast("array<string>")
-        neg_arr = F.array(*[F.lit(t) for t in neg]) if neg else F.array().cast("array<string>")
-        counted = headlines.withColumn("__t", toks).withColumns({
-            "n_positive": F.size(F.filter("__t", lambda x: F.array_contains(pos_arr, x))).cast("int"),
-            "n_negative": F.size(F.filter("__t", lambda x: F.array_contains(neg_arr, x))).cast("int"),
-        }).drop("__t")
-    else:
-        counted = _score_by_join(headlines, terms)
+    """Add n_positive, n_negative and sentiment_score to every headline row.
+
+    Each distinct headline's tokens meet the term table in one equi-join, so any
+    number of terms will do; syndicated copies are counted once and get the same score.
+    """
+    tokens = headlines.select("headline").distinct().select("headline", F.explode(letter_tokens("headline")).alias("term"))
+    hits = tokens.join(terms.select("term", "polarity").distinct(), on="term").groupBy("headline").agg(
+        *[F.count_if(F.col("polarity") == side).cast("int").alias(f"n_{side}") for side in ("positive", "negative")])
+    counted = headlines.join(hits, on="headline", how="left").select(
+        *headlines.columns, *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_positive", "n_negative")])
     return counted.withColumn("sentiment_score", polarity_from_logits(
         F.col("n_negative").cast("double"), F.lit(NEUTRAL_LOGIT), F.col("n_positive").cast("double")))
 
 
-def _score_by_join(headlines: DataFrame, terms: DataFrame) -> DataFrame:
-    """Term counts by an equi-join of exploded tokens to the term table (for term
-    lists too large to inline)."""
-    keyed = headlines.withColumn("__row", F.monotonically_increasing_id())
-    toks = keyed.select("__row", F.explode(letter_tokens("headline")).alias("term"))
-    hits = toks.join(terms.select("term", "polarity"), on="term", how="inner").groupBy("__row").agg(
-        F.sum((F.col("polarity") == "positive").cast("int")).alias("n_positive"),
-        F.sum((F.col("polarity") == "negative").cast("int")).alias("n_negative"))
-    out = keyed.join(hits, on="__row", how="left")
-    return out.select(*headlines.columns,
-                      F.coalesce("n_positive", F.lit(0)).cast("int").alias("n_positive"),
-                      F.coalesce("n_negative", F.lit(0)).cast("int").alias("n_negative"))
-
-
 def geo_weighted_scores(scored: DataFrame, queries: DataFrame, weight: float = GEO_WEIGHT) -> DataFrame:
     """weighted_score = weight x score for geopolitical queries, else the score (not clipped)."""
     cats = queries.select("query_id", "category")
@@ -126,20 +95,8 @@ def signal_ranges(signals: DataFrame) -> DataFrame:
         F.min("x.v").alias("min_value"), F.max("x.v").alias("max_value"), F.avg("x.v").alias("mean_value"))
 
 
-def label_indices(id2label: dict[int, str]) -> tuple[int, int]:
-    """(positive index, negative index) of a classifier's label map.
-
-    Each is the first label (by index) containing that word, ignoring case;
-    without one the fallbacks are 2 for positive and 0 for negative.
-    """
-    items = sorted(id2label.items())
-    pos = next((k for k, v in items if "positive" in str(v).lower()), 2)
-    neg = next((k for k, v in items if "negative" in str(v).lower()), 0)
-    return pos, neg
-
-
 def score_with_model(headlines: DataFrame, make_predict: Callable[[], Callable[[np.ndarray], np.ndarray]],
-                     id2label: dict[int, str], batch_size: int = 32,
+                     label_order: Sequence[str], batch_size: int = 32,
                      text_col: str = "headline") -> DataFrame:
     """Score headlines with a caller-supplied three-class text model.
 
@@ -147,8 +104,13 @@ def score_with_model(headlines: DataFrame, make_predict: Callable[[], Callable[[
     a batch of texts (a NumPy array of str) to logits of shape (batch, 3). The
     model is applied through ``predict_batch_udf`` in Arrow batches of
     ``batch_size``; the logits are turned into P(positive) - P(negative) by a
-    softmax in column expressions. Blank headlines are removed first.
+    softmax in column expressions. ``label_order`` names the three logits in
+    their order and must hold "positive" and "negative". Blank headlines are
+    removed first.
     """
+    order = list(label_order)
+    if not {"positive", "negative"} <= set(order):
+        raise ValueError(f"label_order lacks 'positive' or 'negative': {order}")
     from pyspark.ml.functions import predict_batch_udf
 
     from riskloom.operators.news import filter_blank_headlines
@@ -156,7 +118,7 @@ def score_with_model(headlines: DataFrame, make_predict: Callable[[], Callable[[
     from riskloom.session import ship_package
 
     ship_package(headlines.sparkSession)
-    pos, neg = label_indices(id2label)
+    pos, neg = order.index("positive"), order.index("negative")
     udf = predict_batch_udf(make_predict, return_type=T.ArrayType(T.DoubleType()),
                             batch_size=batch_size, input_tensor_shapes=None)
     kept = filter_blank_headlines(headlines)

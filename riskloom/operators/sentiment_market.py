@@ -10,15 +10,15 @@ def lead_lag_correlation(daily: DataFrame, bench_returns: DataFrame, max_lag: in
     """Pearson correlation of sent_mean on trading day T_i with the return at T_(i+k).
 
     The benchmark's return rows are numbered in date order (one per trading
-    day, a calendar-sized table); sentiment joins on the date, and each lag
+    day, a calendar-sized table), the first, which has no return, included; sentiment joins on the date, and each lag
     pairs row i with row i+k by an equi-join on the shifted number. One global
     aggregate per lag follows; only eleven rows come out.
     """
-    r = bench_returns.filter(F.col("returns").isNotNull()).select("date", "returns")
+    r = bench_returns.select("date", "returns")
     numbered = r.select("date", "returns", F.row_number().over(Window.orderBy("date")).alias("i"))
     sent = numbered.join(daily.select("date", "sent_mean"), on="date", how="inner").select("i", "sent_mean")
     lags = sent.select("i", "sent_mean", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag"))
-    target = numbered.select(F.col("i").alias("j"), "returns")
+    target = numbered.filter(F.col("returns").isNotNull()).select(F.col("i").alias("j"), "returns")
     pairs = lags.join(target, lags["i"] + lags["lag"] == target["j"], "inner")
     g = pairs.groupBy("lag").agg(F.count(F.lit(1)).alias("n_pairs"), F.corr("sent_mean", "returns").alias("c"),
                                  F.var_samp("sent_mean").alias("vx"), F.var_samp("returns").alias("vy"))

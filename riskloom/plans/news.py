@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from riskloom.operators.news import dedup_headlines, filter_blank_headlines
 from riskloom.operators.sentiment import daily_sentiment, geo_weighted_scores, score_headlines, sentiment_signals
+from riskloom.session import newest_version
 from riskloom.sources.news import failed_calls, scan_news
 from riskloom.sources.tables import read_table
 
@@ -94,9 +95,8 @@ def accumulate_daily_sentiment(spark: SparkSession, headlines: DataFrame, terms:
     (seq, as_of)) into the sentiment store, keyed by date.
 
     Dates the runs yield replace the stored rows; other stored dates stay. The
-    merged table is written to a new version folder and only then does a
-    one-line pointer name it current, so a failed run leaves the previous
-    version readable. Repeating a run with the same input changes nothing.
+    merged table is written as a new version, and readers take the newest
+    complete one, so a failed run leaves the previous version readable. Repeating a run with the same input changes nothing.
     """
     if not isinstance(runs, DataFrame):
         runs = spark.createDataFrame([(i, d) for i, d in enumerate(runs)], "seq int, as_of date")
@@ -106,25 +106,11 @@ def accumulate_daily_sentiment(spark: SparkSession, headlines: DataFrame, terms:
         merged = fresh
     else:
         merged = current.join(fresh.select("date"), on="date", how="left_anti").unionByName(fresh)
-    version = _next_version(spark, store)
-    merged.write.mode("overwrite").parquet(f"{store}/v{version:06d}")
-    spark.createDataFrame([(version,)], "v int").coalesce(1).write.mode("overwrite").json(f"{store}/_current")
+    merged.write.parquet(f"{store}/v{time.time_ns():020d}")
     return read_store(spark, store)
 
 
-def _current_version(spark: SparkSession, store: str) -> int | None:
-    try:
-        rows = spark.read.json(f"{store}/_current").collect()
-    except AnalysisException:
-        return None
-    return int(rows[0]["v"]) if rows else None
-
-
-def _next_version(spark: SparkSession, store: str) -> int:
-    cur = _current_version(spark, store)
-    return 1 if cur is None else cur + 1
-
-
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    v = _current_version(spark, store)
-    return None if v is None else spark.read.parquet(f"{store}/v{v:06d}")
+    """The newest complete version of a sentiment store, or None."""
+    found = newest_version(spark, f"{store}/v*")
+    return None if found is None else spark.read.parquet(found)

@@ -449,7 +449,7 @@ def score_headlines_supplied_model(spark, d):
     neg = [r.term for r in terms if r.polarity == "negative"]
     deduped = news.dedup_headlines(_headlines(spark, d))
     scored = sentiment.score_with_model(deduped, sentiment.keyword_logits_model(pos, neg),
-                                        {0: "negative", 1: "neutral", 2: "positive"})
+                                        ("negative", "neutral", "positive"))
     return scored.select("response_id", "position", "query_id", "date", "headline", "sentiment_score")
 
 
@@ -484,14 +484,14 @@ def signal_ranges(spark, d):
 
 
 def accumulate_daily_sentiment(spark, d):
-    """One daily run per distinct headline date, in date order, merged into a new store."""
+    """One daily run per distinct headline date, in date order, merged into the folder's store."""
     from pyspark.sql import Window
 
     h = _headlines(spark, d)
     # one row per calendar day with news: a calendar-sized table
     runs = h.select(F.col("date").alias("as_of")).distinct().select(
         F.row_number().over(Window.orderBy("as_of")).alias("seq"), "as_of")
-    store = new_location(spark, "sentiment-store")
+    store = stable_location(spark, "sentiment-store", d)
     return news_job.accumulate_daily_sentiment(spark, h, _terms(spark, d), _queries(spark, d), store, runs)
 
 

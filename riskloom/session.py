@@ -47,6 +47,8 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="riskloom-")
         spark.conf.set(_CHECKPOINT_KEY, configured)
     if not spark.sparkContext.getCheckpointDir():
@@ -71,6 +73,13 @@ def stable_location(spark: SparkSession, kind: str, key: str) -> str:
     return f"{work_dir(spark)}/{kind}-{digest}"
 
 
+def newest_version(spark: SparkSession, pattern: str) -> str | None:
+    """The last folder, by name, that matches ``pattern`` and whose write was completed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return max((str(f.getPath().getParent()) for f in found or []), default=None)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself earlier in the same run (any
     Hadoop-compatible file system)."""

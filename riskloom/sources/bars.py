@@ -88,9 +88,9 @@ def _has_table(spark: SparkSession, path: str) -> bool:
 def snapshot_once(spark: SparkSession, produce, target: str) -> DataFrame:
     """Write ``produce()`` to ``target`` only when no table is stored there.
 
-    An existing snapshot is never overwritten (``mode("ignore")`` also guards
-    against a concurrent writer); the result is always read back from the target.
+    An existing snapshot is never overwritten, and an empty folder counts as no
+    table; the result is always read back from the target.
     """
     if not _has_table(spark, target):
-        produce().write.mode("ignore").parquet(target)
+        produce().write.mode("append").parquet(target)
     return spark.read.parquet(target)

@@ -91,18 +91,42 @@ def test_accumulate_matches_sequential_runs(spark, data_dir, scratch):
                                   again.sort_values("date").reset_index(drop=True))
 
 
+def test_many_terms_give_the_same_scores(spark, data_dir):
+    from riskloom.operators.sentiment import score_headlines
+
+    d = f"{data_dir}/sf0.001"
+    h, terms = q._headlines(spark, d), q._terms(spark, d)
+    more = spark.range(100_001).selectExpr("concat('zz', id, 'q') term", "'positive' polarity")
+    cols = ["response_id", "position", "n_positive", "n_negative", "sentiment_score"]
+    few = score_headlines(h, terms).select(*cols)
+    many = score_headlines(h, terms.select("term", "polarity").union(more)).select(*cols)
+    assert few.count() == h.count() and few.exceptAll(many).count() == 0
+
+
+def test_stopped_run_leaves_the_sentiment_store_readable(spark, data_dir, scratch):
+    from riskloom.plans.news import accumulate_daily_sentiment, read_store
+
+    d = f"{data_dir}/sf0.001"
+    h = q._headlines(spark, d)
+    stored = accumulate_daily_sentiment(spark, h, q._terms(spark, d), q._queries(spark, d), f"{scratch}/s",
+                                        [h.agg(F.max("date")).first()[0]]).count()
+    stored_later = f"{scratch}/s/v99999999999999999999"  # a version that was never completed
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stored_later)
+    assert read_store(spark, f"{scratch}/s").count() == stored > 0
+
+
 def test_sentiment_return_lead_lag_matches_brute_force(spark, data_dir):
     d = f"{data_dir}/sf0.01"
     got = q.sentiment_return_lead_lag(spark, d).toPandas().set_index("lag")
     daily = q.daily_sentiment(spark, d).toPandas().set_index("date")["sent_mean"]
     rets = q.daily_returns(spark, d).filter(F.col("symbol") == "^ZXC50").toPandas()
-    rets = rets[rets["returns"].notna()].sort_values("date").reset_index(drop=True)
+    rets = rets.sort_values("date").reset_index(drop=True)
     assert sorted(got.index) == list(range(-5, 6))
     for k in range(-5, 6):
         xs, ys = [], []
         for i, day in enumerate(rets["date"]):
             j = i + k
-            if day in daily.index and 0 <= j < len(rets):
+            if day in daily.index and 0 <= j < len(rets) and not np.isnan(rets["returns"][j]):
                 xs.append(daily[day])
                 ys.append(rets["returns"][j])
         assert got.loc[k, "n_pairs"] == len(xs)
