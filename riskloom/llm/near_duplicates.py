@@ -1,7 +1,7 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
-The join is exact and takes three steps. Documents with equal sets count as one. Each
-remaining set is cut by hash into a few more parts than two linked sets can differ in,
+The join is exact. Documents with equal sets count as one, and those with more n-grams
+of their own than a link allows have no partner. Each remaining set is cut by hash into a few more parts than two linked sets can differ in,
 so linked sets share a part; sets that share parts form clusters, which hold every
 link. Within a cluster, a T-occurrence search decides: the short inverted lists of a
 set's n-grams are merged, and only candidates with enough hits are looked up in the long
@@ -23,8 +23,10 @@ from riskloom.llm.words import BY_SPACE, bounds_of, find_words, mix, ngram_hashe
 from riskloom.session import ship_package
 
 FILTER_BITS = 26
+#: Slots of the filter for n-grams that occur in several documents.
+GRAM_BITS = 27
 #: Sets that one task indexes; larger clusters are dealt over blocks of this size.
-BLOCK_SETS = 2000
+BLOCK_SETS = 8000
 #: Parts with fewer n-grams say little, and are compared only where others may not do.
 _WEAK = 3
 #: Sizes at which new size classes begin.
@@ -97,15 +99,37 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _set_rows(documents: DataFrame, n: int, similarity: float) -> DataFrame:
-    """Per document: the size and two hashes of its n-gram set, and the keys of its parts."""
+def _counted(grams: np.ndarray) -> np.ndarray:
+    """Every second n-gram, by its hash: enough to tell most documents without a partner."""
+    return grams & np.uint64(1) == 0
+
+
+def _common_grams(documents: DataFrame, n: int) -> Membership:
+    """The counted n-grams that several documents have."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            grams, _ = _ngram_sets(piece.column("text"), n)
+            yield pa.RecordBatch.from_arrays([pa.array(grams[_counted(grams)].view(np.int64))], ["gram"])
+
+    grams = documents.select("text").mapInArrow(scan, "gram bigint")
+    return Membership(grams.groupBy("gram").count().where("count > 1"), "gram", GRAM_BITS)
+
+
+def _set_rows(documents: DataFrame, n: int, similarity: float, common: Membership) -> DataFrame:
+    """Per document: the size and two hashes of its n-gram set, and the keys of its parts.
+    Documents that have too many n-grams alone to be linked get no keys."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             grams, bounds = _ngram_sets(piece.column("text"), n)
             one, two = (np.append(np.uint64(0), np.cumsum(x)) for x in (grams, mix(grams)))
             one, two = (np.diff(x[bounds]).view(np.int64) for x in (one, two))
-            columns = [piece.column("doc_id"), pa.array(np.diff(bounds)), pa.array(one), pa.array(two), _lists(*_part_keys(grams, bounds, similarity))]
+            sizes = np.diff(bounds)
+            alone = np.diff(bounds_of(_counted(grams) & ~common.may_hold(grams))[bounds])
+            shared = np.repeat(alone <= (1 - similarity) * sizes + 1e-9, sizes)
+            keys = _part_keys(grams[shared], bounds_of(shared)[bounds], similarity)
+            columns = [piece.column("doc_id"), pa.array(sizes), pa.array(one), pa.array(two), _lists(*keys)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "one", "two", "keys"])
 
     return documents.select("doc_id", "text").mapInArrow(scan, "doc_id bigint, n_shingles bigint, one bigint, two bigint, keys array<bigint>")
@@ -250,7 +274,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 3, similarity: float =
     linked with nothing. Rows of one id count as one document for its links.
     """
     ship_package(documents.sparkSession)
-    sets = stored(_set_rows(documents, n, similarity), "ngram-sets")
+    sets = stored(_set_rows(documents, n, similarity, _common_grams(documents, n)), "ngram-sets")
     equal = ["n_shingles", "one", "two"]
     first = stored(sets.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id")), "equal-sets")
     members = first.join(_clusters(sets), "one").select(F.col("first_id").alias("doc_id"), "cluster").distinct()

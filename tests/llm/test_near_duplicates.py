@@ -43,12 +43,12 @@ def small_corpus():
     return dict(enumerate(texts))
 
 
-@pytest.mark.parametrize("block", [2000, 7])
-def test_equals_brute_force(spark, corpus, monkeypatch, block):
+@pytest.mark.parametrize("block,n,percent", [(8000, 3, 90), (7, 5, 80)])
+def test_equals_brute_force(spark, corpus, monkeypatch, block, n, percent):
     monkeypatch.setattr(nd, "BLOCK_SETS", block)
     texts = small_corpus()
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(corpus(texts).repartition(3)).collect()}
-    expected = brute_force(texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(corpus(texts).repartition(3), n, percent / 100).collect()}
+    expected = brute_force(texts, n, percent)
     assert len({g for _, g in expected.values()}) < len(texts) - 50
     assert got == expected
 
