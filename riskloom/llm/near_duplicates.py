@@ -1,11 +1,12 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
 The join is exact. Documents with equal sets count as one, and those with more n-grams
-of their own than a link allows have no partner. Each remaining set is cut by hash into a few more parts than two linked sets can differ in,
-so linked sets share a part; sets that share parts form clusters, which hold every
-link. Within a cluster, a T-occurrence search decides: the short inverted lists of a
-set's n-grams are merged, and only candidates with enough hits are looked up in the long
-ones (DivideSkip). Once two sets are known to belong together, they are not compared.
+of their own than a link allows have no partner. All n-grams have one order, rare ones
+first, and linked sets share one of the first few of each; sets that do so form clusters,
+which hold every link. Within a cluster, a T-occurrence search decides: the short
+inverted lists of a set's n-grams are merged, and only candidates with enough hits are
+looked up in the long ones (DivideSkip). Once two sets are known to belong together, they
+are not compared.
 """
 
 from __future__ import annotations
@@ -27,10 +28,8 @@ FILTER_BITS = 26
 GRAM_BITS = 27
 #: Sets that one task indexes; larger clusters are dealt over blocks of this size.
 BLOCK_SETS = 8000
-#: Parts with fewer n-grams say little, and are compared only where others may not do.
-_WEAK = 3
-#: Sizes at which new size classes begin.
-_CLASSES = np.unique(np.floor(1.5 ** np.arange(80)).astype(np.int64))
+#: An n-gram's place in the common order rises with each of these document counts that it exceeds.
+_STEPS = (1, 4, 16, 128, 1024)
 
 
 def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,46 +54,6 @@ def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[fresh], np.searchsorted(owners[fresh], np.arange(len(texts) + 1))
 
 
-def _part_keys(grams: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts of each set, with the set's position. Two sets that reach
-    ``similarity`` without being equal have one in common.
-
-    Parts are made for a class of sizes, and a set that can be linked to one of the next
-    smaller class takes part there too. With e + 1 parts more than the sets can differ
-    in, e weak ones can be left out.
-    """
-    sizes = np.diff(bounds)
-    home = np.searchsorted(_CLASSES, sizes, side="right") - 1
-    keys, owners = [], []
-    for down in (0, 1):
-        level = home - down
-        member = (sizes > 0) & (level >= 0)
-        if down:
-            member &= _CLASSES[home] - 1 >= similarity * sizes - 1e-9
-        largest = _CLASSES[np.minimum(level, len(_CLASSES) - 2) + 1] - 1
-        differ = np.floor((largest + largest / similarity) * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
-        member &= differ > 0
-        sets = np.flatnonzero(member)
-        spare = differ[sets] // 8 + 2
-        parts = differ[sets] + 1 + spare
-        place = bounds_of(parts)
-        own = ranges(bounds[sets], sizes[sets])
-        which = np.repeat(np.arange(len(sets)), sizes[sets])
-        part = ((mix(grams[own]) >> np.uint64(32)).astype(np.int64) * parts[which]) >> 32
-        total, filled = np.zeros(place[-1], np.uint64), np.bincount(place[which] + part, minlength=place[-1])
-        np.add.at(total, place[which] + part, grams[own])
-        number = ranges(np.zeros(len(sets), np.int64), parts)
-        salt = (np.repeat(level[sets], parts) << 32 | number).astype(np.uint64)
-        weak = filled < _WEAK
-        needed = np.diff(bounds_of(weak)[place]) > spare
-        use = ~weak | np.repeat(needed, parts)
-        keys.append(mix(total ^ mix(salt + np.uint64(1)))[use])
-        owners.append(np.repeat(sets, parts)[use])
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    return keys[order], np.searchsorted(owners[order], np.arange(len(sizes) + 1))
-
-
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
@@ -104,8 +63,8 @@ def _counted(grams: np.ndarray) -> np.ndarray:
     return grams & np.uint64(1) == 0
 
 
-def _common_grams(documents: DataFrame, n: int) -> Membership:
-    """The counted n-grams that several documents have."""
+def _common_grams(documents: DataFrame, n: int) -> list[Membership]:
+    """The counted n-grams that more documents have than each of ``_STEPS`` says."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -113,11 +72,33 @@ def _common_grams(documents: DataFrame, n: int) -> Membership:
             yield pa.RecordBatch.from_arrays([pa.array(grams[_counted(grams)].view(np.int64))], ["gram"])
 
     grams = documents.select("text").mapInArrow(scan, "gram bigint")
-    return Membership(grams.groupBy("gram").count().where("count > 1"), "gram", GRAM_BITS)
+    step = sum(F.when(F.col("count") > s, 1).otherwise(0) for s in _STEPS).cast("tinyint")
+    steps = stored(grams.groupBy("gram").count().where(F.col("count") > _STEPS[0]).select("gram", step.alias("step")), "common-ngrams")
+    return [Membership(steps.where(F.col("step") > i), "gram", GRAM_BITS - 2 * (i > 0)) for i in range(len(_STEPS))]
+
+
+def _first_grams(grams: np.ndarray, bounds: np.ndarray, similarity: float, common: list[Membership]) -> tuple[np.ndarray, np.ndarray]:
+    """The first n-grams of each set in the common order, and the bounds between sets.
+    Two sets that reach ``similarity`` have one of them in common.
+
+    The order is by how many documents have an n-gram, as far as ``common`` tells, with
+    those not counted last, then by hash. As linked sets share all but a few n-grams, the
+    first one that they share is among the first few of either. N-grams that no other
+    document has take their places but are left out.
+    """
+    step = sum(c.may_hold(grams).astype(np.int64) for c in common)
+    step[~_counted(grams)] = len(common) + 1
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(owner * (len(common) + 2) + step, kind="stable")
+    place = np.arange(len(grams)) - bounds[owner]
+    few = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+    use = (place < few[owner]) & (step[order] > 0)
+    return grams[order][use], bounds_of(use)[bounds]
 
 
-def _set_rows(documents: DataFrame, n: int, similarity: float, common: Membership) -> DataFrame:
-    """Per document: the size and two hashes of its n-gram set, and the keys of its parts.
+def _set_rows(documents: DataFrame, n: int, similarity: float, common: list[Membership]) -> DataFrame:
+    """Per document: the size and two hashes of its n-gram set, and its first n-grams as keys.
     Documents that have too many n-grams alone to be linked get no keys."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +107,9 @@ def _set_rows(documents: DataFrame, n: int, similarity: float, common: Membershi
             one, two = (np.append(np.uint64(0), np.cumsum(x)) for x in (grams, mix(grams)))
             one, two = (np.diff(x[bounds]).view(np.int64) for x in (one, two))
             sizes = np.diff(bounds)
-            alone = np.diff(bounds_of(_counted(grams) & ~common.may_hold(grams))[bounds])
-            shared = np.repeat(alone <= (1 - similarity) * sizes + 1e-9, sizes)
-            keys = _part_keys(grams[shared], bounds_of(shared)[bounds], similarity)
+            alone = np.diff(bounds_of(_counted(grams) & ~common[0].may_hold(grams))[bounds])
+            linked = alone <= (1 - similarity) * sizes + 1e-9
+            keys = _first_grams(grams[np.repeat(linked, sizes)], bounds_of(sizes * linked), similarity, common)
             columns = [piece.column("doc_id"), pa.array(sizes), pa.array(one), pa.array(two), _lists(*keys)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "one", "two", "keys"])
 
@@ -136,9 +117,9 @@ def _set_rows(documents: DataFrame, n: int, similarity: float, common: Membershi
 
 
 def _clusters(sets: DataFrame) -> DataFrame:
-    """Sets that share parts, directly or through others: (one, cluster)."""
+    """Sets that share keys, directly or through others: (one, cluster)."""
     rows = sets.select("one", F.explode("keys").alias("key"))
-    shared = stored(rows.groupBy("key").agg(F.min("one").alias("a"), F.max("one").alias("b")).where("a <> b").select("key", "a"), "shared-parts")
+    shared = stored(rows.groupBy("key").agg(F.min("one").alias("a"), F.max("one").alias("b")).where("a <> b").select("key", "a"), "shared-keys")
     keep = Membership(shared, "key", FILTER_BITS)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +131,7 @@ def _clusters(sets: DataFrame) -> DataFrame:
 
     near = sets.select("one", "keys").mapInArrow(scan, "one bigint, key bigint")
     links = near.join(shared, "key").select("a", F.col("one").alias("b"))
-    return linked_groups(links, "part-links").select(F.col("id").alias("one"), F.col("group").alias("cluster"))
+    return linked_groups(links, "key-links").select(F.col("id").alias("one"), F.col("group").alias("cluster"))
 
 
 class _Index:
