@@ -29,7 +29,7 @@ GRAM_BITS = 27
 #: Sets that one task indexes; larger clusters are dealt over blocks of this size.
 BLOCK_SETS = 8000
 #: An n-gram's place in the common order rises with each of these document counts that it exceeds.
-_STEPS = (1, 4, 16, 128, 1024)
+_STEPS = (1, 8, 128)
 
 
 def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:

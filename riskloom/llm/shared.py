@@ -39,7 +39,7 @@ class Membership:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap"))
         )
         table = np.zeros(max(1, 2**bits // _BUCKET_BITS) * _BUCKET_BITS // 8, dtype=np.uint8)
-        for row in rows.toLocalIterator():
+        for row in rows.collect():  # at most the bitmap's size
             at = (row["bucket"] - 1) * _BUCKET_BITS // 8
             table[at : at + _BUCKET_BITS // 8] = np.frombuffer(row["bitmap"], dtype=np.uint8)
         self.shift = np.uint64(64 - bits)
