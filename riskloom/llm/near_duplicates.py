@@ -78,8 +78,8 @@ def _common_grams(documents: DataFrame, n: int) -> list[Membership]:
 
 
 def _first_grams(grams: np.ndarray, bounds: np.ndarray, similarity: float, common: list[Membership]) -> tuple[np.ndarray, np.ndarray]:
-    """The first n-grams of each set in the common order, and the bounds between sets.
-    Two sets that reach ``similarity`` have one of them in common.
+    """Keys from the first n-grams of each set in the common order, and the bounds between
+    sets. Two sets that reach ``similarity`` have a key in common.
 
     The order is by how many documents have an n-gram, as far as ``common`` tells, with
     those not counted last, then by hash. As linked sets share all but a few n-grams, the
@@ -94,7 +94,9 @@ def _first_grams(grams: np.ndarray, bounds: np.ndarray, similarity: float, commo
     place = np.arange(len(grams)) - bounds[owner]
     few = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
     use = (place < few[owner]) & (step[order] > 0)
-    return grams[order][use], bounds_of(use)[bounds]
+    level = np.floor(np.log(np.maximum(sizes, 1)) / np.log(1.001 / similarity)).astype(np.int64)[owner[use]] + 1
+    keys = [mix(grams[order][use] ^ mix((level - down).astype(np.uint64) + np.uint64(1))) for down in (0, 1)]
+    return np.stack(keys, axis=1).ravel(), 2 * bounds_of(use)[bounds]
 
 
 def _set_rows(documents: DataFrame, n: int, similarity: float, common: list[Membership]) -> DataFrame:
