@@ -1,8 +1,11 @@
-from riskloom.llm.url_rules import judge_urls
+import random
 
+from riskloom.llm.url_rules import judge_urls, page_verdicts
 
-def judged(spark, urls):
-    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")).collect()
+
+def judged(spark, urls, known=()):
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rows = judge_urls(pages, spark.createDataFrame(list(known), "page_id bigint, verdict string")).collect()
     return {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows}
 
 
@@ -25,7 +28,7 @@ def test_stated_rules_and_odd_urls(spark):
         1: ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
         2: ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         3: ("b.net", "/es/2", "net/es/", "block"),
-        4: ("notnet", "/es/2", None, "block"),
+        4: ("notnet", "/es/2", None, "allow"),
         5: ("shop.com", "", None, "allow"),
         6: ("shop.com", "", None, "allow"),
         7: ("", "", None, "allow"),
@@ -35,14 +38,29 @@ def test_stated_rules_and_odd_urls(spark):
     }
 
 
-def test_learns_from_judged_urls(spark):
-    # Made up for the test: hosts named "bets" are only ever seen blocked.
-    urls = [f"http://bets.example.net/{c}/{i}" for i in range(40) for c in ("es", "fr")]
-    urls += [f"http://news.example.com/de/{i}" for i in range(80)]
-    urls += ["http://bets.example.org/it/1", "http://news.example.org/it/1", "http://other.example.org/it/1"]
-    got = judged(spark, urls)
-    assert [got[i][3] for i in (160, 161, 162)] == ["block", "allow", "allow"]
+def test_learns_from_page_verdicts_and_not_from_stated_rules(spark):
+    # Made up for the test: pages on hosts named "bets" are bad, whatever a stated rule says of their URL.
+    urls = [f"http://bets.example.com/{c}/{i}" for i in range(40) for c in ("es", "fr")]
+    urls += [f"http://news.example.net/{c}/{i}" for i in range(40) for c in ("es", "fr")]
+    known = [(i, "block" if i < 80 else "allow") for i in range(160)]
+    urls += ["http://bets.example.org/it/1", "http://news.example.org/it/1", "http://other.example.net/it/1", "http://bets.example.com/it/1"]
+    got = judged(spark, urls, known)
+    assert [got[i][3] for i in (160, 161, 162, 163)] == ["block", "allow", "allow", "allow"]
+    assert {got[i][3] for i in range(80, 160)} == {"block"}
+
+
+def test_pages_take_the_quality_of_documents_with_their_text(spark, corpus):
+    rng = random.Random(4)
+    prose = lambda n: [rng.choice("river calm when they came home and rested by light é".split()) + str(rng.randrange(50)) for _ in range(n)]
+    good, bad, unknown = prose(200), prose(200), prose(200)
+    page = lambda words: f"<nav>{' '.join(prose(300))}</nav><article><h1>{' '.join(words[:9]).upper()}</h1><p>{' &amp; '.join(words[9:])}.</p></article>"
+    html = [page(good), page(bad), page(bad[50:]), page(unknown), page(good[:60] + unknown), f"<p>{' '.join(good)}", page(prose(3)), "", None, page(bad)]
+    pages = spark.createDataFrame([*enumerate(html), (1, html[1]), (None, html[0])], "page_id bigint, html string")
+    documents = corpus([" ".join(good), ", ".join(bad), " ".join(unknown), ", ".join(bad), None, "short"])
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, None), (3, 0), (4, 1), (5, 1), (99, 1)], "doc_id bigint, quality int")
+    got = sorted(map(tuple, page_verdicts(pages, documents, labels).collect()))
+    assert got == [(0, "allow"), (1, "block"), (2, "block"), (5, "allow"), (9, "block")]
 
 
 def test_empty_table(spark):
-    assert judge_urls(spark.createDataFrame([], "page_id bigint, url string")).count() == 0
+    assert judged(spark, []) == {}
