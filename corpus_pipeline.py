@@ -25,10 +25,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 0.8 of their five-word shingles, keep the one with the
-    smallest id."""
-    groups = near_duplicate_groups(docs, n=5, similarity=0.8)
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    smallest id.
+
+    Rows are told apart by a number of their own, so repeated and missing ids count too.
+    Different texts under one id all stay; of empty texts, each id keeps one.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"), n=5, similarity=0.8)
+    members = stored(groups.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row"), "group-members")
+    empty_id = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    group = F.when(empty_id.isNull(), F.col("component_id"))
+    first = members.groupBy(empty_id, group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    others = members.select("row").join(first, "row", "left_anti")
+    return rows.join(others, "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
