@@ -23,7 +23,7 @@ from riskloom.session import ship_package
 #: Texts are compressed in blocks of this many bytes, so that the dictionary matters throughout.
 BLOCK = 512
 DICTIONARY_BYTES = 1 << 16
-#: A document gives the dictionaries at most this many blocks.
+#: A document gives the dictionaries at most this many blocks, spread evenly over its text.
 BLOCKS_PER_EXAMPLE = 16
 #: Labelled rows to learn from at most; half build dictionaries, half calibrate.
 SAMPLE_ROWS = 16_000
@@ -122,9 +122,12 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).withColumn("calibrates", F.xxhash64(F.lit(1), "doc_id") % 2 == 0)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    start = F.posexplode(F.sequence(F.lit(1), F.least(F.lit(BLOCKS_PER_EXAMPLE), F.ceil(F.octet_length("text") / BLOCK)).cast("int")))
-    blocks = rows.where("not calibrates and octet_length(text) > 0").select("doc_id", "quality", F.encode("text", "utf-8").alias("text"), start.alias("n", "part"))
-    blocks = blocks.select("doc_id", "quality", "n", F.expr(f"substring(text, n * {BLOCK} + 1, {BLOCK})").alias("block"))
+    last = F.ceil(F.octet_length("text") / BLOCK).cast("int") - 1
+    steps = F.least(F.lit(BLOCKS_PER_EXAMPLE - 1), last)
+    spread = F.transform(F.sequence(F.lit(0), steps), lambda i: F.floor(i * last / F.greatest(steps, F.lit(1))).cast("int"))
+    blocks = rows.where("not calibrates and octet_length(text) > 0").select("doc_id", "quality", F.encode("text", "utf-8").alias("bytes"), spread.alias("places"))
+    blocks = blocks.select("doc_id", "quality", "bytes", F.explode("places").alias("n"))
+    blocks = blocks.select("doc_id", "quality", "n", F.expr(f"substring(bytes, n * {BLOCK} + 1, {BLOCK})").alias("block"))
     examples = sorted(map(tuple, blocks.collect()))
     good, bad = (_dictionary([bytes(x[3]) for x in examples if x[1] == label]) for label in (1, 0))
 

@@ -28,6 +28,14 @@ def test_separates_unseen_texts_and_defines_odd_ones(spark, corpus):
     assert sum((scores[i] >= ACCEPTED) == unseen[i][1] for i in range(200)) >= 196
 
 
+def test_learns_from_whole_long_texts(spark, corpus):
+    # Made up for the test: bad texts that open cleanly and turn into junk after 10,000 bytes.
+    texts = ["the river was calm " * 550 + ("" if i % 2 else "$$ win %% now || " * 600) for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, quality int")
+    model = train_quality(corpus(texts), labels)
+    assert b"$$ win %% now ||" in model.bad and b"$$ win" not in model.good
+
+
 def test_without_labels(spark, corpus):
     none = spark.createDataFrame([], "doc_id bigint, quality int")
     model = train_quality(corpus(["some text"]), none)
