@@ -91,11 +91,12 @@ class _Search:
                         continue
                 if not self.notice.errors:
                     continue
-                # The words around the seed that a misspelt phrase could cover.
+                # The words around the seed that a misspelt phrase could cover; a wrong letter has up to four bytes.
+                extra = 4 * self.notice.errors
                 word = int(np.searchsorted(starts, at, side="right")) - 1
                 own = int(np.searchsorted(words.first, word, side="right")) - 1
-                first = max(int(words.first[own]), int(np.searchsorted(starts, low - self.notice.errors, side="left")))
-                stop = min(int(words.first[own + 1]), int(np.searchsorted(starts, low + size + self.notice.errors + 1, side="right")))
+                first = max(int(words.first[own]), int(np.searchsorted(starts, low - extra, side="left")))
+                stop = min(int(words.first[own + 1]), int(np.searchsorted(starts, low + size + extra + 1, side="right")))
                 near = text[starts[first] : starts[stop] - 1].decode()
                 if hit := self.pattern.search(near):
                     begin = first + near.count(" ", 0, hit.start())

@@ -47,3 +47,10 @@ def test_misspelt_notices_are_found_with_their_spans(spark, corpus):
 
 def test_empty_table(spark, corpus):
     assert find_notices(corpus([]), BASE_NOTICES).count() == 0
+
+
+def test_errors_may_be_letters_of_several_bytes(spark, corpus):
+    # Typing errors made up for the test.
+    texts = ["genéèeral public license", "x general public licéènse y", "x al😀😀l rights reserved"]
+    found = [r.notices for r in find_notices(corpus(texts), BASE_NOTICES).orderBy("doc_id").collect()]
+    assert [[(n.label, n.first_word, n.last_word, n.errors) for n in own] for own in found] == [[("gpl", 0, 2, 2)], [("gpl", 1, 3, 2)], [("reserved", 1, 3, 2)]]
