@@ -55,7 +55,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_folder: str | N
     """Encode (doc_id, text) in ascending ``doc_id`` order into files below ``path``.
 
     ``end_id`` follows the ids of every document, so null and empty texts keep a place.
-    Documents of one id stand next to each other, ordered by text. The tokenizer file
+    Documents of one id stand next to each other, ordered by text. Those without an id
+    are left out, and the table ``left_out`` holds their number (n_docs). The tokenizer file
     comes from ``tokenizer_folder``, by default the one that TOKENIZER_DIR names; its
     split pattern must be that of byte-level BPE. Returns the manifest.
     """
@@ -92,6 +93,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_folder: str | N
         yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "n_docs": len(offsets) - 1, "n_ids": int(offsets[-1]), "width": width}], pa.schema([("part", pa.int32()), ("name", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64()), ("width", pa.int32())]))
 
     ordered = documents.where("doc_id is not null").select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    documents.where("doc_id is null").agg(F.count("*").alias("n_docs")).write.parquet(f"{path}/left_out")
     parts = f"{path}/parts"
     ordered.mapInArrow(write, _PART).write.parquet(parts)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -64,3 +64,10 @@ def test_files_hold_every_document_in_order(spark, corpus, scratch):
 def test_no_documents(spark, corpus, scratch):
     manifest = write_token_files(corpus([]), f"{scratch}/none")
     assert token_digests(manifest, f"{scratch}/none").count() == 0
+
+
+def test_documents_without_an_id_are_counted(spark, scratch):
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (None, None)], "doc_id bigint, text string")
+    manifest = write_token_files(docs, f"{scratch}/some")
+    assert manifest.selectExpr("sum(n_docs)").first()[0] == 1
+    assert spark.read.parquet(f"{scratch}/some/left_out").first().n_docs == 2
