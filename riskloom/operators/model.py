@@ -4,7 +4,7 @@ storage with the ordered feature names.
 The three-class model is three one-versus-rest ensembles fitted with the fit's
 balanced class weights; their probabilities are normalised to sum to one. All
 fits, one for each fold and class, run side by side in one Spark job, each in a
-task of its own with a bounded number of rows.
+task of its own. A fit with many rows is the average of several, on a block of rows each.
 """
 
 from __future__ import annotations
@@ -54,10 +54,9 @@ def fit_all(training: DataFrame, folds: DataFrame, feature_names: Sequence[str],
     rows = training.select("symbol", "date", *names, "risk_label")
     every = rows.join(train, "date").unionByName(rows.withColumn("fold", F.lit(FINAL)))
     every = every.join(weights.select("fold", "risk_label", "weight"), ["fold", "risk_label"])
-    sizes = weights.groupBy("fold").agg(F.sum("rows").alias("fold_rows"))
-    # Beyond max_rows, an even share of the rows, the same in every run.
-    draw = F.pmod(F.xxhash64(F.lit(params.seed), "symbol", "date"), F.lit(1_000_000)) / 1_000_000
-    every = every.join(sizes, "fold").filter(draw * F.col("fold_rows") < params.max_rows)
+    sizes = weights.groupBy("fold").agg(F.ceil(F.sum("rows") / params.max_rows).alias("blocks"))
+    block = F.pmod(F.xxhash64(F.lit(params.seed), "symbol", "date"), F.col("blocks"))
+    every = every.join(sizes, "fold").withColumn("block", block)
     every = every.select("*", F.explode(F.array(*map(F.lit, CLASSES))).alias("class"))
     every = every.withColumn("fit", F.col("fold") * len(CLASSES) + F.col("class"))
 
@@ -65,12 +64,15 @@ def fit_all(training: DataFrame, folds: DataFrame, feature_names: Sequence[str],
         pdf = pdf.sort_values(["symbol", "date"])
         is_class = (pdf["risk_label"] == pdf["class"].iloc[0]).to_numpy(dtype=float)
         nodes = fit_trees(pdf[names].to_numpy(dtype=float), is_class, pdf["weight"].to_numpy(), params).nodes()
+        # Margins are sums over trees, so the trees of all blocks together give the average.
+        nodes["treeID"] += int(pdf["block"].iloc[0]) * (params.rounds + 1)
+        nodes["prediction"] /= int(pdf["blocks"].iloc[0])
         nodes.insert(0, "class", pdf["class"].iloc[0])
         nodes.insert(0, "fold", pdf["fold"].iloc[0])
         return nodes
 
-    fits = len(CLASSES) * (1 + folds.agg(F.countDistinct("fold")).first()[0])
-    return every.repartitionByRange(fits, "fit").groupBy("fit").applyInPandas(fit, _NODES)
+    fits = len(CLASSES) * int(sizes.agg(F.sum("blocks")).first()[0] or 1)
+    return every.repartitionByRange(fits, "fit", "block").groupBy("fit", "block").applyInPandas(fit, _NODES)
 
 
 def ensembles(nodes: pd.DataFrame) -> dict[int, list[Ensemble]]:
@@ -138,7 +140,7 @@ def train_risk_model(training: DataFrame, feature_names: Sequence[str] = MODEL_F
     base = training.select("symbol", "date", *names, "risk_label").persist()
     ship_package(base.sparkSession)
     folds = walk_forward_folds(base.select("date"))
-    # Tree tables are bounded by the settings, not by the data.
+    # Tree tables are small: the settings bound them for each block of max_rows rows.
     fitted = ensembles(fit_all(base, folds if validate else folds.limit(0), names, params).toPandas())
     facts = training_fingerprint(base, names)
     end = dt.date.fromisoformat(facts["train_end"]) if facts["train_end"] else None

@@ -16,8 +16,9 @@ import pandas as pd
 class BoostingParams:
     """Boosted-tree settings: 500 rounds, rate 0.05, depth 5, 20 rows per leaf, seed 42.
 
-    A fit uses at most about ``max_rows`` training rows, which bounds its memory; the
-    rows are chosen by a seeded hash of symbol and date.
+    One task fits at most about ``max_rows`` training rows, which bounds its memory. More
+    rows are dealt over blocks by a seeded hash of symbol and date, each block is fitted
+    by itself, and the blocks' margins are averaged.
     """
 
     rounds: int = 500

@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import math
 import os
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -117,6 +118,15 @@ def test_unused_feature_gets_zero(spark):
     assert np.allclose(leaves.base_value + phi.sum(axis=1), [-1.0, 1.0])
 
 
+def test_every_row_is_fitted_when_one_task_cannot_take_all(planted):
+    model = train_risk_model(planted, params=replace(FAST, max_rows=planted.count() // 3), validate=False).model
+    for m in model.models:
+        assert m.rows[:: FAST.rounds + 1, 0].sum() == planted.count() == model.trained_rows
+        assert len(m.rows) > FAST.rounds + 1
+    right = predict(model, planted).where("prediction = risk_label").count()
+    assert right > 0.9 * planted.count()
+
+
 def test_trees_respect_their_limits(trained):
     for ensemble in trained.model.models:
         nodes = ensemble.nodes()
