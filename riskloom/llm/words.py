@@ -32,6 +32,10 @@ def _byte_table(separators: list[tuple[int, int]]) -> np.ndarray:
 BY_SPACE = _byte_table([(0x20, 0x20), (0x09, 0x0D)])
 #: Words are runs of digits, lower-case letters and all non-ASCII characters.
 BY_LETTER = _byte_table([(0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)])
+#: Bytes at which no phrase goes on: ``.,;:!?`` and line ends.
+PHRASE_ENDS = ~_byte_table([(ord(c), ord(c)) for c in ".,;:!?"] + [(0x0A, 0x0D)])
+#: Words are runs of anything but blanks, tabs and phrase ends.
+BY_PHRASE = _byte_table([(0x20, 0x20), (0x09, 0x09)]) & ~PHRASE_ENDS
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
