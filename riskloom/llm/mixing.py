@@ -20,7 +20,7 @@ from riskloom.llm.shared import read_table, stored
 
 #: Documents of a set are dealt over ``2**SLOT_BITS`` slots by their random number, and only
 #: the slot in which the words run out is put in order.
-SLOT_BITS = 14
+SLOT_BITS = 10
 
 
 class Flow:
