@@ -26,7 +26,7 @@ LONGEST = 4
 #: Phrases that occur less often are left out.
 LEAST = 30
 #: Runs of words that a task holds before it counts and sends them.
-HELD = 1 << 23
+HELD = 1 << 22
 #: The largest filter of frequent runs has ``2**MOST_BITS`` slots. Where more runs are
 #: frequent than it can tell apart, later steps count more rare ones in vain.
 MOST_BITS = 30
