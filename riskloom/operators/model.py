@@ -4,7 +4,8 @@ storage with the ordered feature names.
 The three-class model is three one-versus-rest ensembles fitted with the fit's
 balanced class weights; their probabilities are normalised to sum to one. All
 fits, one for each fold and class, run side by side in one Spark job, each in a
-task of its own. A fit with many rows is the average of several, on a block of rows each.
+task of its own. Before that, Spark merges training rows whose features fall into the same
+bins, so what a fit takes is bounded by the bins and not by the rows.
 """
 
 from __future__ import annotations
@@ -14,21 +15,22 @@ import json
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.dataset import MODEL_FEATURES, class_weights, walk_forward_folds
+from riskloom.operators.dataset import MODEL_FEATURES, walk_forward_folds
 from riskloom.operators.labels import CLASSES, risk_name
 from riskloom.operators.metrics import log_loss
 from riskloom.operators.trees import BoostingParams, Ensemble, fit_trees
 from riskloom.session import newest_version, ship_package
 
-#: The fold number of the fit on all rows.
+#: The number of the fit on all rows; folds count from 1.
 FINAL = 0
-_NODES = ("fold int, class int, treeID int, id int, prediction double, rawCount bigint, leftChild int, "
+_NODES = ("fit bigint, class int, treeID int, id int, prediction double, rawCount bigint, leftChild int, "
           "rightChild int, featureIndex int, threshold double")
 _SCORES = ("p_low", "p_medium", "p_high")
 
@@ -45,57 +47,110 @@ class RiskModel:
     extra: dict = field(default_factory=dict)
 
 
-def fit_all(training: DataFrame, folds: DataFrame, feature_names: Sequence[str],
-            params: BoostingParams) -> DataFrame:
-    """The tree nodes of every fit: the final one, and one for each fold in ``folds``."""
-    names = list(feature_names)
-    weights = class_weights(training, folds)
-    train = folds.filter(F.col("role") == "train").select("fold", "date")
-    rows = training.select("symbol", "date", *names, "risk_label")
-    every = rows.join(train, "date").unionByName(rows.withColumn("fold", F.lit(FINAL)))
-    every = every.join(weights.select("fold", "risk_label", "weight"), ["fold", "risk_label"])
-    sizes = weights.groupBy("fold").agg(F.ceil(F.sum("rows") / params.max_rows).alias("blocks"))
-    block = F.pmod(F.xxhash64(F.lit(params.seed), "symbol", "date"), F.col("blocks"))
-    every = every.join(sizes, "fold").withColumn("block", block)
-    every = every.select("*", F.explode(F.array(*map(F.lit, CLASSES))).alias("class"))
-    every = every.withColumn("fit", F.col("fold") * len(CLASSES) + F.col("class"))
+def _step(c: str) -> F.Column:
+    """The number of the step that a value rounds to, on a scale that is even near 0 and has
+    about a thousand steps for each factor of e further out. It is the same for all data."""
+    x = F.col(c).cast("double")
+    return F.round(F.signum(x) * F.asinh(F.abs(x) / 1e-4) * 1024)
+
+
+def _bin_edges(rows: DataFrame, names: Sequence[str], params: BoostingParams) -> dict[int, list[np.ndarray]]:
+    """For each fit and feature, cuts that deal its rows evenly over the bins.
+
+    Quantiles are taken of rounded values, of which there are few enough to count them all.
+    Cuts lie half-way between two steps, so a tiny change of a value moves it over none.
+    """
+    at = F.array(*[F.lit(i / params.max_bins) for i in range(1, params.max_bins)])
+    found = rows.groupBy("fit").agg(*[F.percentile(_step(c), at).alias(c) for c in names]).collect()
+    return {r.fit: [np.unique(np.sinh((np.floor(r[c]) + 0.5) / 1024) * 1e-4) for c in names] for r in found}
+
+
+@dataclass
+class Cells:
+    """Training rows merged by fit, bins and label, and the cuts between the bins."""
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["symbol", "date"])
-        is_class = (pdf["risk_label"] == pdf["class"].iloc[0]).to_numpy(dtype=float)
-        nodes = fit_trees(pdf[names].to_numpy(dtype=float), is_class, pdf["weight"].to_numpy(), params).nodes()
-        # Margins are sums over trees, so the trees of all blocks together give the average.
-        nodes["treeID"] += int(pdf["block"].iloc[0]) * (params.rounds + 1)
-        nodes["prediction"] /= int(pdf["blocks"].iloc[0])
-        nodes.insert(0, "class", pdf["class"].iloc[0])
-        nodes.insert(0, "fold", pdf["fold"].iloc[0])
-        return nodes
+    rows: DataFrame
+    edges: dict[int, list[np.ndarray]]
 
-    fits = len(CLASSES) * int(sizes.agg(F.sum("blocks")).first()[0] or 1)
-    return every.repartitionByRange(fits, "fit", "block").groupBy("fit", "block").applyInPandas(fit, _NODES)
+
+def merged_cells(rows: DataFrame, names: Sequence[str], params: BoostingParams = BoostingParams()) -> Cells:
+    """Merge training rows (fit, features, risk_label) into cells for :func:`fit_cells`."""
+    edges = _bin_edges(rows, names, params)
+
+    @F.pandas_udf("array<int>")
+    def bins(fit: pd.Series, *columns: pd.Series) -> pd.Series:
+        out = np.zeros((len(fit), len(columns)), dtype=np.int32)
+        for one in fit.unique():
+            own = (fit == one).to_numpy()
+            for i, column in enumerate(columns):
+                out[own, i] = np.searchsorted(edges[one][i], column.to_numpy(dtype=float)[own])
+        return pd.Series(list(out))
+
+    binned = rows.select("fit", "risk_label", bins("fit", *[F.col(c).cast("double") for c in names]).alias("bins"))
+    cells = binned.groupBy("fit", "risk_label", "bins").agg(F.count(F.lit(1)).alias("n")).persist()
+    while full := [r.fit for r in cells.groupBy("fit").count().where(F.col("count") > params.max_cells).collect()]:
+        edges |= {fit: [cuts[1::2] for cuts in edges[fit]] for fit in full}
+        halved = F.when(F.col("fit").isin(full), F.transform("bins", lambda b: F.shiftright(b, 1))).otherwise(F.col("bins"))
+        cells = cells.groupBy("fit", "risk_label", halved.alias("bins")).agg(F.sum("n").alias("n")).persist()
+    return Cells(cells, edges)
+
+
+def fit_cells(groups: Sequence[Cells], params: BoostingParams = BoostingParams()) -> dict[int, list[Ensemble]]:
+    """One ensemble per class for every fit in ``groups``, whose fits have different numbers.
+
+    Rows are weighted so that the classes present in a fit count the same.
+    """
+    edges = {fit: own for cells in groups for fit, own in cells.edges.items()}
+    place = {fit: i * len(CLASSES) for i, fit in enumerate(sorted(edges))}
+    if not edges:
+        return {}
+    ship_package(groups[0].rows.sparkSession)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if not parts or not sum(map(len, parts)):
+            return
+        cells = pd.concat(parts, ignore_index=True)
+        bins, label, n = np.stack(cells["bins"]), cells["risk_label"].to_numpy(), cells["n"].to_numpy()
+        order = np.lexsort((label, *bins.T))
+        bins, label, n = bins[order].astype(np.int64), label[order], n[order]
+        rows = np.bincount(label, n, len(CLASSES))
+        weight = n.sum() / ((rows > 0).sum() * rows[label])
+        number, one = int(cells["fit"].iloc[0]), int(cells["class"].iloc[0])
+        nodes = fit_trees(bins, edges[number], n, (label == one).astype(float), weight, params).nodes()
+        nodes.insert(0, "class", one)
+        nodes.insert(0, "fit", number)
+        yield nodes
+
+    every = reduce(DataFrame.unionByName, [cells.rows for cells in groups])
+    every = every.select("*", F.explode(F.array(*map(F.lit, CLASSES))).alias("class"))
+    first = F.element_at(F.create_map(*[F.lit(x) for pair in place.items() for x in pair]), F.col("fit"))
+    dealt = every.repartitionById(len(place) * len(CLASSES), (first + F.col("class")).cast("int"))
+    # The settings bound the trees of a fit, whatever the number of its rows.
+    return ensembles(dealt.mapInPandas(fit, _NODES).toPandas())
 
 
 def ensembles(nodes: pd.DataFrame) -> dict[int, list[Ensemble]]:
-    """The ensembles of each fold, in class order."""
-    return {int(fold): [Ensemble.from_nodes(own[own["class"] == c]) for c in CLASSES]
-            for fold, own in nodes.groupby("fold")}
+    """The ensembles of each fit, in class order."""
+    return {int(fit): [Ensemble.from_nodes(own[own["class"] == c]) for c in CLASSES]
+            for fit, own in nodes.groupby("fit")}
 
 
-def _score(rows: DataFrame, models: dict[int, list[Ensemble]], names: list[str], fold) -> DataFrame:
-    """Add the three probabilities by the model of each row's ``fold``, and the class."""
+def score_by_fit(rows: DataFrame, models: dict[int, list[Ensemble]], names: Sequence[str], fit) -> DataFrame:
+    """Add the three probabilities by the model of each row's ``fit``, and the class."""
     ship_package(rows.sparkSession)
     sent = rows.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf(", ".join(f"{name} double" for name in _SCORES))
     def scores(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for folds, *columns in batches:
-            x, out = np.column_stack([c.to_numpy(dtype=float) for c in columns]), np.zeros((len(folds), len(CLASSES)))
-            for one in folds.unique():
-                own = (folds == one).to_numpy()
+        for fits, *columns in batches:
+            x, out = np.column_stack([c.to_numpy(dtype=float) for c in columns]), np.zeros((len(fits), len(CLASSES)))
+            for one in fits.unique():
+                own = (fits == one).to_numpy()
                 out[own] = np.column_stack([1 / (1 + np.exp(-m.margins(x[own]))) for m in sent.value[one]])
             yield pd.DataFrame(out / out.sum(axis=1, keepdims=True), columns=list(_SCORES))
 
-    scored = rows.withColumn("__p", scores(fold, *[F.col(n).cast("double") for n in names]))
+    scored = rows.withColumn("__p", scores(fit, *[F.col(n).cast("double") for n in names]))
     scored = scored.select(*rows.columns, *[F.col(f"__p.{name}") for name in _SCORES])
     pred = (F.when((F.col("p_low") >= F.col("p_medium")) & (F.col("p_low") >= F.col("p_high")), F.lit(0))
              .when(F.col("p_medium") >= F.col("p_high"), F.lit(1)).otherwise(F.lit(2)))
@@ -104,7 +159,7 @@ def _score(rows: DataFrame, models: dict[int, list[Ensemble]], names: list[str],
 
 def predict(model: RiskModel, rows: DataFrame) -> DataFrame:
     """Predicted class, its name and the three class probabilities for every row."""
-    scored = _score(rows, {FINAL: model.models}, model.feature_names, F.lit(FINAL))
+    scored = score_by_fit(rows, {FINAL: model.models}, model.feature_names, F.lit(FINAL))
     return scored.withColumn("risk_name", risk_name("prediction"))
 
 
@@ -140,8 +195,11 @@ def train_risk_model(training: DataFrame, feature_names: Sequence[str] = MODEL_F
     base = training.select("symbol", "date", *names, "risk_label").persist()
     ship_package(base.sparkSession)
     folds = walk_forward_folds(base.select("date"))
-    # Tree tables are small: the settings bound them for each block of max_rows rows.
-    fitted = ensembles(fit_all(base, folds if validate else folds.limit(0), names, params).toPandas())
+    rows = base.withColumn("fit", F.lit(FINAL).cast("long"))
+    if validate:
+        train = folds.filter(F.col("role") == "train").select("date", F.col("fold").cast("long").alias("fit"))
+        rows = rows.unionByName(base.join(train, "date"))
+    fitted = fit_cells([merged_cells(rows, names, params)], params)
     facts = training_fingerprint(base, names)
     end = dt.date.fromisoformat(facts["train_end"]) if facts["train_end"] else None
     model = RiskModel(fitted.pop(FINAL), names, facts["trained_rows"], end,
@@ -149,7 +207,7 @@ def train_risk_model(training: DataFrame, feature_names: Sequence[str] = MODEL_F
     if not validate:
         return TrainingResult(model)
     held_out = base.join(folds.filter(F.col("role") == "validation").select("date", "fold"), "date")
-    scored = _score(held_out, fitted, names, F.col("fold")).persist()
+    scored = score_by_fit(held_out, fitted, names, F.col("fold")).persist()
     quality = scored.groupBy("fold").agg(
         F.count(F.lit(1)).alias("validation_rows"), F.min("date").alias("validation_start"),
         F.max("date").alias("validation_end"),
@@ -175,7 +233,7 @@ def save_model(spark: SparkSession, result: TrainingResult, location: str) -> No
     one, so a stopped run leaves the previous model in place.
     """
     model, version = result.model, f"{location}/v{time.time_ns():020d}"
-    nodes = pd.concat([m.nodes().assign(**{"fold": FINAL, "class": c}) for c, m in zip(CLASSES, model.models)])
+    nodes = pd.concat([m.nodes().assign(**{"fit": FINAL, "class": c}) for c, m in zip(CLASSES, model.models)])
     order = [column.split()[0] for column in _NODES.split(", ")]
     spark.createDataFrame(nodes[order], _NODES).coalesce(1).write.parquet(f"{version}/trees")
     meta = {"feature_names": model.feature_names, "trained_rows": model.trained_rows,

@@ -1,7 +1,9 @@
 """Boosted decision trees for one yes-or-no question, on NumPy histograms.
 
-One call fits one ensemble in memory; Spark runs many such fits side by side. Trees
-are stored as full binary heaps: the children of node i are 2i + 1 and 2i + 2.
+Training rows come as cells: rows whose features fall into the same bins and that share a
+label are one cell with a count, which changes nothing for a learner on histograms. One
+call fits one ensemble in memory; Spark runs many such fits side by side. Trees are stored
+as full binary heaps: the children of node i are 2i + 1 and 2i + 2.
 """
 
 from __future__ import annotations
@@ -14,11 +16,10 @@ import pandas as pd
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Boosted-tree settings: 500 rounds, rate 0.05, depth 5, 20 rows per leaf, seed 42.
+    """Boosted-tree settings: 500 rounds, rate 0.05, depth 5, 20 rows per leaf, 64 bins.
 
-    One task fits at most about ``max_rows`` training rows, which bounds its memory. More
-    rows are dealt over blocks by a seeded hash of symbol and date, each block is fitted
-    by itself, and the blocks' margins are averaged.
+    A fit has at most ``max_cells`` cells, whatever the number of its rows. Three features
+    of 64 bins never have more; with many features, bins are joined in pairs until it holds.
     """
 
     rounds: int = 500
@@ -26,8 +27,7 @@ class BoostingParams:
     max_depth: int = 5
     min_rows_per_leaf: int = 20
     max_bins: int = 64
-    seed: int = 42
-    max_rows: int = 500_000
+    max_cells: int = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -75,9 +75,9 @@ class Ensemble:
         return cls(*out)
 
 
-def _grow(bins: np.ndarray, edges: list[np.ndarray], slope: np.ndarray, curve: np.ndarray,
+def _grow(bins: np.ndarray, edges: list[np.ndarray], count: np.ndarray, slope: np.ndarray, curve: np.ndarray,
           params: BoostingParams) -> tuple[np.ndarray, ...]:
-    """One tree for the given gradients, level by level; also returns each row's leaf."""
+    """One tree for the given gradients, level by level; also returns each cell's leaf."""
     n, m, b = len(bins), bins.shape[1], params.max_bins
     size = 2 ** (params.max_depth + 1) - 1
     feature, threshold, rows = np.full(size, -1), np.zeros(size), np.zeros(size, dtype=np.int64)
@@ -89,8 +89,8 @@ def _grow(bins: np.ndarray, edges: list[np.ndarray], slope: np.ndarray, curve: n
             break
         cell = (((node[open_] - first) * m)[:, None] + np.arange(m)) * b + bins[open_]
         shape = (width, m, b)
-        total = [np.bincount(cell.ravel(), w, width * m * b).reshape(shape)
-                 for w in (np.repeat(slope[open_], m), np.repeat(curve[open_], m), None)]
+        total = [np.bincount(cell.ravel(), np.repeat(w[open_], m), width * m * b).reshape(shape)
+                 for w in (slope, curve, count)]
         left = [np.cumsum(t, axis=2)[:, :, :-1] for t in total]
         whole = [t.sum(axis=2, keepdims=True) for t in total]
         right = [w - part for w, part in zip(whole, left)]
@@ -108,28 +108,32 @@ def _grow(bins: np.ndarray, edges: list[np.ndarray], slope: np.ndarray, curve: n
         over = bins[open_, split_feature[place]] > split_bin[place]
         node[open_[moves]] = 2 * node[open_[moves]] + 1 + over[moves]
     value = -np.bincount(node, slope, size) / (np.bincount(node, curve, size) + 1e-9) * params.learning_rate
-    rows += np.bincount(node, minlength=size)
+    rows += np.bincount(node, count, size).astype(np.int64)
     for parent in range(size // 2 - 1, -1, -1):
         rows[parent] += rows[2 * parent + 1] + rows[2 * parent + 2]
     return feature, threshold, value, rows, node
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, weight: np.ndarray, params: BoostingParams) -> Ensemble:
+def fit_trees(bins: np.ndarray, edges: list[np.ndarray], count: np.ndarray, y: np.ndarray, weight: np.ndarray,
+              params: BoostingParams) -> Ensemble:
     """Boost trees towards the log-odds of ``y`` (0 or 1). The first tree is a single leaf
-    with the weighted log-odds of all rows."""
-    edges, bins = [], np.empty(x.shape, dtype=np.int64)
-    for i, column in enumerate(x.T):
-        cuts = np.unique(np.quantile(column, np.linspace(0, 1, params.max_bins + 1)[1:-1], method="lower"))
-        bins[:, i] = np.searchsorted(cuts, column, side="left")
-        edges.append(np.append(cuts, np.full(params.max_bins - len(cuts), np.inf)))
-    share = np.clip(np.average(y, weights=weight), 1e-6, 1 - 1e-6)
+    with the weighted log-odds of all rows.
+
+    ``bins`` (cells x features) numbers the bin of every feature; a value above
+    ``edges[feature][i]`` is in a later bin than i. ``count`` is the rows of each cell and
+    ``weight`` the weight of each of them.
+    """
+    edges = [np.append(cuts, np.full(params.max_bins - len(cuts), np.inf)) for cuts in edges]
+    count = count.astype(float)
+    whole = count * weight
+    share = np.clip(np.average(y, weights=whole), 1e-6, 1 - 1e-6)
     size = 2 ** (params.max_depth + 1) - 1
     start = (np.full(size, -1), np.zeros(size), np.zeros(size), np.zeros(size, dtype=np.int64))
-    start[2][0], start[3][0] = np.log(share / (1 - share)), len(y)
+    start[2][0], start[3][0] = np.log(share / (1 - share)), count.sum()
     trees, margin = [start], np.full(len(y), start[2][0])
     for _ in range(params.rounds):
         p = 1 / (1 + np.exp(-margin))
-        *tree, leaf = _grow(bins, edges, weight * (p - y), weight * p * (1 - p), params)
+        *tree, leaf = _grow(bins, edges, count, whole * (p - y), whole * p * (1 - p), params)
         margin += tree[2][leaf]
         trees.append(tuple(tree))
     return Ensemble(*(np.stack(part) for part in zip(*trees)))

@@ -301,7 +301,7 @@ def merge_features_query(spark, d):
 
 
 # Bumped whenever the stored model's meaning changes, so an old store is not reused.
-MODEL_FORMAT = 2
+MODEL_FORMAT = 3
 
 
 def model_store_location(spark, d, names=MODEL_FEATURES):

@@ -118,13 +118,20 @@ def test_unused_feature_gets_zero(spark):
     assert np.allclose(leaves.base_value + phi.sum(axis=1), [-1.0, 1.0])
 
 
-def test_every_row_is_fitted_when_one_task_cannot_take_all(planted):
-    model = train_risk_model(planted, params=replace(FAST, max_rows=planted.count() // 3), validate=False).model
+def test_every_row_is_fitted_when_cells_are_few(planted):
+    model = train_risk_model(planted, params=replace(FAST, max_cells=300), validate=False).model
     for m in model.models:
-        assert m.rows[:: FAST.rounds + 1, 0].sum() == planted.count() == model.trained_rows
-        assert len(m.rows) > FAST.rounds + 1
+        assert len(m.rows) == FAST.rounds + 1 and (m.rows[:, 0] == planted.count()).all()
+    # Four bins a feature still tell most of the three equally common classes apart.
     right = predict(model, planted).where("prediction = risk_label").count()
-    assert right > 0.9 * planted.count()
+    assert right > 0.8 * planted.count()
+
+
+def test_tiny_changes_of_features_change_no_prediction(trained, planted):
+    moved = planted.select("symbol", "date", *[(F.col(c) * (1 + 1e-12)).alias(c) for c in FEATURES])
+    a, b = (predict(trained.model, rows).orderBy("symbol", "date").select("p_low", "p_high").collect()
+            for rows in (planted, moved))
+    assert a == b
 
 
 def test_trees_respect_their_limits(trained):
