@@ -161,3 +161,17 @@ def monthly_drift(aligned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("predicted_class") == F.col("risk_label")).cast("double")).alias("accuracy"),
         F.avg(F.when(usable, loss)).alias("log_loss"))
+
+
+def probability_calibration(aligned: DataFrame) -> DataFrame:
+    """Predicted against observed frequency of each risk class, in ten bands of probability.
+
+    A row gives one case per class, unless that probability is missing or not from 0 to 1.
+    Band b holds probabilities from b/10 to below (b+1)/10; 1 belongs to the last.
+    """
+    cases = aligned.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("risk_class"), F.col(p).alias("p"), (F.col("risk_label") == c).cast("int").alias("hit"))
+        for c, p in zip(CLASSES, ("p_low", "p_medium", "p_high"))]))).where("p between 0 and 1")
+    band = sum(((F.col("p") >= b / 10).cast("int") for b in range(1, 10)), F.lit(0))
+    return cases.groupBy("risk_class", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("cases"), F.avg("p").alias("mean_probability"), F.avg("hit").alias("observed_share"))

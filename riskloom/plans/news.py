@@ -13,6 +13,7 @@ from riskloom.operators.sentiment import daily_sentiment, geo_weighted_scores, s
 from riskloom.session import newest_version
 from riskloom.sources.news import failed_calls, scan_news
 from riskloom.sources.tables import read_table
+from riskloom.sources.versions import replace_table
 
 
 def scored_headlines(headlines: DataFrame, terms: DataFrame) -> DataFrame:
@@ -33,20 +34,17 @@ def signals_from_headlines(headlines: DataFrame, terms: DataFrame, queries: Data
 @dataclass
 class NewsJobOutput:
     table: DataFrame
-    location: str
     failed_calls: DataFrame
 
 
 def news_to_daily_sentiment(spark: SparkSession, base_dir: str, location: str) -> NewsJobOutput:
-    """Responses -> headlines -> dedup -> blank filter -> scores -> daily table (overwritten)."""
+    """Responses -> headlines -> dedup -> blank filter -> scores -> daily table (replaced)."""
     responses = read_table(spark, base_dir, "news_responses")
     terms = read_table(spark, base_dir, "polarity_terms")
     daily = daily_from_headlines(scan_news(responses), terms)
-    daily.write.mode("overwrite").parquet(location)
     failures = failed_calls(responses).groupBy("query_id", "query_text", "code", "message").agg(
         F.count(F.lit(1)).alias("calls"))
-    failures.write.mode("overwrite").parquet(f"{location}_failed_calls")
-    return NewsJobOutput(spark.read.parquet(location), location, spark.read.parquet(f"{location}_failed_calls"))
+    return NewsJobOutput(replace_table(daily, location), replace_table(failures, f"{location}_failed_calls"))
 
 
 def daily_signals(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
@@ -55,10 +53,7 @@ def daily_signals(spark: SparkSession, base_dir: str, location: str | None = Non
     terms = read_table(spark, base_dir, "polarity_terms")
     queries = read_table(spark, base_dir, "search_queries")
     sig = signals_from_headlines(scan_news(responses), terms, queries)
-    if location is None:
-        return sig
-    sig.write.mode("overwrite").parquet(location)
-    return spark.read.parquet(location)
+    return sig if location is None else replace_table(sig, location)
 
 
 def replay_daily_runs(headlines: DataFrame, terms: DataFrame, queries: DataFrame, runs: DataFrame,

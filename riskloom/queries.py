@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from riskloom.operators import explain as explain_ops
 from riskloom.operators import history as hist
 from riskloom.operators import market as mkt
-from riskloom.operators import metrics, news, sentiment
+from riskloom.operators import (backtest, metrics, news, plausibility, sentiment, sentiment_market,
+                                validation)
 from riskloom.operators.clean import complete_bars, drop_incomplete, forward_fill
 from riskloom.operators.dataset import (MODEL_FEATURES, class_weights, lag_features, merge_signals,
                                         scale_features, training_set, walk_forward_folds)
@@ -34,10 +35,12 @@ from riskloom.plans import news as news_job
 from riskloom.plans.daily import daily_risk_run
 from riskloom.plans.history import seed_store
 from riskloom.plans.model import explain, load_or_train, stored_training
+from riskloom.plans.refresh import refresh_features
 from riskloom.session import new_location, stable_location
 from riskloom.sources.bars import coerce_bar_values, scan_bars, select_bars, snapshot_once
 from riskloom.sources.news import scan_news
 from riskloom.sources.tables import read_table
+from riskloom.sources.versions import replace_table
 
 # ------------------------------------------------------------------ inputs
 
@@ -129,15 +132,22 @@ def drop_incomplete_rows(spark, d):
 
 
 def bars_to_features_query(spark, d):
-    """The market job: writes the feature table (and rejects) and reads it back."""
-    loc = new_location(spark, "features")
-    return market_job.bars_to_features(spark, d, f"{loc}/table", f"{loc}/rejects").table
+    """The market job: replaces the folder's feature table and reads it back."""
+    return market_job.bars_to_features(spark, d, stable_location(spark, "features", d)).table
+
+
+def refresh_features_query(spark, d, since="2025-07-01"):
+    """Bring a feature table of all bars landed before ``since`` up to date with the rest;
+    one row per symbol that changed."""
+    raw, early = _raw(spark, d), F.col("landed_at") < F.lit(since).cast("timestamp")
+    store = new_location(spark, "feature-store")
+    refresh_features(spark, raw.where(early), store)
+    return refresh_features(spark, raw.where(early.isNull() | ~early), store)
 
 
 def bars_to_extended_features_query(spark, d):
-    """The second market job: writes the extended indicator table and reads it back."""
-    loc = new_location(spark, "extended")
-    return market_job.bars_to_extended_features(spark, d, f"{loc}/table", f"{loc}/rejects").table
+    """The second market job: replaces the folder's extended indicator table and reads it back."""
+    return market_job.bars_to_extended_features(spark, d, stable_location(spark, "extended", d)).table
 
 
 def daily_returns(spark, d):
@@ -244,10 +254,10 @@ def risk_labels_query(spark, d):
 
 
 def build_training_set(spark, d):
-    """The modelling table, written to a table and read back."""
-    loc = new_location(spark, "training")
-    training_rows(spark, d).write.mode("overwrite").parquet(loc)
-    return spark.read.parquet(loc)
+    """The market job, then the modelling table from the feature table that it stored."""
+    bars_to_features_query(spark, d)
+    return market_job.build_training_table(
+        spark, stable_location(spark, "features", d), stable_location(spark, "training", d))
 
 
 def lag_features_query(spark, d):
@@ -383,6 +393,41 @@ def daily_risk_run_query(spark, d):
     return run.records
 
 
+def _stored_features(spark, d):
+    """The feature table as files, for reports that read it many times."""
+    return bars_to_features_query(spark, d)
+
+
+def validate_without_lookahead(spark, d):
+    """Walk-forward validation with thresholds and scaling of the training days only."""
+    return validation.validate_without_lookahead(_stored_features(spark, d))
+
+
+def replay_crises(spark, d):
+    """High days caught and false alarms in each crisis, by models trained before it."""
+    return validation.replay_crises(_stored_features(spark, d), read_table(spark, d, "crisis_windows"))
+
+
+def compare_feature_sets(spark, d):
+    """Walk-forward scores of the model with and without news signals; each set's mean
+    accuracy is written beside them."""
+    merged = merge_signals(_stored_features(spark, d), _signals(spark, d))
+    scores = validation.compare_feature_sets(
+        merged, {"market": MODEL_FEATURES, "market_news": [*MODEL_FEATURES, *sentiment.SIGNALS]})
+    scores = replace_table(scores, stable_location(spark, "feature-set-scores", d))
+    means = scores.groupBy("feature_set").agg(F.avg("accuracy").alias("mean_accuracy"))
+    replace_table(means, stable_location(spark, "feature-set-means", d))
+    return scores
+
+
+def implausible_bar_impact(spark, d):
+    """Risk labels that hang on impossible bars; these are written aside with their reasons."""
+    typed = scan_bars_query(spark, d)
+    rejects = plausibility.with_reasons(typed).where(F.size("reasons") > 0)
+    replace_table(rejects, stable_location(spark, "implausible-bars", d))
+    return plausibility.implausible_bar_impact(typed)
+
+
 # ------------------------------------------------------------------- news
 
 
@@ -463,12 +508,12 @@ def daily_sentiment(spark, d):
 
 
 def news_to_daily_sentiment(spark, d):
-    """The news job: writes the daily sentiment table and reads it back."""
-    return news_job.news_to_daily_sentiment(spark, d, new_location(spark, "daily-sentiment")).table
+    """The news job: replaces the folder's daily sentiment table and reads it back."""
+    return news_job.news_to_daily_sentiment(spark, d, stable_location(spark, "daily-sentiment", d)).table
 
 
 def daily_sentiment_signals(spark, d):
-    return news_job.daily_signals(spark, d, new_location(spark, "signals"))
+    return news_job.daily_signals(spark, d, stable_location(spark, "signals", d))
 
 
 def sentiment_momentum(spark, d):
@@ -496,10 +541,22 @@ def accumulate_daily_sentiment(spark, d):
 
 
 def sentiment_return_lead_lag(spark, d):
-    from riskloom.operators.sentiment_market import lead_lag_correlation
+    return sentiment_market.lead_lag_correlation(_daily(spark, d), _benchmark_returns(spark, d))
+
+
+def _benchmark_returns(spark, d):
+    return with_returns(_complete(spark, d)).filter(F.col("symbol") == mkt.BENCHMARK)
+
+
+def validate_news_signals(spark, d):
+    """Correlation of each news signal with the size of the next day's benchmark move, with
+    and without the extra weight of geopolitical news."""
+    weightings = {"geo": _signals(spark, d), "plain": sentiment.sentiment_signals(_daily(spark, d))}
+    return sentiment_market.signal_validity(_benchmark_returns(spark, d), weightings)
 
-    bench = with_returns(_complete(spark, d)).filter(F.col("symbol") == mkt.BENCHMARK)
-    return lead_lag_correlation(_daily(spark, d), bench)
+
+def sentiment_price_divergence(spark, d):
+    return sentiment_market.price_divergence(_benchmark_returns(spark, d), _daily(spark, d))
 
 
 # ---------------------------------------------------------------- history
@@ -546,6 +603,15 @@ def classification_report(spark, d):
     return metrics.classification_report(_aligned(spark, d))
 
 
+def probability_calibration(spark, d):
+    return metrics.probability_calibration(_aligned(spark, d))
+
+
+def risk_off_backtest(spark, d):
+    """Return and drawdown of leaving a symbol after each recorded High prediction."""
+    return backtest.risk_off_backtest(_complete(spark, d), _current(spark, d))
+
+
 def crisis_backtest_report(spark, d):
     return metrics.crisis_backtest(_aligned(spark, d), read_table(spark, d, "crisis_windows"))
 

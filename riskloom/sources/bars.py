@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -38,8 +38,8 @@ def rejected_bars(raw: DataFrame) -> DataFrame:
             .withColumn("reason", F.lit(REJECT_REASON)))
 
 
-def scan_bars(raw: DataFrame) -> DataFrame:
-    """Typed daily bars: one row per (symbol, date), the latest delivery winning.
+def latest_deliveries(raw: DataFrame) -> DataFrame:
+    """(symbol, date, latest): the delivery of each bar that counts, still as text.
 
     The winner per key is the largest (landed_at, batch_id); the text cells ride
     along in the same struct, so exact copies collapse and the choice is
@@ -48,16 +48,23 @@ def scan_bars(raw: DataFrame) -> DataFrame:
     a delivered one. This is a plain grouped ``max``: partial aggregation on the
     map side folds the many re-deliveries of a hot symbol before the shuffle,
     which is keyed by (symbol, date) so a hot symbol spreads over its days.
-    Values are typed after the winner is picked; nothing is filled.
     """
     dated = _dated(raw).filter(F.col("date").isNotNull())
-    latest = dated.groupBy("symbol", "date").agg(
-        F.max(F.struct("landed_at", "batch_id", *VALUE_COLS)).alias("w"))
-    return latest.select(
-        "symbol", "date",
-        *[decimal_or_null(F.col(f"w.{c}")).alias(c) for c in VALUE_COLS],
-        F.col("w.batch_id").alias("batch_id"),
-        F.col("w.landed_at").alias("landed_at"))
+    return dated.groupBy("symbol", "date").agg(
+        F.max(F.struct("landed_at", "batch_id", *VALUE_COLS)).alias("latest"))
+
+
+def typed_values(latest: str = "latest") -> list[Column]:
+    """The five values of a delivery as doubles."""
+    return [decimal_or_null(F.col(f"{latest}.{c}")).alias(c) for c in VALUE_COLS]
+
+
+def scan_bars(raw: DataFrame) -> DataFrame:
+    """Typed daily bars: one row per (symbol, date), the latest delivery winning (see
+    :func:`latest_deliveries`). Nothing is filled."""
+    return latest_deliveries(raw).select(
+        "symbol", "date", *typed_values(), F.col("latest.batch_id").alias("batch_id"),
+        F.col("latest.landed_at").alias("landed_at"))
 
 
 def select_bars(bars: DataFrame, symbols: Sequence[str] | None = ("^ZXC50",),

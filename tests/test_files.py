@@ -5,9 +5,18 @@ The files written here are made up for the tests, with junk cells and a malforme
 import datetime as dt
 import json
 
+import pytest
+from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
+
+from riskloom.operators.clean import complete_bars
+from riskloom.operators.indicators import market_features
+from riskloom.plans.market import build_training_table, csv_to_features
 from riskloom.sources.bars import scan_bars
 from riskloom.sources.files import bars_from_csv, read_processed, responses_from_json, write_table
 from riskloom.sources.news import scan_news
+from riskloom.sources.tables import SCHEMAS
+from riskloom.sources.versions import stored_table
 
 
 def test_bars_csv_round_trip(spark, scratch):
@@ -37,3 +46,40 @@ def test_news_json(spark, scratch):
         f.write(json.dumps(good) + "\n{not json\n")
     rows = scan_news(responses_from_json(spark, path)).collect()
     assert [(r.headline, r.date) for r in rows] == [("Banks rally", dt.date(2024, 3, 5))]
+
+
+def test_each_file_has_its_own_header(spark, scratch):
+    # Symbols are made up to hold what CSV gives a meaning.
+    odd = [" A,B ", 'say "hi"', "two\nlines", "c\rr", "é'\\"]
+    rows = [(s, f"2020-01-{d:02d}", str(d), str(d + 2), str(d - 1), repr(d + 0.1), f"{d * d}e1", d, dt.datetime(2020, 2, 1, 3, 4, 5, d))
+            for s in odd for d in range(1, 29)] + [(odd[0], "n/a", "1", None, "1", "1", "1", 1, dt.datetime(2020, 2, 1))]
+    landed = spark.createDataFrame(rows, SCHEMAS["bars_raw"])
+    text = landed.withColumn("landed_at", F.col("landed_at").cast("string")).withColumnRenamed("trade_date", "Day")
+    first, second = text.where("batch_id % 2 = 0"), text.where("batch_id % 2 = 1")
+    write_table(first.select("Day", "symbol", "open", "high", "low", "close", "volume", "batch_id", "landed_at"), f"{scratch}/in/a", "csv")
+    second = second.select("Day", "landed_at", "volume", F.lit("x").alias("note"), "close", "batch_id", "low", "high", "open", "symbol")
+    write_table(second.repartition(3), f"{scratch}/in/b", "csv")
+    back = bars_from_csv(spark, f"{scratch}/in/*")
+    assert sorted(back.collect(), key=str) == sorted(landed.collect(), key=str)
+
+    expected = market_features(complete_bars(scan_bars(landed)))
+    for _ in range(2):  # the second run replaces the first table
+        found = csv_to_features(spark, f"{scratch}/in/*", f"{scratch}/out")
+        assert found.schema == expected.schema and sorted(found.collect()) == sorted(expected.collect()) != []
+    assert stored_table(spark, f"{scratch}/out_rejects").count() == 1
+
+
+def test_missing_columns_and_files_are_named(spark, scratch):
+    spark.createDataFrame([("2020-01-01", "1")], "day string, close string").write.csv(f"{scratch}/short", header=True)
+    with pytest.raises(PythonException, match="symbol.*open.*high.*low.*volume"):
+        bars_from_csv(spark, f"{scratch}/short").collect()
+    with pytest.raises(AnalysisException, match="nowhere"):
+        bars_from_csv(spark, f"{scratch}/nowhere")
+
+
+def test_training_table_needs_the_stored_features(spark, scratch):
+    with pytest.raises(FileNotFoundError, match="features"):
+        build_training_table(spark, f"{scratch}/features", f"{scratch}/training")
+    spark.range(1).selectExpr("'A' symbol", "date'2020-01-01' date", "1d rv_21", "1d atr_norm").write.parquet(f"{scratch}/features/v1")
+    with pytest.raises(ValueError, match="ema_signal.*volume_z"):
+        build_training_table(spark, f"{scratch}/features", f"{scratch}/training")
