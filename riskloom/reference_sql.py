@@ -518,7 +518,69 @@ SELECT m.symbol, m.month, m.rows, m.ema_signal_mean, m.volume_z_mean, m.atr_norm
        (m.atr_norm_mean - w.m3) / NULLIF(w.s3, 0) AS atr_norm_shift
 FROM monthly m JOIN whole w USING (symbol)""").replace("\n,\nwhole AS", ",\nwhole AS")
 
+PROBABILITY_CALIBRATION_SQL = _with(ALIGNED_CTE, """,
+cases AS (SELECT unnest([0, 1, 2]) AS risk_class, unnest([p_low, p_medium, p_high]) AS p, risk_label FROM aligned)
+SELECT risk_class, CAST(len(list_filter(range(1, 10), lambda b: p >= CAST(b AS DOUBLE) / 10)) AS INTEGER) AS band,
+       count(*) AS cases, avg(p) AS mean_probability,
+       avg(CASE WHEN risk_label = risk_class THEN 1 ELSE 0 END) AS observed_share
+FROM cases WHERE p BETWEEN 0 AND 1 GROUP BY 1, 2""").replace("\n,\ncases AS", ",\ncases AS")
+
+RISK_OFF_BACKTEST_SQL = _with(TYPED_BARS_CTE + "," + CURRENT_CTE, """,
+moves AS (SELECT symbol, date, close / lag(close) OVER (PARTITION BY symbol ORDER BY date) AS m FROM complete WHERE close > 0),
+used AS (SELECT m.symbol, m.date, m.m, CASE WHEN c.predicted_class = 2 THEN 1.0 ELSE m.m END AS g, c.predicted_class
+         FROM moves m ASOF JOIN cur c ON m.symbol = c.symbol AND m.date > c.as_of_date WHERE m.m IS NOT NULL),
+paths AS (SELECT *, product(m) OVER w AS hold, product(g) OVER w AS guarded FROM used WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+falls AS (SELECT *, 1 - hold / greatest(1, max(hold) OVER w) AS hf, 1 - guarded / greatest(1, max(guarded) OVER w) AS gf
+          FROM paths WINDOW w AS (PARTITION BY symbol ORDER BY date))
+SELECT symbol, count(*) AS days, count(*) FILTER (WHERE predicted_class = 2) AS days_out, arg_max(hold, date) - 1 AS hold_return,
+       arg_max(guarded, date) - 1 AS guarded_return, max(hf) AS hold_drawdown, max(gf) AS guarded_drawdown
+FROM falls GROUP BY symbol""").replace("\n,\nmoves AS", ",\nmoves AS")
+
+REFRESH_FEATURES_SQL = _with(FEATURES_CTE, ",\nearly AS (WITH " + TYPED_BARS_CTE.replace(
+    "FROM bars_raw)", "FROM bars_raw WHERE landed_at < TIMESTAMPTZ '2025-07-01 00:00:00+00')") + """ SELECT * FROM typed),
+kept AS (SELECT symbol, count(*) AS n FROM feat GROUP BY symbol)
+SELECT t.symbol, count(*) FILTER (WHERE e.date IS NULL) AS new_bars, count(*) FILTER (WHERE e.date IS NOT NULL) AS changed_bars,
+       min(t.date) AS first_changed_date, coalesce(max(k.n), 0) AS feature_rows
+FROM typed t LEFT JOIN early e ON e.symbol = t.symbol AND e.date = t.date LEFT JOIN kept k ON k.symbol = t.symbol
+WHERE e.date IS NULL OR (t.open, t.high, t.low, t.close, t.volume) IS DISTINCT FROM (e.open, e.high, e.low, e.close, e.volume)
+GROUP BY t.symbol""").replace("\n,\nearly AS", ",\nearly AS")
+
+_BROKEN = """coalesce(least(open, high, low, close) <= 0, false) OR coalesce(volume < 0, false) OR coalesce(high < low, false)
+  OR coalesce(open < low, false) OR coalesce(open > high, false) OR coalesce(close < low, false) OR coalesce(close > high, false)"""
+IMPLAUSIBLE_BAR_IMPACT_SQL = _with(LABELS_CTE, ",\nclean AS (WITH " + LABELS_CTE.replace(
+    "FROM typed)", f"FROM typed WHERE NOT ({_BROKEN}))") + f""" SELECT * FROM lab),
+days AS (SELECT l.symbol, count(*) AS n, count(*) FILTER (WHERE l.risk_label <> c.risk_label) AS moved
+         FROM lab l JOIN clean c ON c.symbol = l.symbol AND c.date = l.date GROUP BY l.symbol)
+SELECT t.symbol, count(*) AS bars, count(*) FILTER (WHERE {_BROKEN}) AS implausible_bars,
+       coalesce(max(d.n), 0) AS labelled_days, coalesce(max(d.moved), 0) AS relabelled_days
+FROM typed t LEFT JOIN days d ON d.symbol = t.symbol GROUP BY t.symbol""").replace("\n,\nclean AS", ",\nclean AS")
+
+VALIDATE_NEWS_SIGNALS_SQL = _with(INDICATORS_CTE, ",\ngeo AS (WITH " + SIGNALS_CTE + " SELECT * FROM signals),\nplain AS (WITH " + SIGNALS_CTE.replace(
+    "1.5 * sentiment_score", "sentiment_score") + """ SELECT * FROM signals),
+moves AS (SELECT date, abs(lead(returns) OVER (ORDER BY date)) AS move FROM ret WHERE symbol = '^ZXC50'),
+both_ways AS (SELECT 'geo' AS weighting, * FROM geo UNION ALL SELECT 'plain', * FROM plain),
+pairs AS (
+  SELECT weighting, move, unnest(['news_impact', 'news_uncertainty', 'negative_shock', 'sent_momentum', 'headline_intensity']) AS signal,
+         unnest([news_impact, news_uncertainty, negative_shock, sent_momentum, headline_intensity]) AS x
+  FROM both_ways JOIN moves USING (date) WHERE move IS NOT NULL),
+names AS (SELECT unnest(['geo', 'plain']) AS weighting),
+signal_names AS (SELECT unnest(['news_impact', 'news_uncertainty', 'negative_shock', 'sent_momentum', 'headline_intensity']) AS signal)
+SELECT n.weighting, s.signal, count(x) AS n_pairs,
+       CASE WHEN count(x) >= 30 AND min(x) < max(x) AND min(move) < max(move) THEN corr(x, move) END AS correlation
+FROM names n CROSS JOIN signal_names s LEFT JOIN pairs p ON p.weighting = n.weighting AND p.signal = s.signal GROUP BY ALL""").replace("\n,\ngeo AS", ",\ngeo AS")
+
+SENTIMENT_PRICE_DIVERGENCE_SQL = _with(INDICATORS_CTE + "," + DEDUP_CTE, """
+SELECT date, returns, sent_mean, headline_count, CASE WHEN returns > 0 THEN 'price_up' ELSE 'price_down' END AS direction
+FROM ret JOIN daily USING (date)
+WHERE symbol = '^ZXC50' AND ((returns > 0.01 AND sent_mean < -0.1) OR (returns < -0.01 AND sent_mean > 0.1))""")
+
 REFERENCE_SQL: dict[str, str] = {
+    "probability_calibration": PROBABILITY_CALIBRATION_SQL,
+    "risk_off_backtest": RISK_OFF_BACKTEST_SQL,
+    "refresh_features": REFRESH_FEATURES_SQL,
+    "implausible_bar_impact": IMPLAUSIBLE_BAR_IMPACT_SQL,
+    "validate_news_signals": VALIDATE_NEWS_SIGNALS_SQL,
+    "sentiment_price_divergence": SENTIMENT_PRICE_DIVERGENCE_SQL,
     "scan_bars": SCAN_BARS_SQL,
     "coerce_bar_values": COERCE_BAR_VALUES_SQL,
     "forward_fill_bars": FORWARD_FILL_BARS_SQL,
