@@ -65,8 +65,8 @@ def with_true_range_atr(df: DataFrame, n: int = 14) -> DataFrame:
     return df.withColumn("tr", tr).withColumns({"atr": atr, "atr_norm": F.try_divide(atr, F.col("close"))})
 
 
-def market_indicators(bars: DataFrame) -> DataFrame:
-    """All daily indicators of complete bars, before any fill or warm-up drop.
+def rolling_indicators(bars: DataFrame) -> DataFrame:
+    """The indicators of complete bars that look at most 21 rows back.
 
     Columns that do not depend on each other are added in one step, which
     keeps the plan shallow; Spark still groups the windows by specification.
@@ -81,10 +81,13 @@ def market_indicators(bars: DataFrame) -> DataFrame:
     })
     r = F.col("returns")
     atr = full_window(14, F.col("tr"), F.avg)
-    out = out.withColumns({"rv_21": F.sqrt(full_window(21, r * r, F.sum)), "atr": atr,
-                           "atr_norm": F.try_divide(atr, F.col("close"))})
-    out = with_adjusted_ewms(out, [("close", 12, "ema12"), ("close", 26, "ema26")], [KEY], ORDER)
-    return out.withColumn("ema_signal", F.col("ema12") - F.col("ema26"))
+    return out.withColumns({"rv_21": F.sqrt(full_window(21, r * r, F.sum)), "atr": atr,
+                            "atr_norm": F.try_divide(atr, F.col("close"))})
+
+
+def market_indicators(bars: DataFrame) -> DataFrame:
+    """All daily indicators of complete bars, before any fill or warm-up drop."""
+    return with_emas(rolling_indicators(bars))
 
 
 def fill_and_trim(df: DataFrame, cols=MARKET_FEATURES) -> DataFrame:

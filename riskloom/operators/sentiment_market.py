@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.sentiment import SIGNALS
 
 
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation as an aggregate; NULL where one side never changes, for which
+    Spark's own ``corr`` fails with a division by zero."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def lead_lag_correlation(daily: DataFrame, bench_returns: DataFrame, max_lag: int = 5) -> DataFrame:
     """Pearson correlation of sent_mean on trading day T_i with the return at T_(i+k).
 
@@ -24,7 +30,7 @@ def lead_lag_correlation(daily: DataFrame, bench_returns: DataFrame, max_lag: in
     lags = sent.select("i", "sent_mean", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag"))
     target = numbered.filter(F.col("returns").isNotNull()).select(F.col("i").alias("j"), "returns")
     pairs = lags.join(target, lags["i"] + lags["lag"] == target["j"], "inner")
-    g = pairs.groupBy("lag").agg(F.count(F.lit(1)).alias("n_pairs"), F.corr("sent_mean", "returns").alias("c"),
+    g = pairs.groupBy("lag").agg(F.count(F.lit(1)).alias("n_pairs"), correlation("sent_mean", "returns").alias("c"),
                                  F.var_samp("sent_mean").alias("vx"), F.var_samp("returns").alias("vy"))
     all_lags = lags.sparkSession.range(-max_lag, max_lag + 1).select(F.col("id").cast("int").alias("lag"))
     out = all_lags.join(g, on="lag", how="left")
@@ -50,7 +56,7 @@ def signal_validity(bench_returns: DataFrame, weightings: Mapping[str, DataFrame
     varies = lambda c: F.min(c) < F.max(c)
     found = pairs.agg(*[
         F.struct(F.lit(name).alias("weighting"), F.lit(signal).alias("signal"), F.count(F.lit(1)).alias("n_pairs"),
-                 F.when((F.count(F.lit(1)) >= least_pairs) & varies(c) & varies("move"), F.corr(c, "move")).alias("correlation")).alias(c)
+                 F.when((F.count(F.lit(1)) >= least_pairs) & varies(c) & varies("move"), correlation(c, "move")).alias("correlation")).alias(c)
         for name, signal, c in columns])
     return found.select(F.inline(F.array(*[c for _, _, c in columns])))
 

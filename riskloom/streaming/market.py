@@ -3,194 +3,158 @@
 Bars arrive in (landed_at, batch_id) order. A bar is accepted when its date is
 later than every date already accepted for its symbol, so copies, restatements
 and late rows of earlier days are ignored and the first delivery of a day
-wins. For each symbol ``applyInPandasWithState`` keeps what the indicators
-need to extend the series by one row:
-
-* the last known value of each bar column (forward fill) and the previous close;
-* numerator and denominator of the two adjusted exponential means, which obey
-  S_t = b S_(t-1) + x_t and W_t = b W_(t-1) + 1, so the state is exact;
-* the last 21 returns, 20 volumes and 14 true ranges;
-* the last non-NULL value of every feature and the count of complete rows.
-
-The state lives in Spark's state store inside the query checkpoint, so a
-restarted query resumes exactly where it stopped; the file sink's log makes the
-appended rows exactly-once. Feature rows equal those of the batch job over the
-accepted bars.
+wins.
+
+Each micro-batch is first reduced to one row per (symbol, date), which spreads
+a symbol that is delivered again and again over its days. Only then do rows meet
+their symbol's state, one row in a table beside the checkpoint:
+
+* the last 21 bars with filled values, from which the rolling windows go on;
+* the numbers of complete rows and the two exponential sums, which go on exactly:
+  S_(t+j) = b^j S_t + the sum over the new rows alone;
+* the last known value of every feature.
+
+All of it is column expressions. State and results are written per micro-batch
+id, so the replay of a batch after a restart rewrites the same folders.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from riskloom.functions.parsing import decimal_or_null, trade_date
-from riskloom.sources.bars import VALUE_COLS
-
-FEATURE_COLS = ("returns", "rv_21", "ema12", "ema26", "ema_signal", "volume_z", "atr", "atr_norm")
-OUTPUT_SCHEMA = ("symbol string, date date, open double, high double, low double, close double, volume double, "
-                 "returns double, rv_21 double, ema12 double, ema26 double, ema_signal double, volume_z double, "
-                 "atr double, atr_norm double, prev_ema_signal double, prev_volume_z double, prev_atr_norm double, "
-                 "landed_at timestamp")
-STATE_SCHEMA = ("last_date date, n_rows long, last_open double, last_high double, last_low double, "
-                "last_close double, last_volume double, prev_close double, s12 double, w12 double, s26 double, "
-                "w26 double, rets array<double>, vols array<double>, trs array<double>, f_returns double, "
-                "f_rv_21 double, f_ema12 double, f_ema26 double, f_ema_signal double, f_volume_z double, "
-                "f_atr double, f_atr_norm double, p_ema_signal double, p_volume_z double, p_atr_norm double, "
-                "emitted long")
-B12, B26 = 1 - 2 / 13, 1 - 2 / 27
-
-
-def _nan_to_none(x):
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else x
-
-
-def landed_rows(stream: DataFrame) -> DataFrame:
-    """Landed bar rows with a parsed date (NULL when unparseable) and typed values."""
-    return stream.select("symbol", trade_date("trade_date").alias("date"),
-                         *[decimal_or_null(c).alias(c) for c in VALUE_COLS], "batch_id", "landed_at")
-
-
-class SeriesState:
-    """One symbol's indicator state; also usable outside Spark (tests, replays)."""
-
-    def __init__(self, row: tuple | None = None):
-        if row is None:
-            self.last_date = None
-            self.n_rows = 0
-            self.last = {c: None for c in VALUE_COLS}
-            self.prev_close = None
-            self.s12 = self.w12 = self.s26 = self.w26 = 0.0
-            self.rets, self.vols, self.trs = [], [], []
-            self.f = {c: None for c in FEATURE_COLS}
-            self.p = {"ema_signal": None, "volume_z": None, "atr_norm": None}
-            self.emitted = 0
-        else:
-            (self.last_date, self.n_rows, lo, lh, ll, lc, lv, self.prev_close, self.s12, self.w12, self.s26,
-             self.w26, rets, vols, trs, *rest) = row
-            self.last = dict(zip(VALUE_COLS, (lo, lh, ll, lc, lv)))
-            self.rets, self.vols, self.trs = list(rets or []), list(vols or []), list(trs or [])
-            self.f = dict(zip(FEATURE_COLS, rest[:8]))
-            self.p = dict(zip(("ema_signal", "volume_z", "atr_norm"), rest[8:11]))
-            self.emitted = rest[11]
-
-    def to_row(self) -> tuple:
-        return (self.last_date, self.n_rows, *[self.last[c] for c in VALUE_COLS], self.prev_close, self.s12,
-                self.w12, self.s26, self.w26, self.rets, self.vols, self.trs,
-                *[self.f[c] for c in FEATURE_COLS], self.p["ema_signal"], self.p["volume_z"], self.p["atr_norm"],
-                self.emitted)
-
-    def accepts(self, date) -> bool:
-        return self.last_date is None or date > self.last_date
-
-    def push(self, date, values: dict) -> dict | None:
-        """Take one accepted bar; return its feature row once all features exist."""
-        self.last_date = date
-        for c in VALUE_COLS:
-            v = _nan_to_none(values.get(c))
-            if v is not None:
-                self.last[c] = v
-        if any(self.last[c] is None for c in VALUE_COLS):
-            return None
-        o, h, lo, c, v = (self.last[k] for k in VALUE_COLS)
-        pc = self.prev_close
-        ret = (c / pc - 1.0) if (pc is not None and pc != 0) else None
-        self.prev_close = c
-        self.n_rows += 1
-        self.rets = (self.rets + [ret])[-21:]
-        self.vols = (self.vols + [v])[-20:]
-        tr = h - lo if pc is None else max(h - lo, abs(h - pc), abs(lo - pc))
-        self.trs = (self.trs + [tr])[-14:]
-        self.s12, self.w12 = B12 * self.s12 + c, B12 * self.w12 + 1.0
-        self.s26, self.w26 = B26 * self.s26 + c, B26 * self.w26 + 1.0
-        rv = (math.sqrt(sum(r * r for r in self.rets))
-              if len(self.rets) == 21 and all(r is not None for r in self.rets) else None)
-        vz = None
-        if len(self.vols) == 20:
-            arr = np.array(self.vols)
-            sd = float(np.std(arr, ddof=1))
-            vz = (v - float(np.mean(arr))) / sd if sd != 0 else None
-        atr = float(np.mean(self.trs)) if len(self.trs) == 14 else None
-        ema12, ema26 = self.s12 / self.w12, self.s26 / self.w26
-        raw = {"returns": ret, "rv_21": rv, "ema12": ema12, "ema26": ema26, "ema_signal": ema12 - ema26,
-               "volume_z": vz, "atr": atr, "atr_norm": (atr / c) if (atr is not None and c != 0) else None}
-        for k, val in raw.items():
-            if val is not None:
-                self.f[k] = val
-        if any(self.f[k] is None for k in FEATURE_COLS):
-            return None
-        out = {"open": o, "high": h, "low": lo, "close": c, "volume": v, **dict(self.f),
-               "prev_ema_signal": self.p["ema_signal"], "prev_volume_z": self.p["volume_z"],
-               "prev_atr_norm": self.p["atr_norm"]}
-        self.p = {"ema_signal": self.f["ema_signal"], "volume_z": self.f["volume_z"],
-                  "atr_norm": self.f["atr_norm"]}
-        self.emitted += 1
-        return out
-
-
-_OUT_COLS = [f.split()[0] for f in OUTPUT_SCHEMA.split(", ")]
-
-
-def extend_symbol(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """applyInPandasWithState body: accept new bars of one symbol in landing order."""
-    (symbol,) = key
-    st = SeriesState(state.get if state.exists else None)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[pdf["date"].notna()].sort_values(["landed_at", "batch_id", "date"], kind="mergesort")
-    rows = []
-    for r in pdf.itertuples(index=False):
-        if not st.accepts(r.date):
-            continue
-        out = st.push(r.date, {c: getattr(r, c) for c in VALUE_COLS})
-        if out is not None:
-            rows.append({"symbol": symbol, "date": r.date, **out, "landed_at": r.landed_at})
-    state.update(st.to_row())
-    yield pd.DataFrame(rows, columns=_OUT_COLS)
-
-
-def feature_stream(stream: DataFrame) -> DataFrame:
-    """Feature rows (plus the previous row's model features) of a stream of landed bars."""
-    from riskloom.session import ship_package
-
-    ship_package(stream.sparkSession)
-    typed = landed_rows(stream).filter(F.col("date").isNotNull())
-    return typed.groupBy("symbol").applyInPandasWithState(
-        extend_symbol, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def rejected_stream(stream: DataFrame) -> DataFrame:
-    """Landed rows whose trade_date does not parse, with a reason."""
-    return (stream.filter(trade_date("trade_date").isNull())
-            .withColumn("reason", F.lit("unparseable trade_date")))
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
+
+from riskloom.functions.ewm import decay, with_adjusted_ewms
+from riskloom.functions.parsing import trade_date
+from riskloom.operators.dataset import MODEL_FEATURES
+from riskloom.operators.indicators import MARKET_FEATURES, rolling_indicators
+from riskloom.session import remove_own
+from riskloom.sources.bars import VALUE_COLS, rejected_bars, typed_values
+
+#: Bars kept for each symbol; the longest window takes 21 returns.
+TAIL_ROWS = 21
+SPANS = {"ema12": 12, "ema26": 26}
+_TAIL = "array<struct<date:date," + ",".join(f"{c}:double" for c in VALUE_COLS) + ">>"
+_KNOWN = "struct<" + ",".join(f"{c}:double" for c in MARKET_FEATURES) + ">"
+_STATE = f"symbol string, last_date date, tail {_TAIL}, n bigint, ema12 double, ema26 double, known {_KNOWN}"
+_FEATURE_COLS = ("symbol", "date", *VALUE_COLS, *MARKET_FEATURES)
+
+
+def _first_deliveries(raw: DataFrame) -> DataFrame:
+    """(symbol, date, first): of each day the delivery that landed first."""
+    dated = raw.withColumn("date", trade_date("trade_date")).where("date is not null")
+    return dated.groupBy("symbol", "date").agg(F.min(F.struct("landed_at", "batch_id", *VALUE_COLS)).alias("first"))
+
+
+def _in_order(firsts: DataFrame) -> DataFrame:
+    """The deliveries whose date is later than all that landed before them. Later deliveries of
+    a day never are, so the first of each are enough."""
+    before = Window.partitionBy("symbol").orderBy("first.landed_at", "first.batch_id", "date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return firsts.withColumn("newest", F.max("date").over(before)).where("newest is null or date > newest").drop("newest")
 
 
 def accepted_bars(raw: DataFrame) -> DataFrame:
-    """Batch twin of the acceptance rule: rows whose date is later than every
-    earlier valid date of the symbol in (landed_at, batch_id, date) order."""
-    from pyspark.sql import Window
-
-    typed = landed_rows(raw).filter(F.col("date").isNotNull())
-    w = Window.partitionBy("symbol").orderBy("landed_at", "batch_id", "date").rowsBetween(
-        Window.unboundedPreceding, -1)
-    marked = typed.withColumn("__prev_max", F.max("date").over(w))
-    return marked.filter(F.col("__prev_max").isNull() | (F.col("date") > F.col("__prev_max"))).drop("__prev_max")
+    """The bars that a stream over all of ``raw`` accepts, typed."""
+    return _in_order(_first_deliveries(raw)).select("symbol", "date", *typed_values("first"), "first.batch_id", "first.landed_at")
+
+
+def _running(c: str | Column) -> Column:
+    up_to_now = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(c, ignorenulls=True).over(up_to_now)
+
+
+def _all_known(prefix: str = "") -> Column:
+    return F.expr(" and ".join(f"{prefix}{c} is not null" for c in MARKET_FEATURES))
+
+
+def extend_series(raw: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take landed rows into the series that ``state`` describes.
+
+    Returns the new rows and the symbols' new states. Rows have the indicators, ``emitted``
+    (all indicators are known), ``landed_at`` and the model features of the row before.
+    """
+    firsts = _first_deliveries(raw).join(state.select("symbol", "last_date"), "symbol", "left")
+    fresh = _in_order(firsts.where("last_date is null or date > last_date").drop("last_date"))
+    fresh = fresh.select("symbol", "date", *typed_values("first"), "first.landed_at", F.lit(True).alias("fresh"))
+    touched = state.join(fresh.select("symbol").distinct(), "symbol", "left_semi")
+    tail = touched.select("symbol", F.inline("tail")).withColumns({"landed_at": F.lit(None).cast("timestamp"), "fresh": F.lit(False)})
+    bars = tail.unionByName(fresh)
+    bars = bars.select("symbol", "date", *[_running(c).alias(c) for c in VALUE_COLS], "landed_at", "fresh")
+
+    rows = rolling_indicators(bars.na.drop(subset=list(VALUE_COLS)))
+    # Exponential means of the new rows alone, numbered from 1, to which the earlier sums are added.
+    rows = with_adjusted_ewms(rows, [("close", span, name) for name, span in SPANS.items()], ["symbol", "fresh"], "date")
+    number = F.row_number().over(Window.partitionBy("symbol", "fresh").orderBy("date"))
+    before = touched.select("symbol", "known", F.col("n").alias("n0"), *[F.col(c).alias(f"{c}_sum0") for c in SPANS])
+    rows = rows.withColumn("j", number).where("fresh").join(before, "symbol", "left")
+    total = F.coalesce("n0", F.lit(0)) + F.col("j")
+    for name, span in SPANS.items():
+        b = decay(span)
+        weight = lambda n: (1 - F.pow(F.lit(b), n)) / (1 - b)
+        rows = rows.withColumn(f"{name}_sum", F.col(name) * weight(F.col("j")) + F.pow(F.lit(b), "j") * F.coalesce(f"{name}_sum0", F.lit(0.0)))
+        rows = rows.withColumn(name, F.col(f"{name}_sum") / weight(total))
+    rows = rows.withColumns({"ema_signal": F.col("ema12") - F.col("ema26"), "n": total})
+    rows = rows.withColumns({c: F.coalesce(_running(c), F.col(f"known.{c}")) for c in MARKET_FEATURES})
+    rows = rows.withColumn("emitted", _all_known())
+    series = Window.partitionBy("symbol").orderBy("date")
+    earlier = F.when(_all_known("known."), F.col("known"))
+    own = F.when(F.col("emitted"), F.struct(*MARKET_FEATURES))
+    previous = F.coalesce(F.lag(own).over(series), F.when(F.row_number().over(series) == 1, earlier))
+    rows = rows.withColumn("previous", previous).select(
+        *_FEATURE_COLS, "landed_at", "emitted", "n", *[f"{c}_sum" for c in SPANS],
+        *[F.col(f"previous.{c}").alias(f"prev_{c}") for c in MODEL_FEATURES])
+
+    tails = bars.groupBy("symbol").agg(F.max("date").alias("last_date"), F.expr(
+        f"slice(reverse(array_sort(collect_list(struct(date, {', '.join(VALUE_COLS)})))), 1, {TAIL_ROWS})").alias("tail"))
+    sums = rows.groupBy("symbol").agg(F.max_by(F.struct("n", *[F.col(f"{c}_sum").alias(c) for c in SPANS],
+                                                        F.struct(*MARKET_FEATURES).alias("known")), "date").alias("s"))
+    # A symbol may have new bars but no complete one yet; it then has no sums.
+    ended = tails.join(sums, "symbol", "left").select("symbol", "last_date", "tail", "s.*")
+    return rows, state.join(ended.select("symbol"), "symbol", "left_anti").unionByName(ended)
+
+
+def start_feature_stream(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, DataFrame, int], None],
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Extend every symbol's series as bars land.
+
+    ``take(rows, landed, batch_id)`` gets the new indicator rows of each micro-batch and the
+    landed rows themselves. It may be called again for the last batch after a restart.
+    """
+    spark, states, written = stream.sparkSession, f"{checkpoint}/series", []
+
+    def run(landed: DataFrame, batch_id: int) -> None:
+        try:
+            last = spark.read.parquet(states).where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        except AnalysisException:  # the first batch
+            last = None
+        state = spark.createDataFrame([], _STATE) if last is None else spark.read.schema(_STATE).parquet(f"{states}/batch={last}")
+        rows, state = extend_series(landed, state)
+        rows = rows.persist()
+        take(rows.where("emitted"), landed, batch_id)
+        state.write.mode("overwrite").parquet(f"{states}/batch={batch_id}")
+        rows.unpersist()
+        written.append(f"{states}/batch={batch_id}")
+        if len(written) > 2:  # a replay needs only the state before the last batch
+            remove_own(spark, written.pop(0))
+
+    return (stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint}/query")
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def start_market_features(stream: DataFrame, features_path: str, rejects_path: str, checkpoint: str,
-                          trigger: dict | None = None) -> list:
-    """Start the feature stream (appending to a Parquet table) and its rejects stream."""
-    trig = trigger or {"availableNow": True}
-    feats = feature_stream(stream).drop("prev_ema_signal", "prev_volume_z", "prev_atr_norm", "landed_at")
-    q1 = (feats.writeStream.format("parquet").option("path", features_path)
-          .option("checkpointLocation", f"{checkpoint}/features").outputMode("append").trigger(**trig).start())
-    q2 = (rejected_stream(stream).writeStream.format("parquet").option("path", rejects_path)
-          .option("checkpointLocation", f"{checkpoint}/rejects").outputMode("append").trigger(**trig).start())
-    return [q1, q2]
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Append new indicator rows to one table, and rows with an unparseable date to another.
+    Both have a folder for each micro-batch."""
+
+    def take(rows: DataFrame, landed: DataFrame, batch_id: int) -> None:
+        rows.select(*_FEATURE_COLS).write.mode("overwrite").parquet(f"{features_path}/batch={batch_id}")
+        rejected_bars(landed).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+
+    return start_feature_stream(stream, checkpoint, take, trigger)
 
 
 def volume_alerts(features: DataFrame, band: float = 2.0) -> DataFrame:
@@ -201,9 +165,10 @@ def volume_alerts(features: DataFrame, band: float = 2.0) -> DataFrame:
 
 
 def start_volume_alerts(stream: DataFrame, alerts_path: str, checkpoint: str, band: float = 2.0,
-                        trigger: dict | None = None):
+                        trigger: dict | None = None) -> StreamingQuery:
     """Start the alert stream: one row per (symbol, day) whose volume_z leaves the band."""
-    alerts = volume_alerts(feature_stream(stream), band)
-    return (alerts.writeStream.format("parquet").option("path", alerts_path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
+
+    def take(rows: DataFrame, landed: DataFrame, batch_id: int) -> None:
+        volume_alerts(rows, band).write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+
+    return start_feature_stream(stream, checkpoint, take, trigger)

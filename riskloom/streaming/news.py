@@ -12,21 +12,18 @@ Sinks written from ``foreachBatch`` are keyed by the micro-batch id
 restart rewrites the same folder instead of adding rows.
 
 Daily sentiment counts each exact headline once over the whole stream, at its
-first fetch: a per-headline ``applyInPandasWithState`` remembers which
-headlines were already counted and emits the earliest (requested_at,
-response_id, position) row of a new one. The daily store keeps, per date, the
+first fetch. A streaming aggregate keeps that fetch for every headline, and when the
+headline was first and last taken; both are equal in the one micro-batch in which it
+is new. The daily store keeps, per date, the
 count, mean and sum of squared deviations, merged per batch with the parallel
 variance formula, and is written as a new version per batch id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from riskloom.functions.parsing import date_prefix, is_blank, utc_date
@@ -56,22 +53,23 @@ def articles_of(responses: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
                            .when(late, F.lit("late")))
 
 
+def rejected_articles(responses: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Failed calls, and undated and late articles, each with its reason."""
+    failed = responses.filter(~F.coalesce(F.col("status") == "ok", F.lit(False))).select(
+        "response_id", F.lit(None).cast("int").alias("position"), "query_id",
+        F.col("query_text").alias("sector_tag"), "requested_at", F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("string").alias("headline"), F.concat_ws(": ", F.lit("failed call"), F.col("code"),
+                                                                  F.col("message")).alias("reason"))
+    return failed.unionByName(articles_of(responses, late_days).where("reason is not null").select(*failed.columns))
+
+
 def write_ingest_batch(batch: DataFrame, batch_id: int, headlines_path: str, rejects_path: str,
                        late_days: int = LATE_DAYS) -> None:
     """One micro-batch of responses: headlines and rejects, idempotent per batch id."""
     batch = batch.persist()
-    arts = articles_of(batch, late_days).persist()
-    arts.filter(F.col("reason").isNull()).select(*HEADLINE_COLS).write.mode("overwrite").parquet(
+    articles_of(batch, late_days).where("reason is null").select(*HEADLINE_COLS).write.mode("overwrite").parquet(
         f"{headlines_path}/batch={batch_id}")
-    failed = batch.filter(~F.coalesce(F.col("status") == "ok", F.lit(False))).select(
-        "response_id", F.lit(None).cast("int").alias("position"), "query_id",
-        F.col("query_text").alias("sector_tag"), "requested_at", F.lit(None).cast("date").alias("date"),
-        F.lit(None).cast("string").alias("headline"), F.concat_ws(": ", F.lit("failed call"), F.col("code"),
-                                                                  F.col("message")).alias("reason"))
-    rejects = arts.filter(F.col("reason").isNotNull()).select(
-        "response_id", "position", "query_id", "sector_tag", "requested_at", "date", "headline", "reason")
-    failed.unionByName(rejects).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
-    arts.unpersist()
+    rejected_articles(batch, late_days).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
     batch.unpersist()
 
 
@@ -92,32 +90,14 @@ def read_batched(spark: SparkSession, path: str, cols) -> DataFrame:
 
 # ------------------------------------------------------------ daily sentiment
 
-FIRST_SCHEMA = "headline string, date date, requested_at timestamp, response_id long, position int, query_id long"
-
-
-def first_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a headline's earliest row the first time it is seen; remember it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        yield pd.DataFrame(columns=[c.split()[0] for c in FIRST_SCHEMA.split(", ")])
-        return
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(
-        ["requested_at", "response_id", "position"], kind="mergesort")
-    state.update((True,))
-    yield pdf.head(1)[[c.split()[0] for c in FIRST_SCHEMA.split(", ")]]
-
-
-def new_headlines(responses: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    """Headlines counted for the first time, from a stream of responses."""
-    from riskloom.session import ship_package
-
-    ship_package(responses.sparkSession)
-    arts = articles_of(distinct_stream(responses), late_days)
-    kept = arts.filter(F.col("reason").isNull() & ~is_blank("headline"))
-    return kept.select("headline", "date", "requested_at", "response_id", "position", "query_id").groupBy(
-        "headline").applyInPandasWithState(first_fetch, FIRST_SCHEMA, "seen boolean", "append",
-                                           GroupStateTimeout.NoTimeout)
+def first_fetches(responses: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Streaming aggregate: every headline's first fetch by (requested_at, response_id,
+    position), and when it was first and last taken."""
+    kept = articles_of(slim_responses(responses), late_days).where(F.col("reason").isNull() & ~is_blank("headline"))
+    fetch = F.struct("requested_at", "response_id", "position", "date", "query_id")
+    # The current time is one and the same throughout a micro-batch, also when it is run again.
+    return kept.withColumn("taken", F.current_timestamp()).groupBy("headline").agg(
+        F.min(fetch).alias("fetch"), F.min("taken").alias("first_taken"), F.max("taken").alias("last_taken"))
 
 
 def _latest_version(spark: SparkSession, store: str) -> int | None:
@@ -167,8 +147,17 @@ def update_daily_store(batch: DataFrame, batch_id: int, store: str, terms: DataF
         f"{store}/_versions/batch={batch_id}")
 
 
-def start_daily_sentiment(responses: DataFrame, terms: DataFrame, store: str, checkpoint: str,
-                          trigger: dict | None = None):
-    w = new_headlines(responses).writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-    w = w.foreachBatch(lambda df, bid: update_daily_store(df, bid, store, terms))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+def start_daily_sentiment(responses: DataFrame, terms: DataFrame, store: str, rejects_path: str, checkpoint: str,
+                          late_days: int = LATE_DAYS, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the stream that keeps the daily store, and one that records what it leaves out."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        update_daily_store(batch.where("first_taken = last_taken").select("headline", "fetch.*"), batch_id, store, terms)
+
+    def reject(batch: DataFrame, batch_id: int) -> None:
+        rejected_articles(batch, late_days).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+
+    counted = first_fetches(responses, late_days).writeStream.outputMode("update").foreachBatch(count)
+    rejected = distinct_stream(responses).writeStream.foreachBatch(reject)
+    return [query.option("checkpointLocation", f"{checkpoint}/{name}").trigger(**(trigger or {"availableNow": True})).start()
+            for name, query in (("headlines", counted), ("rejects", rejected))]

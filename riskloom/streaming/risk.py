@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.model import RiskModel, predict
 from riskloom.plans.history import upsert_store
-from riskloom.streaming.market import feature_stream
+from riskloom.streaming.market import start_feature_stream
 
 
 def score_batch(batch: DataFrame, batch_id: int, model: RiskModel, history_store: str) -> None:
@@ -39,9 +40,7 @@ def score_batch(batch: DataFrame, batch_id: int, model: RiskModel, history_store
 
 
 def start_risk_history(stream: DataFrame, model: RiskModel, history_store: str, checkpoint: str,
-                       trigger: dict | None = None):
+                       trigger: dict | None = None) -> StreamingQuery:
     """Start the stream that scores each completed day into the history store."""
-    feats = feature_stream(stream)
-    return (feats.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-            .foreachBatch(lambda df, bid: score_batch(df, bid, model, history_store))
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return start_feature_stream(
+        stream, checkpoint, lambda rows, _, batch_id: score_batch(rows, batch_id, model, history_store), trigger)
