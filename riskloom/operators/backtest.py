@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import plan_unions_safely
+
 
 def risk_off_backtest(bars: DataFrame, current: DataFrame) -> DataFrame:
     """Holding a symbol always, against leaving it after each High prediction.
@@ -15,6 +17,7 @@ def risk_off_backtest(bars: DataFrame, current: DataFrame) -> DataFrame:
     Bars with a close of 0 or less are left out, and days without a return or a prediction.
     No costs or interest.
     """
+    plan_unions_safely(bars.sparkSession)
     series = Window.partitionBy("symbol").orderBy("date")
     closes = bars.where("close > 0").select("symbol", "date", (F.col("close") / F.lag("close").over(series) - 1).alias("r"))
     # On one date the return comes before the prediction and so doesn't see it.

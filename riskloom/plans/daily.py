@@ -14,7 +14,7 @@ from riskloom.operators.history import align_predictions, current_records
 from riskloom.operators.labels import risk_labels
 from riskloom.operators.metrics import crisis_backtest
 from riskloom.operators.model import predict
-from riskloom.plans.history import read_store, upsert_store
+from riskloom.plans.history import HistoryStore
 from riskloom.plans.model import explain, load_or_train
 
 
@@ -27,7 +27,7 @@ class DailyRun:
 
 
 def daily_risk_run(spark: SparkSession, features: DataFrame, signals: DataFrame | None, as_of,
-                   model_location: str, history_store: str, output_location: str,
+                   model_location: str, history: HistoryStore, output_location: str,
                    retrain: bool = False, use_sentiment: bool = True, backtest: bool = False,
                    crisis_windows: DataFrame | None = None, run_ts: dt.datetime | None = None) -> DailyRun:
     """Score ``as_of`` for every symbol that has a training row that day.
@@ -50,7 +50,7 @@ def daily_risk_run(spark: SparkSession, features: DataFrame, signals: DataFrame
     model = fitted.model
     day = training.filter(F.col("date") == F.lit(as_of).cast("date"))
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    run_id_row = read_store(spark, history_store).agg(F.max("run_id")).first()
+    run_id_row = history.read().agg(F.max("run_id")).first()
     run_id = (run_id_row[0] or 0) + 1
     scored = predict(model, day)
     records = scored.select(
@@ -60,10 +60,10 @@ def daily_risk_run(spark: SparkSession, features: DataFrame, signals: DataFrame
     records = records.persist()
     attr_loc = f"{output_location}/attributions/as_of={as_of}"
     explain(model, day).write.mode("overwrite").parquet(attr_loc)
-    upsert_store(spark, history_store, records.drop("risk_name"), replace_days=True)
+    history.upsert(records.drop("risk_name"), replace_days=True)
     bt_loc = None
     if backtest and crisis_windows is not None:
-        current = current_records(read_store(spark, history_store))
+        current = current_records(history.read())
         aligned = align_predictions(current, risk_labels(features))
         bt_loc = f"{output_location}/crisis_backtest"
         crisis_backtest(aligned, crisis_windows).write.mode("overwrite").parquet(bt_loc)

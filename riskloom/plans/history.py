@@ -1,60 +1,52 @@
-"""A file-backed risk history with per-day upserts.
-
-The store is a Parquet table partitioned by as_of_date. An upsert reads only
-the partitions of the days the batch touches, merges the batch in (the batch
-record wins per key), writes the merged rows to a staging folder, and then
-replaces exactly those partitions with a dynamic partition overwrite. Staging
-first means the overwrite never reads the files it replaces. Rerunning the
-same batch yields the same rows. One writer at a time is assumed.
+"""A risk history with keyed upserts that leave the landed log as it is.
+
+An upsert writes only its own records, as a folder of their own. Reading puts them over the
+log: of each (symbol, day) the last upsert counts, and an upsert may own whole days. So a
+daily run writes one day, however long the history, and a stopped write is never read.
+Once upserts are many, :meth:`HistoryStore.read` can be written out as the new log.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
-
-from riskloom.operators.history import HISTORY_COLS, upsert_history
-from riskloom.session import remove_own
-
-
-def _by_day(df: DataFrame) -> DataFrame:
-    """Cluster rows by day across all cores, so a partitioned write makes one
-    file per day instead of one per task and day."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "as_of_date")
-
-
-def seed_store(history: DataFrame, store: str) -> None:
-    """Copy a history table into a new store (partitioned by day)."""
-    _by_day(history.select(*HISTORY_COLS)).write.mode("overwrite").partitionBy("as_of_date").parquet(store)
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*HISTORY_COLS)
-
-
-def upsert_store(spark: SparkSession, store: str, batch: DataFrame, replace_days: bool = False) -> None:
-    """Merge ``batch`` into the store, rewriting only the days it touches.
-
-    By default the merge is per (symbol, day): the batch's record replaces that
-    key and other records of the day stay. With ``replace_days`` the batch owns
-    its days: their previous records are dropped, as when a daily run is rerun.
-    """
-    batch = batch.select(*HISTORY_COLS).persist()
-    if batch.isEmpty():
-        batch.unpersist()
-        return
-    days = batch.select("as_of_date").distinct()
-    try:
-        # a semi-join on the partition column: dynamic partition pruning reads only those days
-        existing = read_store(spark, store).join(days, on="as_of_date", how="left_semi")
-    except AnalysisException:
-        existing = batch.limit(0)
-    merged = batch if replace_days else upsert_history(existing, batch)
-    staging = f"{store.rstrip('/')}__staging_{uuid.uuid4().hex[:10]}"
-    _by_day(merged).write.mode("overwrite").partitionBy("as_of_date").parquet(staging)
-    (_by_day(spark.read.parquet(staging).select(*HISTORY_COLS)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(store))
-    remove_own(spark, staging)
-    batch.unpersist()
+import time
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskloom.operators.history import HISTORY_COLS, KEY, current_records
+from riskloom.session import newest_version, plan_unions_safely
+
+
+@dataclass(frozen=True)
+class HistoryStore:
+    """The log ``base`` and the upserts below ``path``. One writer at a time is assumed."""
+
+    base: DataFrame
+    path: str
+
+    def upsert(self, batch: DataFrame, replace_days: bool = False, number: int | None = None) -> None:
+        """Put ``batch`` over the history; of repeated keys in it, the latest record counts.
+
+        By default a record replaces that (symbol, day) and others of the day stay. With
+        ``replace_days`` the batch owns its days, as when a daily run is rerun. Upserts are
+        ordered by ``number``, the time unless it is given; the same number replaces.
+        """
+        rows = current_records(batch.select(*HISTORY_COLS), with_count=False).withColumn("whole_day", F.lit(replace_days))
+        number = time.time_ns() if number is None else number
+        rows.write.mode("overwrite").parquet(f"{self.path}/upsert={number:020d}")
+
+    def read(self) -> DataFrame:
+        """The log without what upserts replaced, and their records."""
+        spark, base = self.base.sparkSession, self.base.select(*HISTORY_COLS)
+        plan_unions_safely(spark)
+        if newest_version(spark, f"{self.path}/upsert=*") is None:
+            return base
+        rows = spark.read.parquet(self.path).withColumn("upsert", F.col("upsert").cast("decimal(20,0)"))
+        of_day = F.max(F.when(F.col("whole_day"), F.col("upsert"))).over(Window.partitionBy("as_of_date"))
+        last = F.max("upsert").over(Window.partitionBy(*KEY))
+        rows = rows.withColumns({"of_day": of_day, "last": last})
+        rows = rows.where("upsert = last and (of_day is null or upsert >= of_day)")
+        days = rows.where("of_day is not null").select("as_of_date").distinct()
+        kept = base.join(days, "as_of_date", "left_anti").join(rows.select(*KEY), list(KEY), "left_anti")
+        return kept.select(*HISTORY_COLS).unionByName(rows.select(*HISTORY_COLS))

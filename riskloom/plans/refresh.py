@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.ewm import block_length
 from riskloom.operators.indicators import MARKET_FEATURES, market_indicators
-from riskloom.session import newest_version
+from riskloom.session import newest_version, plan_unions_safely
 from riskloom.sources.bars import VALUE_COLS, latest_deliveries, rejected_bars, typed_values
 from riskloom.sources.tables import SCHEMAS
 from riskloom.sources.versions import new_version
@@ -96,6 +96,7 @@ def refresh_features(spark: SparkSession, deliveries: DataFrame, store: str) ->
     change, and older deliveries that arrive late replace nothing. Rows with an unparseable
     date are set aside. The first refresh of an empty store builds it.
     """
+    plan_unions_safely(spark)
     deliveries = deliveries.select(*SCHEMAS["bars_raw"].fieldNames())
     old_bars, old_features = _newest(spark, store, "bars"), _newest(spark, store, "features")
     bars, changed = _merged_bars(old_bars, deliveries)

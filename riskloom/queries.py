@@ -33,7 +33,7 @@ from riskloom.operators.model import predict
 from riskloom.plans import market as market_job
 from riskloom.plans import news as news_job
 from riskloom.plans.daily import daily_risk_run
-from riskloom.plans.history import seed_store
+from riskloom.plans.history import HistoryStore
 from riskloom.plans.model import explain, load_or_train, stored_training
 from riskloom.plans.refresh import refresh_features
 from riskloom.session import new_location, stable_location
@@ -383,8 +383,7 @@ def daily_risk_run_query(spark, d):
     features = _features(spark, d)
     signals = _signals(spark, d)
     as_of = training_rows(spark, d).agg(F.max("date")).first()[0]
-    store = new_location(spark, "risk-history")
-    seed_store(read_table(spark, d, "risk_history"), store)
+    store = HistoryStore(read_table(spark, d, "risk_history"), new_location(spark, "risk-history"))
     out = new_location(spark, "daily-run")
     names = [*MODEL_FEATURES, *sentiment.SIGNALS]
     run = daily_risk_run(spark, features, signals, as_of, model_store_location(spark, d, names), store, out,
@@ -568,19 +567,16 @@ def risk_history_current(spark, d):
 
 def upsert_risk_history(spark, d):
     """Merge a rerun of the latest recorded day (classes shifted, a day later) into
-    a file-backed copy of the history, then read its current records."""
-    from riskloom.plans.history import read_store, upsert_store
-
+    the history, then read its current records."""
     history = read_table(spark, d, "risk_history")
-    store = new_location(spark, "risk-history")
-    seed_store(history, store)
-    cur = hist.current_records(read_store(spark, store))
+    store = HistoryStore(history, new_location(spark, "risk-history"))
+    cur = hist.current_records(history)
     last = cur.agg(F.max("as_of_date")).first()[0]
     batch = cur.filter(F.col("as_of_date") == F.lit(last)).select(
         "symbol", "as_of_date", "run_id", ((F.col("predicted_class") + 1) % 3).cast("int").alias("predicted_class"),
         "p_low", "p_medium", "p_high", "model_version", (F.col("run_ts") + F.expr("INTERVAL 1 DAY")).alias("run_ts"))
-    upsert_store(spark, store, batch)
-    return hist.current_records(read_store(spark, store), with_count=False)
+    store.upsert(batch)
+    return hist.current_records(store.read(), with_count=False)
 
 
 def align_predictions(spark, d):

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_UNION_KEY = "spark.sql.unionOutputPartitioning"
 
 
 def local_session(app_name: str = "riskloom", cores: int | None = None,
@@ -35,14 +36,26 @@ def local_session(app_name: str = "riskloom", cores: int | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config(_UNION_KEY, "false")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def plan_unions_safely(spark: SparkSession) -> None:
+    """Make Spark deal the rows of a union anew before they are grouped.
+
+    Spark 4.1 takes a union for partitioned by the keys that both sides were partitioned by,
+    even where adaptive execution has changed one of them, and then splits groups in two.
+    All that reads tables or stores results here calls this first.
+    """
+    spark.conf.set(_UNION_KEY, "false")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for persisted state, created on first use when unset."""
+    plan_unions_safely(spark)
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskloom.session import plan_unions_safely
+
 ARTICLE = T.StructType([
     T.StructField("source", T.StructType([
         T.StructField("id", T.StringType()),
@@ -96,4 +98,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table from ``base_dir`` with its declared schema."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known: {sorted(SCHEMAS)}")
+    plan_unions_safely(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

@@ -31,7 +31,7 @@ from riskloom.functions.ewm import decay, with_adjusted_ewms
 from riskloom.functions.parsing import trade_date
 from riskloom.operators.dataset import MODEL_FEATURES
 from riskloom.operators.indicators import MARKET_FEATURES, rolling_indicators
-from riskloom.session import remove_own
+from riskloom.session import plan_unions_safely, remove_own
 from riskloom.sources.bars import VALUE_COLS, rejected_bars, typed_values
 
 #: Bars kept for each symbol; the longest window takes 21 returns.
@@ -125,6 +125,7 @@ def start_feature_stream(stream: DataFrame, checkpoint: str, take: Callable[[Dat
     landed rows themselves. It may be called again for the last batch after a restart.
     """
     spark, states, written = stream.sparkSession, f"{checkpoint}/series", []
+    plan_unions_safely(spark)
 
     def run(landed: DataFrame, batch_id: int) -> None:
         try:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.model import RiskModel, predict
-from riskloom.plans.history import upsert_store
+from riskloom.plans.history import HistoryStore
 from riskloom.streaming.market import start_feature_stream
 
 
-def score_batch(batch: DataFrame, batch_id: int, model: RiskModel, history_store: str) -> None:
+def score_batch(batch: DataFrame, batch_id: int, model: RiskModel, history: HistoryStore) -> None:
     rows = batch.filter(F.col("prev_ema_signal").isNotNull() & F.col("prev_volume_z").isNotNull()
                         & F.col("prev_atr_norm").isNotNull())
     lagged = rows.select("symbol", "date", F.col("prev_ema_signal").alias("ema_signal"),
@@ -35,12 +35,12 @@ def score_batch(batch: DataFrame, batch_id: int, model: RiskModel, history_store
         F.col("date").alias("as_of_date"), F.col("prediction").alias("predicted_class"),
         "p_low", "p_medium", "p_high", F.lit(model.version).alias("model_version"),
         F.lit(run_ts).cast("timestamp").alias("run_ts"))
-    upsert_store(batch.sparkSession, history_store, records)
+    history.upsert(records, number=batch_id)
     lagged.unpersist()
 
 
-def start_risk_history(stream: DataFrame, model: RiskModel, history_store: str, checkpoint: str,
+def start_risk_history(stream: DataFrame, model: RiskModel, history: HistoryStore, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Start the stream that scores each completed day into the history store."""
     return start_feature_stream(
-        stream, checkpoint, lambda rows, _, batch_id: score_batch(rows, batch_id, model, history_store), trigger)
+        stream, checkpoint, lambda rows, _, batch_id: score_batch(rows, batch_id, model, history), trigger)

@@ -9,7 +9,7 @@ from riskloom.operators.dataset import MODEL_FEATURES, SIGNALS, merge_signals, t
 from riskloom.operators.history import current_records
 from riskloom.operators.model import BoostingParams
 from riskloom.plans.daily import daily_risk_run
-from riskloom.plans.history import read_store, seed_store
+from riskloom.plans.history import HistoryStore
 from riskloom.plans.model import load_or_train
 from riskloom.sources.tables import read_table
 
@@ -25,9 +25,8 @@ def test_daily_run_records_the_day_once(spark, data_dir, scratch):
     training = training_set(merge_signals(features, signals), names)
     assert load_or_train(spark, training, model_loc, names, params=FAST).action == "trained"
     as_of = training.agg(F.max("date")).first()[0]
-    store = f"{scratch}/history"
-    seed_store(read_table(spark, d, "risk_history"), store)
-    before = read_store(spark, store).count()
+    store = HistoryStore(read_table(spark, d, "risk_history"), f"{scratch}/history")
+    before = store.read().count()
     run = daily_risk_run(spark, features, signals, as_of, model_loc, store, f"{scratch}/out",
                          backtest=True, crisis_windows=read_table(spark, d, "crisis_windows"),
                          run_ts=dt.datetime(2030, 1, 1))
@@ -36,7 +35,7 @@ def test_daily_run_records_the_day_once(spark, data_dir, scratch):
     p = rows[["p_low", "p_medium", "p_high"]].to_numpy()
     assert len(rows) > 0 and np.allclose(p.sum(axis=1), 1.0, atol=1e-9)
     assert (np.argmax(p, axis=1) == rows["predicted_class"].to_numpy()).all()
-    cur = current_records(read_store(spark, store)).filter(F.col("as_of_date") == F.lit(as_of)).toPandas()
+    cur = current_records(store.read()).filter(F.col("as_of_date") == F.lit(as_of)).toPandas()
     assert sorted(cur["symbol"]) == sorted(rows["symbol"])
     merged = cur.merge(rows, on="symbol", suffixes=("", "_run"))
     assert (merged["predicted_class"] == merged["predicted_class_run"]).all()
@@ -45,11 +44,31 @@ def test_daily_run_records_the_day_once(spark, data_dir, scratch):
     # a rerun of the same day replaces its records and changes nothing else
     daily_risk_run(spark, features, signals, as_of, model_loc, store, f"{scratch}/out2",
                    run_ts=dt.datetime(2030, 1, 2))
-    after = current_records(read_store(spark, store))
+    after = current_records(store.read())
     assert after.filter(F.col("as_of_date") == F.lit(as_of)).count() == len(rows)
     others_before = current_records(read_table(spark, d, "risk_history")).filter(
         F.col("as_of_date") != F.lit(as_of)).count()
     assert after.filter(F.col("as_of_date") != F.lit(as_of)).count() == others_before
     untouched_rows = read_table(spark, d, "risk_history").filter(F.col("as_of_date") != F.lit(as_of)).count()
-    assert read_store(spark, store).count() == untouched_rows + len(rows)
+    assert store.read().count() == untouched_rows + len(rows)
     assert before >= untouched_rows
+
+
+def test_upserts_lie_over_the_log(spark, scratch):
+    def rows(*found):
+        return spark.createDataFrame([(s, dt.date(2025, 1, day), run, c, None, None, None, "m", dt.datetime(2025, 1, day, hour))
+                                      for s, day, run, c, hour in found],
+                                     "symbol string, as_of_date date, run_id bigint, predicted_class int, p_low double, "
+                                     "p_medium double, p_high double, model_version string, run_ts timestamp")
+
+    def classes():
+        return sorted((r.symbol, r.as_of_date.day, r.predicted_class) for r in store.read().collect())
+
+    store = HistoryStore(rows(("A", 1, 1, 0, 9), ("A", 1, 2, 1, 10), ("A", 2, 3, 0, 9), ("B", 2, 3, 0, 9)), f"{scratch}/upserts")
+    assert classes() == [("A", 1, 0), ("A", 1, 1), ("A", 2, 0), ("B", 2, 0)]
+    store.upsert(rows(("A", 2, 4, 1, 1), ("A", 2, 5, 2, 2)))
+    store.upsert(rows(("C", 3, 6, 1, 1)))
+    assert classes() == [("A", 1, 0), ("A", 1, 1), ("A", 2, 2), ("B", 2, 0), ("C", 3, 1)]
+    store.upsert(rows(("B", 2, 7, 1, 1)), replace_days=True)
+    store.upsert(rows(("D", 2, 8, 0, 1)))
+    assert classes() == [("A", 1, 0), ("A", 1, 1), ("B", 2, 1), ("C", 3, 1), ("D", 2, 0)]
