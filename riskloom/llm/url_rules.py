@@ -26,6 +26,8 @@ MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.8
 #: With fewer pages than this, a rule could be chance.
 MIN_PAGES = 5
+#: Size of the largest table of known runs, 128 MB.
+MOST_BITS = 30
 #: Words in a run that a page and a document can share.
 RUN_WORDS = 8
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -73,6 +75,26 @@ def _runs(words: Column, step: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + i) for i in range(RUN_WORDS)])))
 
 
+def only_known(rows: DataFrame, known: DataFrame, column: str = "run") -> DataFrame:
+    """``rows`` without most of those whose hash is not in ``known``; none that is in it goes.
+
+    The hashes become one bit each in a table of at most ``2**MOST_BITS`` bits, which is
+    small enough to send to every executor whatever the number of hashes. It spares rows the
+    way to an exact join that follows.
+    """
+    bits = min(MOST_BITS, max(18, (8 * known.count()).bit_length()))
+    slot = F.shiftrightunsigned(column, 64 - bits)
+    masks = known.select(F.shiftright(slot, 6).alias("at"), F.expr("1L").alias("one"), slot.bitwiseAND(63).cast("int").alias("bit"))
+    masks = masks.groupBy("at").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("mask"))
+    every = known.sparkSession.range(2 ** (bits - 6)).withColumnRenamed("id", "at").join(masks, "at", "left")
+    pages = every.groupBy(F.shiftright("at", 12).alias("__page")).agg(
+        F.array_sort(F.collect_list(F.struct("at", F.coalesce("mask", F.lit(0)).alias("mask"))))["mask"].alias("__masks"))
+    marked = rows.withColumn("__slot", slot).withColumn("__page", F.shiftright("__slot", 18))
+    mask = F.get("__masks", F.shiftright("__slot", 6).bitwiseAND(4095).cast("int"))
+    met = marked.join(F.broadcast(stored(pages, "known-bits")), "__page").withColumn("__mask", mask)
+    return met.where("getbit(__mask, cast(__slot & 63 as int)) = 1").select(*rows.columns)
+
+
 def page_verdicts(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(page_id, verdict) of the pages whose text labelled documents hold: "allow" where
     it is mostly good (quality 1), else "block".
@@ -93,7 +115,8 @@ def page_verdicts(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     text = F.regexp_replace(F.when(article != "", article).otherwise(F.col("html")), _MARKUP, " ")
     read = pages.where("page_id is not null").select("page_id", _words(text).alias("words"))
     read = read.select("page_id", F.size("words").alias("n_words"), _runs(F.col("words"), 1).alias("runs"))
-    shared = read.select("page_id", "n_words", F.explode_outer("runs").alias("run")).join(held, "run").groupBy("page_id", "run").agg(F.max("n_words").alias("n_words"), F.first("quality").alias("quality"))
+    met = only_known(read.select("page_id", "n_words", F.explode_outer("runs").alias("run")), held)
+    shared = met.join(held, "run").groupBy("page_id", "run").agg(F.max("n_words").alias("n_words"), F.first("quality").alias("quality"))
     page = shared.groupBy("page_id").agg(F.max("n_words").alias("n_words"), F.count("*").alias("n_runs"), F.avg("quality").alias("quality"))
     verdict = F.when(F.col("quality") > 0.5, "allow").otherwise("block")
     return page.where(F.col("n_runs") * RUN_WORDS * 2 > F.col("n_words")).select("page_id", verdict.alias("verdict"))

@@ -1,6 +1,6 @@
 import random
 
-from riskloom.llm.url_rules import judge_urls, page_verdicts
+from riskloom.llm.url_rules import judge_urls, only_known, page_verdicts
 
 
 def judged(spark, urls, known=()):
@@ -62,5 +62,15 @@ def test_pages_take_the_quality_of_documents_with_their_text(spark, corpus):
     assert got == [(0, "allow"), (1, "block"), (2, "block"), (5, "allow"), (9, "block")]
 
 
+def test_known_hashes_are_never_left_out(spark, corpus):
+    corpus([])
+    rows = spark.range(60_000).selectExpr("id", "xxhash64(id) run")
+    for every, most in ((7, 0.35), (10**6, 0.01)):
+        known = rows.where(f"id % {every} = 3")
+        found = only_known(rows, known)
+        assert known.join(found, "id", "left_anti").count() == 0 and found.count() < most * 60_000
+    assert only_known(rows, rows.limit(0)).count() == 0
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}
