@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.shared import read_table
@@ -23,10 +23,10 @@ from riskloom.session import ship_package
 #: Texts are compressed in blocks of this many bytes, so that the dictionary matters throughout.
 BLOCK = 512
 DICTIONARY_BYTES = 1 << 16
-#: A document gives the dictionaries at most this many blocks, spread evenly over its text.
-BLOCKS_PER_EXAMPLE = 16
 #: Labelled rows to learn from at most; half build dictionaries, half calibrate.
 SAMPLE_ROWS = 16_000
+#: The whole texts of the rows that build dictionaries have at most this many bytes together.
+EXAMPLE_BYTES = 1 << 25
 ACCEPTED = 0.3
 
 
@@ -113,7 +113,9 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
     """Learn from ``labels`` (doc_id, quality: 1 good, 0 bad) and their documents.
 
     At most ``sample_rows`` labelled rows are used, chosen by a hash of their id, so
-    training costs the same for any corpus. Rows without a label are left out, as are
+    training costs the same for any corpus. Of those that build dictionaries, only as many
+    are taken as fit ``EXAMPLE_BYTES`` with their whole texts, and none that alone has more
+    than a sixteenth of it. Rows without a label are left out, as are
     labels without a document. With one class only, or none, every text scores that
     class's share (half, if there are no labels).
     """
@@ -122,11 +124,12 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).withColumn("calibrates", F.xxhash64(F.lit(1), "doc_id") % 2 == 0)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    last = F.ceil(F.octet_length("text") / BLOCK).cast("int") - 1
-    steps = F.least(F.lit(BLOCKS_PER_EXAMPLE - 1), last)
-    spread = F.transform(F.sequence(F.lit(0), steps), lambda i: F.floor(i * last / F.greatest(steps, F.lit(1))).cast("int"))
-    blocks = rows.where("not calibrates and octet_length(text) > 0").select("doc_id", "quality", F.encode("text", "utf-8").alias("bytes"), spread.alias("places"))
-    blocks = blocks.select("doc_id", "quality", "bytes", F.explode("places").alias("n"))
+    sizes = rows.where("not calibrates").groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))  # over the chosen rows only
+    fitting = sizes.where(F.col("size") <= EXAMPLE_BYTES // 16).withColumn("so_far", so_far).where(F.col("so_far") <= EXAMPLE_BYTES)
+    examples = rows.where("not calibrates and octet_length(text) > 0").join(F.broadcast(fitting.select("doc_id")), "doc_id")
+    places = F.expr(f"sequence(0, (octet_length(text) - 1) div {BLOCK})")
+    blocks = examples.select("doc_id", "quality", F.encode("text", "utf-8").alias("bytes"), F.explode(places).alias("n"))
     blocks = blocks.select("doc_id", "quality", "n", F.expr(f"substring(bytes, n * {BLOCK} + 1, {BLOCK})").alias("block"))
     examples = sorted(map(tuple, blocks.collect()))
     good, bad = (_dictionary([bytes(x[3]) for x in examples if x[1] == label]) for label in (1, 0))
