@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import decimal_or_null, trade_date, utc_date
+from riskloom.functions.stats import correlation
 from riskloom.sources.bars import VALUE_COLS
 
 BENCHMARK = "^ZXC50"
@@ -82,13 +83,12 @@ def index_beta(returns: DataFrame, benchmark: str = BENCHMARK, min_days: int = 6
     x, y = F.when(both, F.col("returns")), F.when(both, F.col("__rb"))
     agg = joined.groupBy("symbol").agg(
         F.count(y).alias("common_days"), F.covar_samp(x, y).alias("__cov"),
-        F.var_samp(y).alias("__var"), F.corr(x, y).alias("__corr"),
-        F.var_samp(x).alias("__varx"))
+        F.var_samp(y).alias("__var"), correlation(x, y).alias("__corr"))
     ok = (F.col("common_days") >= min_days) & (F.col("__var") > 0)
     return agg.select(
         "symbol", "common_days",
         F.when(ok, F.col("__cov") / F.col("__var")).alias("beta"),
-        F.when(ok & (F.col("__varx") > 0), F.col("__corr")).alias("correlation"))
+        F.when(ok, F.col("__corr")).alias("correlation"))
 
 
 def max_drawdown(bars: DataFrame) -> DataFrame:

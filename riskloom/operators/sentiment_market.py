@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.stats import correlation
 from riskloom.operators.sentiment import SIGNALS
 
 
-def correlation(x: str, y: str) -> Column:
-    """Pearson correlation as an aggregate; NULL where one side never changes, for which
-    Spark's own ``corr`` fails with a division by zero."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-
-
 def lead_lag_correlation(daily: DataFrame, bench_returns: DataFrame, max_lag: int = 5) -> DataFrame:
     """Pearson correlation of sent_mean on trading day T_i with the return at T_(i+k).
 

@@ -286,8 +286,8 @@ def walk_forward_folds_query(spark, d):
 
 
 def class_weights_query(spark, d):
-    t = training_rows(spark, d)
-    return class_weights(t, walk_forward_folds(t.select("date")))
+    rows = build_training_set(spark, d)  # read from files, as both the folds and the counts need it
+    return class_weights(rows, walk_forward_folds(rows.select("date")))
 
 
 def scale_features_query(spark, d):

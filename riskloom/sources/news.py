@@ -58,11 +58,6 @@ def scan_news(responses: DataFrame) -> DataFrame:
     return _articles(responses).filter(F.col("date").isNotNull()).select(*HEADLINE_COLS)
 
 
-def articles_with_instant(responses: DataFrame) -> DataFrame:
-    """scan_news rows plus the raw publishedAt text (for instant-level ordering)."""
-    return _articles(responses).filter(F.col("date").isNotNull())
-
-
 def undated_articles(responses: DataFrame) -> DataFrame:
     """Articles of ok responses rejected for lack of a valid publishedAt date."""
     return (_articles(responses).filter(F.col("date").isNull())
