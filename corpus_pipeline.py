@@ -6,6 +6,8 @@ the shared work folder and read from there by the next.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are told apart by a number of their own, so repeated and missing ids count too.
     Different texts under one id all stay; of empty texts, each id keeps one.
     """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"), n=5, similarity=0.8)
-    members = stored(groups.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row"), "group-members")
+    taken = {name.lower() for name in docs.columns}
+    number = next(name for name in ("row" + "_" * i for i in count()) if name not in taken)
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col(number).alias("doc_id"), "text"), n=5, similarity=0.8)
+    known = rows.select(F.col(number).alias("row"), "doc_id")
+    members = stored(groups.withColumnRenamed("doc_id", "row").join(known, "row"), "group-members")
     empty_id = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     group = F.when(empty_id.isNull(), F.col("component_id"))
     first = members.groupBy(empty_id, group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
-    others = members.select("row").join(first, "row", "left_anti")
-    return rows.join(others, "row", "left_anti").select(docs.columns)
+    others = members.select("row").join(first, "row", "left_anti").withColumnRenamed("row", number)
+    return rows.join(others, number, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
