@@ -26,15 +26,20 @@ def test_stages_remove_what_they_are_for_and_keep_the_rest(spark, corpus, scratc
     assert item not in clean[304].text and clean[6].text == texts[6]
     assert tokens.keys() == single.keys() and all(len(r.ids) == r.n_tokens for r in tokens.values())
 
+    none = spark.read.parquet(f"{scratch}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        none = stage(spark, none, scratch)
+    assert none.count() == 0
+
 
 def test_one_row_of_each_group_stays_whole(spark, scratch):
     rng = random.Random(5)
     prose = lambda: " ".join(f"word{rng.randrange(5000)}" for _ in range(80))
     twice, unnamed, near, other, revised = (prose() for _ in range(5))
     rows = [(1, twice), (1, twice), (None, twice), (None, unnamed), (None, unnamed), (7, near), (None, near + " more"), (4, near), (3, other), (3, revised), (8, ""), (8, ""), (9, "")]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id bigint, text string, row string")
     single = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
     expected = {(1, twice), (None, unnamed), (4, near), (3, other), (3, revised), (8, ""), (9, "")}
-    kept = list(map(tuple, single.collect()))
+    kept = [(r.doc_id, r.text) for r in single.where("row = 'own'").collect()]
     assert len(kept) == len(expected) and set(kept) == expected
     assert {r.text for r in corpus_pipeline.cut_repeated_passages(spark, single, scratch).collect()} == {text for _, text in expected}
