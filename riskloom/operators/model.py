@@ -13,8 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.dataset import MODEL_FEATURES, walk_forward_folds
 from riskloom.operators.labels import CLASSES, risk_name
 from riskloom.operators.metrics import log_loss
-from riskloom.operators.trees import BoostingParams, Ensemble, fit_trees
+from riskloom.operators.trees import BoostingParams, Ensemble, fit_class
 from riskloom.session import newest_version, ship_package
 
 #: The number of the fit on all rows; folds count from 1.
@@ -47,22 +47,26 @@ class RiskModel:
     extra: dict = field(default_factory=dict)
 
 
-def _step(c: str) -> F.Column:
+def value_step(c: str) -> F.Column:
     """The number of the step that a value rounds to, on a scale that is even near 0 and has
     about a thousand steps for each factor of e further out. It is the same for all data."""
     x = F.col(c).cast("double")
     return F.round(F.signum(x) * F.asinh(F.abs(x) / 1e-4) * 1024)
 
 
+def cuts_from_steps(at: np.ndarray) -> np.ndarray:
+    """Cuts half-way between two steps, so a tiny change of a value moves it over none."""
+    return np.unique(np.sinh((np.floor(at) + 0.5) / 1024) * 1e-4)
+
+
 def _bin_edges(rows: DataFrame, names: Sequence[str], params: BoostingParams) -> dict[int, list[np.ndarray]]:
     """For each fit and feature, cuts that deal its rows evenly over the bins.
 
     Quantiles are taken of rounded values, of which there are few enough to count them all.
-    Cuts lie half-way between two steps, so a tiny change of a value moves it over none.
     """
     at = F.array(*[F.lit(i / params.max_bins) for i in range(1, params.max_bins)])
-    found = rows.groupBy("fit").agg(*[F.percentile(_step(c), at).alias(c) for c in names]).collect()
-    return {r.fit: [np.unique(np.sinh((np.floor(r[c]) + 0.5) / 1024) * 1e-4) for c in names] for r in found}
+    found = rows.groupBy("fit").agg(*[F.percentile(value_step(c), at).alias(c) for c in names]).collect()
+    return {r.fit: [cuts_from_steps(r[c]) for c in names] for r in found}
 
 
 @dataclass
@@ -95,10 +99,12 @@ def merged_cells(rows: DataFrame, names: Sequence[str], params: BoostingParams =
     return Cells(cells, edges)
 
 
-def fit_cells(groups: Sequence[Cells], params: BoostingParams = BoostingParams()) -> dict[int, list[Ensemble]]:
+def fit_cells(groups: Sequence[Cells], params: BoostingParams | Mapping[int, BoostingParams] = BoostingParams()
+              ) -> dict[int, list[Ensemble]]:
     """One ensemble per class for every fit in ``groups``, whose fits have different numbers.
 
-    Rows are weighted so that the classes present in a fit count the same.
+    Rows are weighted so that the classes present in a fit count the same. ``params`` are the
+    settings of all fits, or of each by its number.
     """
     edges = {fit: own for cells in groups for fit, own in cells.edges.items()}
     place = {fit: i * len(CLASSES) for i, fit in enumerate(sorted(edges))}
@@ -111,13 +117,9 @@ def fit_cells(groups: Sequence[Cells], params: BoostingParams = BoostingParams()
         if not parts or not sum(map(len, parts)):
             return
         cells = pd.concat(parts, ignore_index=True)
-        bins, label, n = np.stack(cells["bins"]), cells["risk_label"].to_numpy(), cells["n"].to_numpy()
-        order = np.lexsort((label, *bins.T))
-        bins, label, n = bins[order].astype(np.int64), label[order], n[order]
-        rows = np.bincount(label, n, len(CLASSES))
-        weight = n.sum() / ((rows > 0).sum() * rows[label])
         number, one = int(cells["fit"].iloc[0]), int(cells["class"].iloc[0])
-        nodes = fit_trees(bins, edges[number], n, (label == one).astype(float), weight, params).nodes()
+        nodes = fit_class(np.stack(cells["bins"]), edges[number], cells["risk_label"].to_numpy(), cells["n"].to_numpy(),
+                          one, len(CLASSES), params if isinstance(params, BoostingParams) else params[number]).nodes()
         nodes.insert(0, "class", one)
         nodes.insert(0, "fit", number)
         yield nodes
@@ -203,7 +205,7 @@ def train_risk_model(training: DataFrame, feature_names: Sequence[str] = MODEL_F
     facts = training_fingerprint(base, names)
     end = dt.date.fromisoformat(facts["train_end"]) if facts["train_end"] else None
     model = RiskModel(fitted.pop(FINAL), names, facts["trained_rows"], end,
-                      extra={"fingerprint": facts["fingerprint"]})
+                      extra={"fingerprint": facts["fingerprint"], "settings": asdict(params)})
     if not validate:
         return TrainingResult(model)
     held_out = base.join(folds.filter(F.col("role") == "validation").select("date", "fold"), "date")
@@ -239,7 +241,7 @@ def save_model(spark: SparkSession, result: TrainingResult, location: str) -> No
     meta = {"feature_names": model.feature_names, "trained_rows": model.trained_rows,
             "train_end": str(model.train_end) if model.train_end is not None else None,
             "version": model.version, "validated": result.fold_metrics is not None,
-            "fingerprint": model.extra.get("fingerprint")}
+            "fingerprint": model.extra.get("fingerprint"), "settings": model.extra.get("settings")}
     if result.fold_metrics is not None:
         result.out_of_fold.write.parquet(f"{version}/out_of_fold")
         result.fold_metrics.write.parquet(f"{version}/fold_metrics")
@@ -265,4 +267,4 @@ def load_model(spark: SparkSession, location: str) -> RiskModel:
     models = ensembles(spark.read.schema(_NODES).parquet(f"{meta['path']}/trees").toPandas())[FINAL]
     end = dt.date.fromisoformat(meta["train_end"]) if meta["train_end"] else None
     return RiskModel(models, list(meta["feature_names"]), int(meta["trained_rows"]), end, meta["version"],
-                     {"fingerprint": meta["fingerprint"]})
+                     {"fingerprint": meta["fingerprint"], "settings": meta.get("settings")})

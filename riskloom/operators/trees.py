@@ -54,6 +54,10 @@ class Ensemble:
             out += value[node]
         return out
 
+    def after(self, rounds: int) -> Ensemble:
+        """The ensemble as it was after the first ``rounds`` trees."""
+        return Ensemble(*(table[:rounds + 1] for table in (self.feature, self.threshold, self.value, self.rows)))
+
     def nodes(self) -> pd.DataFrame:
         """One row per node that exists."""
         tree, node = np.nonzero(self.rows)
@@ -137,3 +141,14 @@ def fit_trees(bins: np.ndarray, edges: list[np.ndarray], count: np.ndarray, y: n
         margin += tree[2][leaf]
         trees.append(tuple(tree))
     return Ensemble(*(np.stack(part) for part in zip(*trees)))
+
+
+def fit_class(bins: np.ndarray, edges: list[np.ndarray], label: np.ndarray, count: np.ndarray, one: int, classes: int,
+              params: BoostingParams) -> Ensemble:
+    """The ensemble that tells label ``one`` from the others, as :func:`fit_trees`. Cells are
+    weighted so that the classes present count the same."""
+    order = np.lexsort((label, *bins.T))  # sums, and so the trees, don't depend on the order of the cells
+    bins, label, count = bins[order].astype(np.int64), label[order], count[order]
+    rows = np.bincount(label, count, classes)
+    weight = count.sum() / ((rows > 0).sum() * rows[label])
+    return fit_trees(bins, edges, count, (label == one).astype(float), weight, params)

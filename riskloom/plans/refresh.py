@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.ewm import block_length
 from riskloom.operators.indicators import MARKET_FEATURES, market_indicators
 from riskloom.session import newest_version, plan_unions_safely
-from riskloom.sources.bars import VALUE_COLS, latest_deliveries, rejected_bars, typed_values
+from riskloom.sources.bars import VALUE_COLS, later_delivery, latest_deliveries, rejected_bars
 from riskloom.sources.tables import SCHEMAS
 from riskloom.sources.versions import new_version
 
@@ -52,8 +52,8 @@ def _merged_bars(old: DataFrame | None, deliveries: DataFrame) -> tuple[DataFram
         bars = new.withColumn("filled", values)
         return bars, bars.select(*_KEYS, F.lit(True).alias("added"))
     both = new.withColumnRenamed("latest", "new").join(old, _KEYS, "left")
-    before, after = F.struct(*typed_values("latest")), F.struct(*typed_values("current"))
-    current = both.withColumn("current", F.greatest("new", "latest"))
+    before, after = [F.struct(*[F.col(f"{side}.{c}") for c in VALUE_COLS]) for side in ("latest", "current")]
+    current = both.withColumn("current", later_delivery("new", "latest"))
     changed = current.where(F.col("latest").isNull() | ~before.eqNullSafe(after))
     touched = current.select(*_KEYS, F.col("current").alias("latest"), "filled")
     bars = old.join(new.select(*_KEYS), _KEYS, "left_anti").unionByName(touched)
@@ -68,8 +68,8 @@ def _from_change_on(table: DataFrame, first: DataFrame, rows_before: int) -> Dat
 
 
 def _filled_bars(bars: DataFrame, first: DataFrame) -> DataFrame:
-    known = [F.when(F.col("date") < F.col("first"), F.col(f"filled.{c}")).otherwise(typed)
-             for c, typed in zip(VALUE_COLS, typed_values())]
+    known = [F.when(F.col("date") < F.col("first"), F.col(f"filled.{c}")).otherwise(F.col(f"latest.{c}"))
+             for c in VALUE_COLS]
     filled = [_last_known(v).alias(c) for c, v in zip(VALUE_COLS, known)]
     own = _from_change_on(bars, first, 1).withColumn("filled", F.struct(*filled))
     return own.where("date >= first").select(*_KEYS, "latest", "filled")

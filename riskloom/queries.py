@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import explain as explain_ops
 from riskloom.operators import history as hist
 from riskloom.operators import market as mkt
-from riskloom.operators import (backtest, metrics, news, plausibility, sentiment, sentiment_market,
+from riskloom.operators import (backtest, coverage, metrics, model_studies, news, plausibility, sentiment, sentiment_market,
                                 validation)
 from riskloom.operators.clean import complete_bars, drop_incomplete, forward_fill
 from riskloom.operators.dataset import (MODEL_FEATURES, class_weights, lag_features, merge_signals,
@@ -29,7 +29,7 @@ from riskloom.operators.indicators import (EXTENDED_FEATURES, extended_indicator
                                            with_realized_vol, with_returns, with_true_range_atr, with_volume_z)
 from riskloom.operators.labels import (approx_thresholds, label_distribution, regime_spells, regime_transitions,
                                        risk_labels, risk_thresholds)
-from riskloom.operators.model import predict
+from riskloom.operators.model import BoostingParams, predict
 from riskloom.plans import market as market_job
 from riskloom.plans import news as news_job
 from riskloom.plans.daily import daily_risk_run
@@ -407,6 +407,31 @@ def replay_crises(spark, d):
     return validation.replay_crises(_stored_features(spark, d), read_table(spark, d, "crisis_windows"))
 
 
+def forecast_horizon(spark, d):
+    """How many trading days ahead the model sees, against repeating the last known class."""
+    return model_studies.forecast_horizon(_stored_features(spark, d))
+
+
+def tune_risk_model(spark, d):
+    """Settings ranked by walk-forward log loss. The best is fitted on all rows and stored
+    apart from the default model."""
+    training = build_training_set(spark, d)
+    ranked = model_studies.compare_settings(training)
+    best = ranked.where("rank = 1").first()
+    if best:
+        params = BoostingParams(rounds=best.rounds, learning_rate=best.learning_rate, max_depth=best.max_depth)
+        load_or_train(spark, training, stable_location(spark, "tuned-risk-model", d), retrain=True, params=params)
+    return ranked
+
+
+def train_symbol_models(spark, d):
+    """A stored model for every instrument, each compared with the one trained on all together."""
+    pooled = out_of_fold_predictions_query(spark, d).select("symbol", "date", "risk_label", "prediction")
+    training = build_training_set(spark, d)
+    stored = replace_table(model_studies.fit_symbol_models(training), stable_location(spark, "symbol-models", d))
+    return model_studies.own_against_pooled(training, stored, pooled)
+
+
 def compare_feature_sets(spark, d):
     """Walk-forward scores of the model with and without news signals; each set's mean
     accuracy is written beside them."""
@@ -473,6 +498,11 @@ def ingest_counts(spark, d):
     return news.ingest_counts(read_table(spark, d, "news_responses"))
 
 
+def news_coverage_gaps(spark, d):
+    """Stretches of days that no successful call of a search query covered, to be fetched again."""
+    return coverage.coverage_gaps(read_table(spark, d, "news_responses"), _queries(spark, d))
+
+
 def source_activity(spark, d):
     return news.source_activity(_headlines(spark, d))
 

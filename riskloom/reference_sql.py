@@ -32,14 +32,12 @@ dated AS (
                  THEN TRY_CAST(substr(trade_date, 1, 10) AS DATE) END AS date
   FROM bars_raw),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at DESC, batch_id DESC,
-    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
-    volume DESC NULLS LAST) AS rn
+  SELECT *, rank() OVER (PARTITION BY symbol, date ORDER BY landed_at DESC, batch_id DESC) AS place
   FROM dated WHERE date IS NOT NULL),
 typed AS (
-  SELECT symbol, date, {_num('open')} AS open, {_num('high')} AS high, {_num('low')} AS low,
-         {_num('close')} AS close, {_num('volume')} AS volume, batch_id, landed_at
-  FROM ranked WHERE rn = 1),
+  SELECT symbol, date, max({_num('open')}) AS open, max({_num('high')}) AS high, max({_num('low')}) AS low,
+         max({_num('close')}) AS close, max({_num('volume')}) AS volume, batch_id, landed_at
+  FROM ranked WHERE place = 1 GROUP BY symbol, date, batch_id, landed_at),
 filled AS (
   SELECT symbol, date,
          last_value(open IGNORE NULLS) {_FF} AS open, last_value(high IGNORE NULLS) {_FF} AS high,
@@ -574,7 +572,28 @@ SELECT date, returns, sent_mean, headline_count, CASE WHEN returns > 0 THEN 'pri
 FROM ret JOIN daily USING (date)
 WHERE symbol = '^ZXC50' AND ((returns > 0.01 AND sent_mean < -0.1) OR (returns < -0.01 AND sent_mean > 0.1))""")
 
+# Day by day: every active query's days in the span that no ok call covers, joined into runs.
+NEWS_COVERAGE_GAPS_SQL = """
+WITH dated AS (
+  SELECT DISTINCT response_id, query_id, status = 'ok' AS ok, CAST(requested_at AS DATE) AS last,
+         CASE WHEN regexp_full_match(from_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(from_date AS DATE) END AS since
+  FROM news_responses JOIN search_queries USING (query_id) WHERE active),
+calls AS (SELECT *, CASE WHEN since <= last THEN since ELSE last END AS first FROM dated),
+covered AS (
+  SELECT DISTINCT query_id, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM calls WHERE ok),
+span AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM covered),
+missing AS (
+  SELECT query_id, query_text, day, day - CAST(row_number() OVER (PARTITION BY query_id ORDER BY day) AS INTEGER) AS run
+  FROM search_queries CROSS JOIN span ANTI JOIN covered USING (query_id, day) WHERE active),
+runs AS (
+  SELECT query_id, query_text, min(day) AS first_day, max(day) AS last_day, count(*) AS days
+  FROM missing GROUP BY query_id, query_text, run)
+SELECT runs.*, (SELECT count(*) FROM calls WHERE calls.query_id = runs.query_id AND ok IS NOT TRUE
+                AND first <= last_day AND last >= first_day) AS failed_calls
+FROM runs"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "news_coverage_gaps": NEWS_COVERAGE_GAPS_SQL,
     "probability_calibration": PROBABILITY_CALIBRATION_SQL,
     "risk_off_backtest": RISK_OFF_BACKTEST_SQL,
     "refresh_features": REFRESH_FEATURES_SQL,

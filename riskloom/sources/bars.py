@@ -39,32 +39,40 @@ def rejected_bars(raw: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(raw: DataFrame) -> DataFrame:
-    """(symbol, date, latest): the delivery of each bar that counts, still as text.
+    """(symbol, date, latest): the delivery of each bar that counts, its values typed.
 
-    The winner per key is the largest (landed_at, batch_id); the text cells ride
-    along in the same struct, so exact copies collapse and the choice is
-    deterministic: between differing rows that tie on (landed_at, batch_id)
-    the larger text values win, column by column, so a NULL cell never beats
-    a delivered one. This is a plain grouped ``max``: partial aggregation on the
+    The one with the largest (landed_at, batch_id) wins. Where several tie on both, each
+    column takes its largest value among them, and is NULL only if none has one. Every column
+    is a grouped ``max`` of its own, led by (landed_at, batch_id): partial aggregation on the
     map side folds the many re-deliveries of a hot symbol before the shuffle,
     which is keyed by (symbol, date) so a hot symbol spreads over its days.
     """
     dated = _dated(raw).filter(F.col("date").isNotNull())
-    return dated.groupBy("symbol", "date").agg(
-        F.max(F.struct("landed_at", "batch_id", *VALUE_COLS)).alias("latest"))
+    best = dated.groupBy("symbol", "date").agg(*[
+        F.max(F.struct("landed_at", "batch_id", decimal_or_null(c).alias("value"))).alias(c) for c in VALUE_COLS])
+    return best.select("symbol", "date", F.struct(
+        "open.landed_at", "open.batch_id", *[F.col(f"{c}.value").alias(c) for c in VALUE_COLS]).alias("latest"))
 
 
-def typed_values(latest: str = "latest") -> list[Column]:
-    """The five values of a delivery as doubles."""
-    return [decimal_or_null(F.col(f"{latest}.{c}")).alias(c) for c in VALUE_COLS]
+def later_delivery(one: str, other: str) -> Column:
+    """Of two structs as in :func:`latest_deliveries`, the one that counts; either may be NULL."""
+    a, b = F.col(one), F.col(other)
+    tied = (a["landed_at"] == b["landed_at"]) & (a["batch_id"] == b["batch_id"])
+    merged = F.struct(a["landed_at"].alias("landed_at"), a["batch_id"].alias("batch_id"),
+                      *[F.greatest(a[c], b[c]).alias(c) for c in VALUE_COLS])
+    return F.when(tied, merged).otherwise(F.greatest(a, b))
+
+
+def typed_values(delivery: str) -> list[Column]:
+    """The five text values of a delivery as doubles."""
+    return [decimal_or_null(F.col(f"{delivery}.{c}")).alias(c) for c in VALUE_COLS]
 
 
 def scan_bars(raw: DataFrame) -> DataFrame:
     """Typed daily bars: one row per (symbol, date), the latest delivery winning (see
     :func:`latest_deliveries`). Nothing is filled."""
     return latest_deliveries(raw).select(
-        "symbol", "date", *typed_values(), F.col("latest.batch_id").alias("batch_id"),
-        F.col("latest.landed_at").alias("landed_at"))
+        "symbol", "date", *[f"latest.{c}" for c in VALUE_COLS], "latest.batch_id", "latest.landed_at")
 
 
 def select_bars(bars: DataFrame, symbols: Sequence[str] | None = ("^ZXC50",),
