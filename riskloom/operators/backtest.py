@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from riskloom.session import plan_unions_safely
 
 
+def positive_returns(bars: DataFrame) -> DataFrame:
+    """(symbol, date, r): returns between neighbouring closes above 0."""
+    series = Window.partitionBy("symbol").orderBy("date")
+    r = F.col("close") / F.lag("close").over(series) - 1
+    return bars.where("close > 0").select("symbol", "date", r.alias("r")).where("r is not null")
+
+
 def risk_off_backtest(bars: DataFrame, current: DataFrame) -> DataFrame:
     """Holding a symbol always, against leaving it after each High prediction.
 
@@ -18,10 +25,8 @@ def risk_off_backtest(bars: DataFrame, current: DataFrame) -> DataFrame:
     No costs or interest.
     """
     plan_unions_safely(bars.sparkSession)
-    series = Window.partitionBy("symbol").orderBy("date")
-    closes = bars.where("close > 0").select("symbol", "date", (F.col("close") / F.lag("close").over(series) - 1).alias("r"))
     # On one date the return comes before the prediction and so doesn't see it.
-    days = closes.where("r is not null").select("symbol", "date", F.lit(0).alias("after"), "r", F.lit(None).cast("struct<high:boolean>").alias("said"))
+    days = positive_returns(bars).select("symbol", "date", F.lit(0).alias("after"), "r", F.lit(None).cast("struct<high:boolean>").alias("said"))
     high = F.struct(F.coalesce(F.col("predicted_class") == 2, F.lit(False)).alias("high"))
     said = current.select("symbol", F.col("as_of_date").alias("date"), F.lit(1).alias("after"), F.lit(None).cast("double").alias("r"), high.alias("said"))
     so_far = Window.partitionBy("symbol").orderBy("date", "after").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from riskloom.operators import explain as explain_ops
 from riskloom.operators import history as hist
 from riskloom.operators import market as mkt
-from riskloom.operators import (backtest, coverage, metrics, model_studies, news, plausibility, sentiment, sentiment_market,
-                                validation)
+from riskloom.operators import (backtest, coverage, known_bars, metrics, model_studies, news, plausibility, regimes, sentiment,
+                                sentiment_market, stories, validation)
 from riskloom.operators.clean import complete_bars, drop_incomplete, forward_fill
 from riskloom.operators.dataset import (MODEL_FEATURES, class_weights, lag_features, merge_signals,
                                         scale_features, training_set, walk_forward_folds)
@@ -265,6 +265,20 @@ def lag_features_query(spark, d):
     return lag_features(f)
 
 
+def point_in_time_training_set(spark, d):
+    """The modelling table with features from only the bars that had landed by each day."""
+    known = known_bars.point_in_time_features(_raw(spark, d), build_training_set(spark, d))
+    return replace_table(known, stable_location(spark, "point-in-time-training", d))
+
+
+def volatility_regimes(spark, d):
+    """A three-state switching model of each symbol's returns, compared with its risk labels.
+    Each day's state probabilities are written beside it."""
+    found = replace_table(regimes.fit_regimes(_complete(spark, d)), stable_location(spark, "regime-fits", d))
+    replace_table(found.select("symbol", "date", "p_low", "p_medium", "p_high"), stable_location(spark, "regimes", d))
+    return regimes.regime_summary(found, _labels(spark, d))
+
+
 def label_distribution_query(spark, d):
     return label_distribution(_labels(spark, d))
 
@@ -482,6 +496,15 @@ def dedup_headlines(spark, d):
     return news.dedup_headlines(_headlines(spark, d))
 
 
+def group_news_stories(spark, d):
+    """Stories printed under several headlines. Daily sentiment that counts each once is
+    written beside them."""
+    found = replace_table(stories.news_stories(_headlines(spark, d)), stable_location(spark, "stories", d))
+    daily = sentiment.daily_sentiment(sentiment.score_headlines(found, _terms(spark, d)))
+    replace_table(daily, stable_location(spark, "story-sentiment", d))
+    return found
+
+
 def tag_by_query(spark, d):
     return news.tag_by_query(news.dedup_headlines(_headlines(spark, d)), _queries(spark, d))
 

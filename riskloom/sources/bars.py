@@ -38,8 +38,9 @@ def rejected_bars(raw: DataFrame) -> DataFrame:
             .withColumn("reason", F.lit(REJECT_REASON)))
 
 
-def latest_deliveries(raw: DataFrame) -> DataFrame:
-    """(symbol, date, latest): the delivery of each bar that counts, its values typed.
+def latest_deliveries(raw: DataFrame, *more_keys: str) -> DataFrame:
+    """(symbol, date, latest): the delivery of each bar that counts, its values typed. With
+    ``more_keys`` there is one for each of their values.
 
     The one with the largest (landed_at, batch_id) wins. Where several tie on both, each
     column takes its largest value among them, and is NULL only if none has one. Every column
@@ -48,9 +49,9 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
     which is keyed by (symbol, date) so a hot symbol spreads over its days.
     """
     dated = _dated(raw).filter(F.col("date").isNotNull())
-    best = dated.groupBy("symbol", "date").agg(*[
+    best = dated.groupBy("symbol", "date", *more_keys).agg(*[
         F.max(F.struct("landed_at", "batch_id", decimal_or_null(c).alias("value"))).alias(c) for c in VALUE_COLS])
-    return best.select("symbol", "date", F.struct(
+    return best.select("symbol", "date", *more_keys, F.struct(
         "open.landed_at", "open.batch_id", *[F.col(f"{c}.value").alias(c) for c in VALUE_COLS]).alias("latest"))
 
 
