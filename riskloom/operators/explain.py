@@ -16,8 +16,7 @@ Shapley value of feature i is then
 the polynomial form of Lundberg et al. (2018), evaluated here for whole
 blocks of rows and leaves at once with NumPy. The tree table (leaves x
 features) is bounded by the model's size, not the data; it is shipped to the
-executors with the function, and rows stream through ``mapInPandas`` in Arrow
-batches. base_value is sum_leaves v * prod_u c_u, so base_value + sum_i phi_i
+executors once, and rows stream by in Arrow batches. base_value is sum_leaves v * prod_u c_u, so base_value + sum_i phi_i
 equals the ensemble margin (sum of tree weight x tree output).
 """
 
@@ -25,13 +24,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import factorial
+from itertools import product
+from math import factorial, prod
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.trees import MAX_GRID, cell_of
+
 HIGH = 2
 LEAF_BLOCK = 256
 
@@ -113,6 +115,37 @@ def shapley_values(x: np.ndarray, leaves: LeafTable) -> np.ndarray:
     return phi
 
 
+def attribution_grid(leaves: LeafTable) -> tuple[list[np.ndarray], np.ndarray] | None:
+    """The thresholds of each feature, and the attributions in every cell between them.
+
+    All rows of a cell have the same ones, which makes this the way for many rows. It is None
+    when there are too many cells. For each set of known features, every leaf adds its value, times
+    the cover of the unknown ones, to its box; attributions are weighted differences of these sums.
+    """
+    m = leaves.n_features
+    bounds = [np.concatenate([leaves.lo[:, u], leaves.hi[:, u]]) for u in range(m)]
+    cuts = [np.unique(own[np.isfinite(own)]) for own in bounds]
+    if prod(len(own) + 1 for own in cuts) > MAX_GRID:
+        return None
+    start = np.column_stack([np.searchsorted(own, leaves.lo[:, u], side="right") for u, own in enumerate(cuts)]).tolist()
+    stop = np.column_stack([np.where(np.isinf(leaves.hi[:, u]), len(own) + 1, np.searchsorted(own, leaves.hi[:, u], side="right"))
+                            for u, own in enumerate(cuts)]).tolist()
+    expected = {}
+    for known in product((False, True), repeat=m):
+        sums = np.zeros([len(own) + 1 if k else 1 for own, k in zip(cuts, known)])
+        amounts = leaves.value * np.prod(leaves.cover[:, ~np.array(known)], axis=1)
+        for first, end, amount in zip(start, stop, amounts.tolist()):
+            sums[tuple(slice(a, b) if k else slice(None) for a, b, k in zip(first, end, known))] += amount
+        expected[known] = sums
+    phi = np.zeros([*(len(own) + 1 for own in cuts), m])
+    for known, sums in expected.items():
+        k = sum(known)
+        for i in (i for i in range(m) if not known[i]):
+            more = expected[(*known[:i], True, *known[i + 1:])]
+            phi[..., i] += factorial(k) * factorial(m - k - 1) / factorial(m) * (more - sums)
+    return cuts, phi
+
+
 def feature_attributions(rows: DataFrame, leaves: LeafTable, feature_names: Sequence[str],
                          cls: int = HIGH) -> DataFrame:
     """Long-form attributions: one row per input row and feature.
@@ -123,28 +156,22 @@ def feature_attributions(rows: DataFrame, leaves: LeafTable, feature_names: Sequ
 
     ship_package(rows.sparkSession)
     names = list(feature_names)
-    base = leaves.base_value
-
-    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[names].to_numpy(dtype=float)
-            phi = shapley_values(x, leaves)
-            n, m = x.shape
-            yield pd.DataFrame({
-                "symbol": np.repeat(pdf["symbol"].to_numpy(), m),
-                "date": np.repeat(pdf["date"].to_numpy(), m),
-                "class": np.full(n * m, cls, dtype=np.int32),
-                "feature": np.tile(np.array(names, dtype=object), n),
-                "feature_value": x.reshape(-1),
-                "attribution": phi.reshape(-1),
-                "base_value": np.full(n * m, base),
-            })
-
-    schema = ("symbol string, date date, class int, feature string, feature_value double, "
-              "attribution double, base_value double")
-    return rows.select("symbol", "date", *[F.col(c).cast("double") for c in names]).mapInPandas(explain, schema)
+    sent = rows.sparkSession.sparkContext.broadcast((leaves, attribution_grid(leaves)))
+
+    @F.pandas_udf(", ".join(f"a{i} double" for i in range(len(names))))
+    def explain(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        table, grid = sent.value
+        for columns in batches:
+            x = np.column_stack([c.to_numpy(dtype=float) for c in columns])
+            phi = grid[1][tuple(cell_of(x[:, u], own) for u, own in enumerate(grid[0]))] if grid else shapley_values(x, table)
+            yield pd.DataFrame(phi, columns=[f"a{i}" for i in range(len(names))])
+
+    values = [F.col(c).cast("double") for c in names]
+    each = [F.struct(F.lit(c).alias("feature"), value.alias("feature_value"), F.col(f"__a.a{i}").alias("attribution"))
+            for i, (c, value) in enumerate(zip(names, values))]
+    found = rows.select("symbol", "date", *names, explain(*values).alias("__a")).select("symbol", "date", F.inline(F.array(*each)))
+    return found.select("symbol", "date", F.lit(cls).cast("int").alias("class"), "feature", "feature_value", "attribution",
+                        F.lit(leaves.base_value).alias("base_value"))
 
 
 def attribution_importance(attributions: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.explain import leaf_table, shapley_values
+from riskloom.operators.explain import attribution_grid, leaf_table, shapley_values
 from riskloom.operators.model import BoostingParams, load_model, predict, save_model, train_risk_model
+from riskloom.operators.trees import Question, cell_of, fit_classes
 from riskloom.plans.model import high_leaves, load_or_train, stored_training
 
 FEATURES = ("ema_signal", "volume_z", "atr_norm")
@@ -166,3 +167,29 @@ def test_out_of_fold_rows_cover_validation_dates_once(trained, planted):
     for fold, own in rows.groupby("fold"):
         assert len(own) == m.validation_rows[fold] and own["date"].min() > m.train_end[fold]
         assert (own.prediction == own.risk_label).mean() == pytest.approx(m.accuracy[fold])
+
+
+def test_sums_kept_by_cell_are_those_of_the_trees(trained, planted):
+    """Many rows are looked up and few walk through the trees, with the very same results."""
+    x = planted.toPandas()[list(FEATURES)].to_numpy()
+    x = np.vstack([x] * 4 + [[np.nan, np.inf, -np.inf]])
+    leaves = high_leaves(trained.model)
+    cuts, phi = attribution_grid(leaves)
+    found = phi[tuple(cell_of(x[:500, i], own) for i, own in enumerate(cuts))]
+    assert np.allclose(found, shapley_values(x[:500], leaves), atol=1e-9)
+    for one in trained.model.models:
+        few = np.concatenate([replace(one).margins(x[i:i + 1000]) for i in range(0, len(x), 1000)])
+        assert len(x) > 4096 and (replace(one).margins(x) == few).all()
+
+
+def test_fits_side_by_side_are_those_alone():
+    rng = np.random.default_rng(5)
+    params = BoostingParams(rounds=8, max_depth=4, min_rows_per_leaf=3, max_bins=8)
+    questions = []
+    for rows in (40, 3000):  # the larger one fills most of the grid of bins
+        cells, n = np.unique(np.column_stack([rng.integers(0, 8, (rows, 3)), rng.integers(0, 3, rows)]), axis=0, return_counts=True)
+        questions += [Question(cells[:, :3], [np.arange(7) + 0.5] * 3, cells[:, 3], n, one) for one in range(3)]
+    for question, together in zip(questions, fit_classes(questions, 3, params)):
+        alone, = fit_classes([question], 3, params)
+        assert (alone.feature == together.feature).all() and (alone.rows == together.rows).all()
+        assert np.allclose(alone.value, together.value) and (alone.threshold == together.threshold).all()
