@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.explain import attribution_grid, leaf_table, shapley_values
 from riskloom.operators.model import BoostingParams, load_model, predict, save_model, train_risk_model
+from riskloom.operators import trees
 from riskloom.operators.trees import Question, cell_of, fit_classes
 from riskloom.plans.model import high_leaves, load_or_train, stored_training
 
@@ -193,3 +194,19 @@ def test_fits_side_by_side_are_those_alone():
         alone, = fit_classes([question], 3, params)
         assert (alone.feature == together.feature).all() and (alone.rows == together.rows).all()
         assert np.allclose(alone.value, together.value) and (alone.threshold == together.threshold).all()
+
+
+def test_large_fits_count_only_the_smaller_of_two_sisters(monkeypatch):
+    rng = np.random.default_rng(7)
+    params = BoostingParams(rounds=3, max_depth=4, min_rows_per_leaf=3, max_bins=8)
+    bins, label = rng.integers(0, 8, (4000, 5)), rng.integers(0, 3, 4000)
+    label[bins[:, 1] > 4] = 2
+    question = Question(bins, [np.arange(7) + 0.5] * 5, label, np.ones(4000, dtype=int), 2)
+    plain, = fit_classes([question], 3, params)
+    counted, sums = [], trees._Parted._sums
+    monkeypatch.setattr(trees, "_MANY_CELLS", 1000)
+    monkeypatch.setattr(trees._Parted, "_sums", lambda self, cells: counted.append(0 if cells is None else len(cells)) or sums(self, cells))
+    parted, = fit_classes([question], 3, params)
+    assert (parted.feature == plain.feature).all() and (parted.threshold == plain.threshold).all()
+    assert (parted.rows == plain.rows).all() and np.allclose(parted.value, plain.value)
+    assert 0 < sum(counted) <= params.rounds * (params.max_depth - 1) * 4000 / 2
