@@ -210,3 +210,13 @@ def test_large_fits_count_only_the_smaller_of_two_sisters(monkeypatch):
     assert (parted.feature == plain.feature).all() and (parted.threshold == plain.threshold).all()
     assert (parted.rows == plain.rows).all() and np.allclose(parted.value, plain.value)
     assert 0 < sum(counted) <= params.rounds * (params.max_depth - 1) * 4000 / 2
+
+
+def test_nodes_too_small_for_two_leaves_are_not_counted(monkeypatch):
+    rng = np.random.default_rng(9)
+    params = BoostingParams(rounds=5, max_depth=5, min_rows_per_leaf=20, max_bins=8)
+    question = Question(rng.integers(0, 8, (100, 3)), [np.arange(7) + 0.5] * 3, rng.integers(0, 3, 100), np.ones(100, dtype=int), 1)
+    least, up_to_each = [], trees._up_to_each
+    monkeypatch.setattr(trees, "_up_to_each", lambda total: least.append(total[2].sum(axis=2).min()) or up_to_each(total))
+    fit_classes([question] * 2, 3, params)
+    assert len(least) > params.rounds and min(least) >= 40
