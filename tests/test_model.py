@@ -212,6 +212,15 @@ def test_large_fits_count_only_the_smaller_of_two_sisters(monkeypatch):
     assert 0 < sum(counted) <= params.rounds * (params.max_depth - 1) * 4000 / 2
 
 
+def test_many_small_calls_are_looked_up_like_a_large_one(monkeypatch, trained):
+    """Rows of many fits come mixed, so that each call has few of any one."""
+    walked, walk = [], trees.Ensemble._walk
+    monkeypatch.setattr(trees.Ensemble, "_walk", lambda self, x: walked.append(len(x)) or walk(self, x))
+    one, x = replace(trained.model.models[2]), np.random.default_rng(1).normal(size=(20_000, 3))
+    found = np.concatenate([one.margins(x[i:i + 250]) for i in range(0, len(x), 250)])
+    assert sum(walked) < 4096 and (found == replace(one).margins(x)).all()
+
+
 def test_nodes_too_small_for_two_leaves_are_not_counted(monkeypatch):
     rng = np.random.default_rng(9)
     params = BoostingParams(rounds=5, max_depth=5, min_rows_per_leaf=20, max_bins=8)
