@@ -16,7 +16,7 @@ from riskloom.llm.contamination import remove_contamination
 from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.llm.quality import ACCEPTED, train_quality
 from riskloom.llm.repeats import remove_repeats
-from riskloom.llm.shared import read_table, stored
+from riskloom.llm.shared import parted, read_table, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +41,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     empty_id = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     group = F.when(empty_id.isNull(), F.col("component_id"))
     first = members.groupBy(empty_id, group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
-    others = members.select("row").join(first, "row", "left_anti").withColumnRenamed("row", number)
-    return rows.join(others, number, "left_anti").select(docs.columns)
+    others = stored(members.select("row").join(first, "row", "left_anti").withColumnRenamed("row", number), "surplus-rows")
+    doubtful, kept = parted(rows, others, number)
+    return kept.unionByName(doubtful.join(others, number, "left_anti")).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.shared import Membership, read_table, stored
+from riskloom.llm.shared import Membership, parted, read_table, stored
 from riskloom.llm.words import BY_LETTER, cut_words, find_words, mix, ngram_hashes, pieces, sliding
 from riskloom.session import ship_package
 
@@ -135,14 +135,15 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, size: int =
     columns and clean texts stay as they are; null texts become empty."""
     key = F.xxhash64("doc_id", "text")
     _, spans = find_contamination(documents.select(key.alias("doc_id"), "text"), benchmark, size)
-    spans = spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = stored(spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "passage-spans")
 
     @F.arrow_udf("struct<text: string, n_words: bigint, n_removed: bigint>")
     def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return cut_words(texts, spans, BY_LETTER, lower=True)
 
     others = F.struct(*[c for c in documents.columns if c != "text"]).alias("row")
-    rows = documents.select(others, "text", key.alias("key")).join(spans, "key", "left").select("row", clean("text", "spans")["text"].alias("text"))
+    held, whole = parted(documents.select(others, "text", key.alias("key")), spans, "key")
+    rows = held.join(spans, "key", "left").unionByName(whole, allowMissingColumns=True).select("row", clean("text", "spans")["text"].alias("text"))
     return rows.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
 
 

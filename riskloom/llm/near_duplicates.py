@@ -26,6 +26,8 @@ from riskloom.session import ship_package
 FILTER_BITS = 26
 #: Slots of the filter for n-grams that occur in several documents.
 GRAM_BITS = 27
+#: N-grams are counted by so many bits of their hashes, which takes less room than all of them.
+COUNTED_BITS = 40
 #: Sets that one task indexes; larger clusters are dealt over blocks of this size.
 BLOCK_SETS = 8000
 #: An n-gram's place in the common order rises with each of these document counts that it exceeds.
@@ -64,16 +66,18 @@ def _counted(grams: np.ndarray) -> np.ndarray:
 
 
 def _common_grams(documents: DataFrame, n: int) -> list[Membership]:
-    """The counted n-grams that more documents have than each of ``_STEPS`` says."""
+    """The counted n-grams that more documents have than each of ``_STEPS`` says. The few that
+    agree in ``COUNTED_BITS`` bits count as one, which makes them look more common, never less."""
+    rest = 64 - COUNTED_BITS
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             grams, _ = _ngram_sets(piece.column("text"), n)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[_counted(grams)].view(np.int64))], ["gram"])
+            yield pa.RecordBatch.from_arrays([pa.array((grams[_counted(grams)] >> np.uint64(rest)).view(np.int64))], ["gram"])
 
     grams = documents.select("text").mapInArrow(scan, "gram bigint")
     step = sum(F.when(F.col("count") > s, 1).otherwise(0) for s in _STEPS).cast("tinyint")
-    steps = stored(grams.groupBy("gram").count().where(F.col("count") > _STEPS[0]).select("gram", step.alias("step")), "common-ngrams")
+    steps = stored(grams.groupBy("gram").count().where(F.col("count") > _STEPS[0]).select(F.shiftleft("gram", rest).alias("gram"), step.alias("step")), "common-ngrams")
     return [Membership(steps.where(F.col("step") > i), "gram", GRAM_BITS - 2 * (i > 0)) for i in range(len(_STEPS))]
 
 
@@ -191,15 +195,16 @@ def _block_links(own: list[tuple[int, np.ndarray]], others: Iterator[tuple[int,
             yield doc, int(ids[found[other]])
 
 
-def _search_blocks(rows: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) from rows (cluster, block, role, doc_id, grams); sets with role 0 (the
-    pivot) and 1 are indexed, those with role 2 only look for partners."""
+def _search_blocks(rows: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Links (a, b) from rows (cluster, block, role, doc_id, text); sets with role 0 (the
+    pivot) and 1 are indexed, those with role 2 only look for partners. Texts take less room
+    than their n-grams, which are therefore found only here."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sets() -> Iterator[tuple]:
-            for batch in batches:
-                grams, bounds = batch.column("grams").flatten().to_numpy(), bounds_of(batch.column("grams").value_lengths())
-                for i, row in enumerate(zip(*(batch.column(c).to_pylist() for c in ("cluster", "block", "role", "doc_id")))):
+            for piece in pieces(batches):
+                grams, bounds = _ngram_sets(piece.column("text"), n)
+                for i, row in enumerate(zip(*(piece.column(c).to_pylist() for c in ("cluster", "block", "role", "doc_id")))):
                     yield *row, grams[bounds[i] : bounds[i + 1]]
 
         for _, cell in groupby(sets(), key=lambda row: row[:2]):
@@ -215,7 +220,7 @@ def _search_blocks(rows: DataFrame, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
 
     placed = rows.repartition("cluster", "block").sortWithinPartitions("cluster", "block", "role", "doc_id")
-    return placed.select("cluster", "block", "role", "doc_id", "grams").mapInArrow(search, "a bigint, b bigint")
+    return placed.select("cluster", "block", "role", "doc_id", "text").mapInArrow(search, "a bigint, b bigint")
 
 
 def _links(documents: DataFrame, members: DataFrame, n: int, similarity: float) -> DataFrame:
@@ -224,18 +229,16 @@ def _links(documents: DataFrame, members: DataFrame, n: int, similarity: float)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = batch.filter(pa.array(keep.may_hold(batch.column("mark").to_numpy())))
-            for piece in pieces(iter([held])):
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _lists(*_ngram_sets(piece.column("text"), n))], ["doc_id", "grams"])
+            yield batch.filter(pa.array(keep.may_hold(batch.column("mark").to_numpy()))).select(["doc_id", "text"])
 
     marked = documents.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("mark"))
     sizes = members.groupBy("cluster").agg(F.min("doc_id").alias("pivot"), F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     home = members.join(sizes, "cluster").withColumn("block", F.when(F.col("doc_id") == F.col("pivot"), F.lit(0)).otherwise(F.pmod(F.xxhash64("doc_id"), "blocks")))
-    sets = stored(marked.mapInArrow(scan, "doc_id bigint, grams array<bigint>").join(home, "doc_id"), "clustered-sets")
+    sets = stored(marked.mapInArrow(scan, "doc_id bigint, text string").join(home, "doc_id"), "clustered-texts")
 
-    pivots = sets.where("doc_id = pivot").select("cluster", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("role"), "doc_id", "grams")
-    own = sets.where("doc_id <> pivot").select("cluster", "block", F.lit(1).alias("role"), "doc_id", "grams")
-    links = stored(_search_blocks(pivots.union(own), similarity), "set-links")
+    pivots = sets.where("doc_id = pivot").select("cluster", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("role"), "doc_id", "text")
+    own = sets.where("doc_id <> pivot").select("cluster", "block", F.lit(1).alias("role"), "doc_id", "text")
+    links = stored(_search_blocks(pivots.union(own), n, similarity), "set-links")
     wide = sets.where("blocks > 1 and doc_id <> pivot")
     if wide.isEmpty():
         return links
@@ -243,8 +246,8 @@ def _links(documents: DataFrame, members: DataFrame, n: int, similarity: float)
     joined = linked_groups(links, "set-groups").select(F.col("id").alias("doc_id"), F.col("group").alias("pivot"))
     apart = wide.join(joined, ["doc_id", "pivot"], "left_anti")
     block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    apart = apart.select("cluster", "block", "doc_id", "grams", block).where("other <> block").select("cluster", F.col("other").alias("block"), F.lit(2).alias("role"), "doc_id", "grams")
-    return links.union(_search_blocks(own.join(apart.select("cluster", "block").distinct(), ["cluster", "block"]).select(own.columns).union(apart), similarity))
+    apart = apart.select("cluster", "block", "doc_id", "text", block).where("other <> block").select("cluster", F.col("other").alias("block"), F.lit(2).alias("role"), "doc_id", "text")
+    return links.union(_search_blocks(own.join(apart.select("cluster", "block").distinct(), ["cluster", "block"]).select(own.columns).union(apart), n, similarity))
 
 
 def near_duplicate_groups(documents: DataFrame, n: int = 3, similarity: float = 0.9) -> DataFrame:

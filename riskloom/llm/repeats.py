@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.shared import Membership, read_table, stored
+from riskloom.llm.shared import Membership, parted, read_table, stored
 from riskloom.llm.words import BY_SPACE, Words, bounds_of, cut_words, find_words, ngram_hashes, pieces, ranges, sliding
 from riskloom.session import ship_package
 
@@ -205,14 +205,15 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     without repeats stay as they are; null texts become empty. Repeated rows repeat each other.
     """
     key = F.xxhash64("doc_id", "text")
-    spans = repeated_spans(documents.select(key.alias("key"), "text"), window)
+    spans = stored(repeated_spans(documents.select(key.alias("key"), "text"), window), "repeated-spans")
 
     @F.arrow_udf("struct<text: string, n_words: bigint, n_removed: bigint>")
     def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return cut_words(texts, spans, BY_SPACE)
 
     others = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
-    rows = documents.select(F.struct(*others).alias("row"), "text", key.alias("key")).join(spans, "key", "left")
+    held, whole = parted(documents.select(F.struct(*others).alias("row"), "text", key.alias("key")), spans, "key")
+    rows = held.join(spans, "key", "left").unionByName(whole, allowMissingColumns=True)
     rows = rows.select("row", clean("text", "spans").alias("clean"))
     columns = {c: F.col("row")[c] for c in others} | {"text": F.col("clean.text")}
     order = [c for c in documents.columns if c in columns]

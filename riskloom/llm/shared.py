@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.session import new_location
+from riskloom.session import new_location, ship_package
 
 _BUCKET_BITS = 32768
+#: Slots of the filter that tells rows without a partner.
+_PARTNER_BITS = 26
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -54,6 +57,22 @@ class Membership:
         return (found >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def parted(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be among those of ``others``, and the rest, whose key is not.
+
+    Where few rows have a partner, only the first part needs a join, and the texts of the
+    rest are not shuffled. ``others`` is read here and again by the join, so it should be stored.
+    """
+    ship_package(rows.sparkSession)
+    keys = Membership(others.select(F.xxhash64(key).alias("mark")), "mark", _PARTNER_BITS)
+
+    @F.arrow_udf("boolean")
+    def may_match(marks: pa.Array) -> pa.Array:
+        return pa.array(keys.may_hold(marks.to_numpy()))
+
+    return rows.where(may_match(F.xxhash64(key))), rows.where(~may_match(F.xxhash64(key)))
+
+
 def linked_groups(links: DataFrame, kind: str = "links") -> DataFrame:
     """Connected groups of the links (a, b): one row (id, group) per linked id, the
     group being its smallest id.
